@@ -65,9 +65,15 @@ def dimension_key(day: _dt.date, c: ColumnOrName, sep: str = "") -> Column:
 
 # --- lenient parsing --------------------------------------------------------
 
+# A plain decimal number: optional sign, digits with an optional fraction, surrounding spaces allowed.
+PLAIN_NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\s*$"
+
+
 def to_decimal(c: ColumnOrName, dtype: T.DecimalType = MONEY) -> Column:
-    """Text to decimal; junk or overflow gives NULL."""
-    return col(c).try_cast(dtype)
+    """Text that is a plain number to decimal (rounded half up); junk such as ``7,5``,
+    ``8.5%`` or ``1e5``, and overflow, give NULL."""
+    c = col(c)
+    return F.when(c.rlike(PLAIN_NUMBER), c.try_cast(dtype))
 
 
 def to_int(c: ColumnOrName) -> Column:
@@ -112,7 +118,7 @@ def strip_version(c: ColumnOrName) -> Column:
 
 def first_item(c: ColumnOrName, dtype: T.DecimalType = FX_RATE) -> Column:
     """First ``#``-separated item of a list, as a decimal; NULL when not a number."""
-    return F.substring_index(col(c), "#", 1).try_cast(dtype)
+    return to_decimal(F.substring_index(col(c), "#", 1), dtype)
 
 
 def prefix(c: ColumnOrName, n: int) -> Column:
