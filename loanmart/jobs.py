@@ -18,8 +18,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmart import config
-from loanmart.plans import bronze_checks, contracts, interface, satellites
+from loanmart.plans import bronze_checks, contracts, interface, recon, satellites
 from loanmart.plans import history as hist
+from loanmart.sources import storage
 from loanmart.sources.bronze import load_current, read_bronze
 
 AS_OF = config.DEFAULT_AS_OF
@@ -351,3 +352,94 @@ def validity_overlap_check(spark: SparkSession, bronze_root: str, as_of: _dt.dat
     return hist.validity_overlaps(h, ["OU_CODE"], "SYS_EFF_DT", "SYS_EXP_DT").select(
         "OU_CODE", "SYS_EFF_DT", "SYS_EXP_DT", "OTHER_EFF_DT", "OTHER_EXP_DT"
     )
+
+
+def _previous(as_of: _dt.date, previous: _dt.date | None) -> _dt.date:
+    return previous or as_of - _dt.timedelta(days=1)
+
+
+def loan_ar_scd1_merge(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, previous: _dt.date | None = None,
+                       run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+    """Contract master kept current by contract id: the stored table of the previous business
+    day merged with the contracts of ``as_of`` (all rows of a contract are replaced together),
+    written to a new location."""
+    day1 = _previous(as_of, previous)
+    stored = storage.stage(Layer(spark, bronze_root, day1, run_ts).loan_ar, spark, "loan_ar")
+    snapshot = Layer(spark, bronze_root, as_of, run_ts).loan_ar
+    merged = hist.scd1_merge(stored.drop("SYS_UDT_DT"), snapshot.drop("SYS_EFF_DT", "SYS_EXP_DT", "SYS_UDT_DT"),
+                             ["AR_ID"], as_of, run_ts)
+    return storage.stage(merged, spark, "loan_ar_scd1").select(*snapshot.columns)
+
+
+DIM_TRACKED = list(contracts.DIM_COLUMNS[1:]) + ["AR_LCS_TP_CODE", "PROM_CODE", "PROM_CODE_2"]
+RATE_TRACKED = [
+    "AR_CODE", "INT_RATE_VARIABLITY_TP_CODE", "INT_RATE_EFF_DT", "EFF_RATE_PCT", "SPRD_RATE_PCT", "PNY_RATE",
+    "ODUE_INT_RATE", "MRGN_RATE",
+]
+
+
+def _row_version_history(snapshot_of, id_col: str, tracked: list[str], day1: _dt.date, day2: _dt.date,
+                         spark: SparkSession, purpose: str) -> DataFrame:
+    first = hist.open_history(hist.row_versions(snapshot_of(day1), id_col, tracked), day1)
+    first = storage.stage(first, spark, purpose)
+    merged = hist.scd2_merge(first, hist.row_versions(snapshot_of(day2), id_col, tracked), [id_col, "ROW_HASH"],
+                             tracked + ["N_COPIES"], day2)
+    out = storage.stage(merged, spark, purpose)
+    return out.select(id_col, "ROW_HASH", *tracked, "N_COPIES", "SYS_EFF_DT", "SYS_EXP_DT")
+
+
+def dim_loan_ar_scd2(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, previous: _dt.date | None = None,
+                     run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+    """History of the loan dimension over two business days: each distinct dimension row of a
+    contract is a version (with its number of identical copies); a version that changed or
+    vanished is closed on ``as_of`` and its successor opened."""
+    return _row_version_history(lambda d: Layer(spark, bronze_root, d, run_ts).dim_loan_ar, "AR_ID", DIM_TRACKED,
+                                _previous(as_of, previous), as_of, spark, "dim_loan_ar_hist")
+
+
+def rate_hist_scd2(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, previous: _dt.date | None = None,
+                   run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+    """History of contract rates over two business days: a rate row is closed on ``as_of`` when
+    any of its rates changed, and its successor opened."""
+    return _row_version_history(lambda d: Layer(spark, bronze_root, d, run_ts).ar_rate_hist, "AR_ID", RATE_TRACKED,
+                                _previous(as_of, previous), as_of, spark, "rate_hist")
+
+
+def loan_ar_schema_check(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+    """Contract master and loan dimension against their declared columns, types and non-null flags."""
+    lay = Layer(spark, bronze_root, as_of, run_ts)
+    return recon.contract_check(spark, lay.loan_ar, "loan_ar", recon.LOAN_AR_CONTRACT).unionByName(
+        recon.contract_check(spark, lay.dim_loan_ar, "dim_loan_ar", recon.DIM_LOAN_AR_CONTRACT)
+    )
+
+
+def layer_totals_check(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+    """Silver against bronze: control totals and missing keys."""
+    lay = Layer(spark, bronze_root, as_of, run_ts)
+    c = lay.current
+    return recon.layer_totals_check(
+        spark, c("crb_ledger"), c("company_branches"), c("fx_currency"), c("fx_currency_his"), c("ld_loans"),
+        lay.ar_bal, lay.ast_ar_int_smy, lay.ou, lay.exg_rate, lay.loan_ar, as_of, run_ts,
+    )
+
+
+def recon_audit_suite(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+    """The twelve-check audit report over bronze, silver and gold for one business date."""
+    lay = Layer(spark, bronze_root, as_of, run_ts)
+    c = lay.current
+    return recon.audit_suite(
+        spark, c("ld_loans"), c("contract_master"), c("cif_customers"), lay.loan_ar, lay.loan_ar_prfl,
+        lay.intf_loan_ar, lay.dim_loan_ar, as_of, run_ts,
+    )
+
+
+def refresh_all(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS,
+                warehouse_root: str | None = None) -> DataFrame:
+    """Build and store all ten silver and gold tables for ``as_of``, then the audit report.
+
+    Without ``warehouse_root`` the tables go to a new folder under the
+    session's shared folder. Returns the stored audit report; call
+    ``loanmart.operators.audit.audit_gate`` on it to fail on FAIL rows.
+    """
+    root = warehouse_root or storage.new_folder(spark, "warehouse")
+    return recon.refresh_all(spark, bronze_root, root, as_of, run_ts)
