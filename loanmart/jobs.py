@@ -6,8 +6,11 @@ returns a lazy DataFrame; nothing runs until the caller writes or collects it.
 ``bronze_root`` holds one Parquet table per bronze table (a file
 ``<name>.parquet`` or a folder ``<name>/`` partitioned by ``ETL_BATCH_ID``).
 
-``Layer`` memoises the inputs and intermediate tables of one run so that a
-job that needs several silver tables builds each of them once in its plan.
+``Layer`` memoises the inputs and intermediate tables of one run. Tables
+built on other silver tables (the interface export, the dimension, the audit
+suite) read those from storage, as the daily refresh does: each silver table
+is written once to the session's shared folder and read back, so its plan is
+computed once instead of being copied into every join that uses it.
 """
 
 from __future__ import annotations
@@ -33,6 +36,13 @@ class Layer:
     def __init__(self, spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS):
         self.spark, self.root, self.as_of, self.run_ts = spark, bronze_root, as_of, run_ts
         self._cur: dict[str, DataFrame] = {}
+        self._stored: dict[str, DataFrame] = {}
+
+    def stored(self, name: str) -> DataFrame:
+        """Silver table ``name`` written once to the shared folder and read back."""
+        if name not in self._stored:
+            self._stored[name] = storage.stage(getattr(self, name), self.spark, name)
+        return self._stored[name]
 
     def current(self, name: str) -> DataFrame:
         if name not in self._cur:
@@ -84,23 +94,34 @@ class Layer:
     def interest_totals(self) -> DataFrame:
         return satellites.interest_totals(self.ast_ar_int_smy)
 
+    @cached_property
+    def contract_base(self) -> DataFrame:
+        return contracts.contract_base(self.inputs)
+
+    @cached_property
+    def past_due_rows(self) -> DataFrame:
+        return contracts.past_due_rows(self.inputs)
+
     @cached_property
     def loan_ar(self) -> DataFrame:
-        return contracts.loan_ar(self.inputs, self.as_of, self.run_ts)
+        return contracts.loan_ar(self.inputs, self.as_of, self.run_ts, base=self.stored("contract_base"))
 
     @cached_property
     def loan_ar_prfl(self) -> DataFrame:
-        return contracts.loan_ar_prfl(self.inputs, self.as_of, self.run_ts)
+        return contracts.loan_ar_prfl(self.inputs, self.as_of, self.run_ts, base=self.stored("contract_base"))
 
     @cached_property
     def dim_loan_ar(self) -> DataFrame:
-        return contracts.dim_loan_ar(self.loan_ar, self.loan_ar_prfl, self.as_of, self.run_ts)
+        return contracts.dim_loan_ar(self.stored("loan_ar"), self.stored("loan_ar_prfl"), self.as_of, self.run_ts)
 
     @cached_property
     def intf_loan_ar(self) -> DataFrame:
+        st = self.stored
+        dlq = st("ar_dlq_smy")
         return interface.intf_loan_ar(
-            self.loan_ar, self.ar_bal, self.loan_ar_prfl, self.ar_rate_hist, self.ar_dlq_smy, self.days_past_due,
-            self.ou, self.interest_totals, self.as_of, self.run_ts,
+            st("loan_ar"), st("ar_bal"), st("loan_ar_prfl"), st("ar_rate_hist"), dlq,
+            satellites.days_past_due(dlq, self.as_of), st("ou"), satellites.interest_totals(st("ast_ar_int_smy")),
+            self.as_of, self.run_ts,
         )
 
 
@@ -246,7 +267,7 @@ def dim_loan_ar(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF,
 def dim_loan_ar_basic(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
     """Simpler gold dimension with an underscore key and timestamp validity."""
     lay = Layer(spark, bronze_root, as_of, run_ts)
-    return contracts.dim_loan_ar_basic(lay.loan_ar, lay.loan_ar_prfl, as_of, run_ts)
+    return contracts.dim_loan_ar_basic(lay.stored("loan_ar"), lay.stored("loan_ar_prfl"), as_of, run_ts)
 
 
 def intf_loan_ar(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
@@ -257,16 +278,18 @@ def intf_loan_ar(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF,
 def intf_from_balances(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
     """Interface export driven by balance lines with a contract, a profile and a rate."""
     lay = Layer(spark, bronze_root, as_of, run_ts)
+    st = lay.stored
+    dlq = st("ar_dlq_smy")
     return interface.intf_from_balances(
-        lay.loan_ar, lay.ar_bal, lay.loan_ar_prfl, lay.ar_rate_hist, lay.ar_dlq_smy, lay.days_past_due, lay.ou,
-        lay.interest_totals, as_of, run_ts,
+        st("loan_ar"), st("ar_bal"), st("loan_ar_prfl"), st("ar_rate_hist"), dlq, satellites.days_past_due(dlq, as_of),
+        st("ou"), satellites.interest_totals(st("ast_ar_int_smy")), as_of, run_ts,
     )
 
 
 def duplicate_ar_ids(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Contract ids that occur more than once in the contract master or profile."""
     lay = Layer(spark, bronze_root, as_of)
-    return contracts.duplicate_ar_ids(lay.loan_ar, lay.loan_ar_prfl)
+    return contracts.duplicate_ar_ids(lay.stored("loan_ar"), lay.stored("loan_ar_prfl"))
 
 
 # --- bronze checks -------------------------------------------------------------------
@@ -428,8 +451,8 @@ def recon_audit_suite(spark: SparkSession, bronze_root: str, as_of: _dt.date = A
     lay = Layer(spark, bronze_root, as_of, run_ts)
     c = lay.current
     return recon.audit_suite(
-        spark, c("ld_loans"), c("contract_master"), c("cif_customers"), lay.loan_ar, lay.loan_ar_prfl,
-        lay.intf_loan_ar, lay.dim_loan_ar, as_of, run_ts,
+        spark, c("ld_loans"), c("contract_master"), c("cif_customers"), lay.stored("loan_ar"), lay.stored("loan_ar_prfl"),
+        lay.stored("intf_loan_ar"), lay.stored("dim_loan_ar"), as_of, run_ts,
     )
 
 

@@ -166,7 +166,7 @@ def rate_change_counts(loans_his: DataFrame) -> DataFrame:
 
 # --- contract master (loan_ar) -------------------------------------------------
 
-def _contract_base(inp: ContractInputs) -> DataFrame:
+def contract_base(inp: ContractInputs) -> DataFrame:
     """Live rows and history-only rows stacked, with branch-specific columns already set."""
     null_s = C.typed_null("string")
     live = inp.loans.select(
@@ -223,9 +223,17 @@ def _product_lookup(inp: ContractInputs) -> DataFrame:
     return chain.select("_DS_REF", "_DS_DATE", "_PRODUCT_CODE")
 
 
-def loan_ar(inp: ContractInputs, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
-    """Contract master: live loans, history-only versions and past-due contracts, 31 columns."""
-    base = _contract_base(inp)
+def loan_ar(
+    inp: ContractInputs, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS,
+    base: DataFrame | None = None, past_due: DataFrame | None = None,
+) -> DataFrame:
+    """Contract master: live loans, history-only versions and past-due contracts, 31 columns.
+
+    ``base`` (``contract_base``) and ``past_due`` (``past_due_rows``) may be
+    passed in when they are shared with the profile builder, for example as
+    stored tables.
+    """
+    base = contract_base(inp) if base is None else base
     frst = first_branch(inp.loans).select(F.col("AR_CODE").alias("_FB_CODE"), "FRST_OU_CODE")
     base = base.join(frst, (base["_BR"] == F.lit(LIVE)) & (base["_CODE"] == frst["_FB_CODE"]), "left").drop("_FB_CODE")
     base = base.withColumn(
@@ -277,7 +285,7 @@ def loan_ar(inp: ContractInputs, as_of: _dt.date = AS_OF, run_ts: _dt.datetime =
         pd_code.alias("PD_CODE"),
         F.when(is_live, F.lit(config.SRC_LOANS)).otherwise(F.lit(config.SRC_LOANS_HIS)).alias("SRC_STM_CODE"),
     )
-    return stacked.unionByName(_past_due_contracts(inp)).select(
+    return stacked.unionByName(_past_due_contracts(inp, past_due)).select(
         *stacked.columns,
         C.date_lit(as_of).alias("SYS_EFF_DT"),
         C.date_lit(config.OPEN_END_DATE).alias("SYS_EXP_DT"),
@@ -285,7 +293,7 @@ def loan_ar(inp: ContractInputs, as_of: _dt.date = AS_OF, run_ts: _dt.datetime =
     )
 
 
-def _past_due_rows(inp: ContractInputs) -> DataFrame:
+def past_due_rows(inp: ContractInputs) -> DataFrame:
     """Past-due headers not live, each paired with every due item of the same RECID."""
     d = past_due_only(inp.dues, inp.loans)
     items = inp.due_items.select(
@@ -299,9 +307,10 @@ def _past_due_rows(inp: ContractInputs) -> DataFrame:
     return d.join(items, d["RECID"] == items["_I_RECID"], "left")
 
 
-def _past_due_contracts(inp: ContractInputs) -> DataFrame:
+def _past_due_contracts(inp: ContractInputs, past_due: DataFrame | None = None) -> DataFrame:
     null_s = C.typed_null("string")
-    return _past_due_rows(inp).select(
+    rows = past_due_rows(inp) if past_due is None else past_due
+    return rows.select(
         C.loan_key("_P14").alias("AR_ID"),
         F.col("RECID").alias("AR_CODE"),
         F.col("I_ACC_FCC").alias("FCC_AR_CODE"),
@@ -351,9 +360,12 @@ def _channel_attrs(df: DataFrame, attrs: DataFrame) -> DataFrame:
     return or_left_join(df, a, by_contract, by_limit).drop("_CA_REF", "_CA_FN")
 
 
-def loan_ar_prfl(inp: ContractInputs, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+def loan_ar_prfl(
+    inp: ContractInputs, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS,
+    base: DataFrame | None = None, past_due: DataFrame | None = None,
+) -> DataFrame:
     """Contract profile: settlement accounts, officers, promotions, restructurings and GL item."""
-    base = _contract_base(inp).select(
+    base = (contract_base(inp) if base is None else base).select(
         "_BR", "_CODE", "_SRC_ID", "_START", "ACC_FCC", "FCC_LIMIT", "CUSTOMER_ID", "INT_LIQ_ACCT", "PRIN_LIQ_ACCT",
         "STATUS", "CO_CODE", "AUTHORISER", "INPUTTER", "MB_RM_BANCHEO",
     )
@@ -426,7 +438,7 @@ def loan_ar_prfl(inp: ContractInputs, as_of: _dt.date = AS_OF, run_ts: _dt.datet
         F.lit("1").alias("FNC_ST_CODE"),
     )
     null_s = C.typed_null("string")
-    pd_rows = _past_due_rows(inp).select(
+    pd_rows = (past_due_rows(inp) if past_due is None else past_due).select(
         C.loan_key("_P14").alias("AR_ID"),
         F.col("REPAYMENT_ACCT").alias("INT_LQD_AR_CODE"),
         C.account_key("REPAYMENT_ACCT").alias("INT_LQD_AR_ID"),

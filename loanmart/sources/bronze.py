@@ -72,10 +72,17 @@ def read_bronze(spark: SparkSession, root: str, name: str, required: bool = True
     if path is None:
         if required:
             raise FileNotFoundError(f"bronze table {name!r} not found under {root!r}")
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path)
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A typed table with no rows that the optimizer knows is empty, so joins against it are
+    removed from the plan instead of being executed."""
+    cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+    return spark.sql(f"SELECT {cols} WHERE false")
+
+
 def _as_text(day: _dt.date | str) -> str:
     return day.isoformat() if isinstance(day, _dt.date) else str(day)
 
