@@ -112,15 +112,15 @@ class Layer:
 
     @cached_property
     def dim_loan_ar(self) -> DataFrame:
-        return contracts.dim_loan_ar(self.stored("loan_ar"), self.stored("loan_ar_prfl"), self.as_of, self.run_ts)
+        return contracts.dim_loan_ar(self.loan_ar, self.loan_ar_prfl, self.as_of, self.run_ts)
 
     @cached_property
     def intf_loan_ar(self) -> DataFrame:
         st = self.stored
         dlq = st("ar_dlq_smy")
         return interface.intf_loan_ar(
-            st("loan_ar"), st("ar_bal"), st("loan_ar_prfl"), st("ar_rate_hist"), dlq,
-            satellites.days_past_due(dlq, self.as_of), st("ou"), satellites.interest_totals(st("ast_ar_int_smy")),
+            st("loan_ar"), self.ar_bal, st("loan_ar_prfl"), self.ar_rate_hist, dlq,
+            satellites.days_past_due(dlq, self.as_of), self.ou, satellites.interest_totals(self.ast_ar_int_smy),
             self.as_of, self.run_ts,
         )
 
@@ -267,7 +267,7 @@ def dim_loan_ar(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF,
 def dim_loan_ar_basic(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
     """Simpler gold dimension with an underscore key and timestamp validity."""
     lay = Layer(spark, bronze_root, as_of, run_ts)
-    return contracts.dim_loan_ar_basic(lay.stored("loan_ar"), lay.stored("loan_ar_prfl"), as_of, run_ts)
+    return contracts.dim_loan_ar_basic(lay.loan_ar, lay.loan_ar_prfl, as_of, run_ts)
 
 
 def intf_loan_ar(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
@@ -281,15 +281,15 @@ def intf_from_balances(spark: SparkSession, bronze_root: str, as_of: _dt.date =
     st = lay.stored
     dlq = st("ar_dlq_smy")
     return interface.intf_from_balances(
-        st("loan_ar"), st("ar_bal"), st("loan_ar_prfl"), st("ar_rate_hist"), dlq, satellites.days_past_due(dlq, as_of),
-        st("ou"), satellites.interest_totals(st("ast_ar_int_smy")), as_of, run_ts,
+        lay.loan_ar, lay.ar_bal, lay.loan_ar_prfl, lay.ar_rate_hist, dlq, satellites.days_past_due(dlq, as_of),
+        lay.ou, satellites.interest_totals(lay.ast_ar_int_smy), as_of, run_ts,
     )
 
 
 def duplicate_ar_ids(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Contract ids that occur more than once in the contract master or profile."""
     lay = Layer(spark, bronze_root, as_of)
-    return contracts.duplicate_ar_ids(lay.stored("loan_ar"), lay.stored("loan_ar_prfl"))
+    return contracts.duplicate_ar_ids(lay.loan_ar, lay.loan_ar_prfl)
 
 
 # --- bronze checks -------------------------------------------------------------------

@@ -100,8 +100,11 @@ def load_index(df: DataFrame, as_of: _dt.date | str, full_extract: bool) -> Data
         .agg(F.max(LOADED).alias("_LATEST_LOAD"))
     )
     if full_extract:
-        latest = loads.agg(F.max(BATCH).alias("_LATEST_BATCH"))
-        loads = loads.join(F.broadcast(latest), F.col(BATCH) == F.col("_LATEST_BATCH"), "left_semi")
+        # The per-batch aggregate has one row per business day, so ranking it in one partition is cheap.
+        from pyspark.sql.window import Window
+
+        newest = F.max(BATCH).over(Window.partitionBy(F.lit(1)))
+        loads = loads.withColumn("_LATEST_BATCH", newest).where(F.col(BATCH) == F.col("_LATEST_BATCH")).drop("_LATEST_BATCH")
     return loads
 
 
