@@ -112,14 +112,15 @@ class Layer:
 
     @cached_property
     def dim_loan_ar(self) -> DataFrame:
-        return contracts.dim_loan_ar(self.loan_ar, self.loan_ar_prfl, self.as_of, self.run_ts)
+        loan_ar = self._stored.get("loan_ar", self.loan_ar)
+        return contracts.dim_loan_ar(loan_ar, self.loan_ar_prfl, self.as_of, self.run_ts)
 
     @cached_property
     def intf_loan_ar(self) -> DataFrame:
         st = self.stored
         dlq = st("ar_dlq_smy")
         return interface.intf_loan_ar(
-            st("loan_ar"), self.ar_bal, st("loan_ar_prfl"), self.ar_rate_hist, dlq,
+            st("loan_ar"), self.ar_bal, self.loan_ar_prfl, self.ar_rate_hist, dlq,
             satellites.days_past_due(dlq, self.as_of), self.ou, satellites.interest_totals(self.ast_ar_int_smy),
             self.as_of, self.run_ts,
         )
@@ -451,8 +452,8 @@ def recon_audit_suite(spark: SparkSession, bronze_root: str, as_of: _dt.date = A
     lay = Layer(spark, bronze_root, as_of, run_ts)
     c = lay.current
     return recon.audit_suite(
-        spark, c("ld_loans"), c("contract_master"), c("cif_customers"), lay.stored("loan_ar"), lay.stored("loan_ar_prfl"),
-        lay.stored("intf_loan_ar"), lay.stored("dim_loan_ar"), as_of, run_ts,
+        spark, c("ld_loans"), c("contract_master"), c("cif_customers"), lay.stored("loan_ar"), lay.loan_ar_prfl,
+        lay.intf_loan_ar, lay.dim_loan_ar, as_of, run_ts,
     )
 
 

@@ -75,13 +75,19 @@ def check_row_count(
 
 def check_blank_keys(
     spark: SparkSession, df: DataFrame | None, key: str, etl_date: str, stage: str, run_ts: _dt.datetime,
-    name: str | None = None,
+    name: str | None = None, weight: str | None = None,
 ) -> DataFrame:
-    """Counts NULL or blank (trimmed) keys; FAIL if any. Metrics are (0, n, n)."""
+    """Counts rows with a NULL or blank (trimmed) key; FAIL if any. Metrics are (0, n, n).
+
+    With ``weight``, each row stands for that many rows (a per-key count summary).
+    """
     name = name or f"NULL_KEY_CHECK_{key.upper()}"
     if df is None:
         return missing_table(spark, etl_date, stage, name, run_ts)
-    m = df.agg(F.count_if(C.is_blank(key)).alias("_N"))
+    if weight is None:
+        m = df.agg(F.count_if(C.is_blank(key)).alias("_N"))
+    else:
+        m = df.agg(F.coalesce(F.sum(F.when(C.is_blank(key), F.col(weight))), F.lit(0)).alias("_N"))
     n = F.col("_N")
     return _row(m, etl_date, stage, name, F.lit(0), n, n, F.when(n == 0, F.lit(PASS)).otherwise(F.lit(FAIL)), run_ts)
 
@@ -120,6 +126,11 @@ def check_missing_keys(
     return _row(m, etl_date, stage, name, F.lit(0), n, n, F.when(n == 0, F.lit(PASS)).otherwise(F.lit(FAIL)), run_ts)
 
 
+def key_summary(df: DataFrame, key: str) -> DataFrame:
+    """Rows per key value (NULL is one value): all that the key checks need of a table."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("N_ROWS"))
+
+
 def missing_table(spark: SparkSession, etl_date: str, stage: str, name: str, run_ts: _dt.datetime) -> DataFrame:
     """A check on a table that does not exist: it fails with zero metrics."""
     one = spark.range(1)

@@ -42,25 +42,33 @@ def audit_suite(
     """
     d = as_of.isoformat()
 
-    def distinct(df: DataFrame | None, c: str) -> DataFrame | None:
-        return None if df is None else df.select(c).distinct()
+    def keys(df: DataFrame | None, c: str) -> DataFrame | None:
+        """Rows per key value, written once and read back: every check of a silver or gold table
+        reads this summary instead of the table."""
+        return None if df is None else storage.stage(audit.key_summary(df, c), spark, "audit_keys")
 
+    ar, prfl, intf_k, dim_k = keys(loan_ar, "AR_ID"), keys(loan_ar_prfl, "AR_ID"), keys(intf, "AR_CODE"), keys(dim, "AR_CODE")
+
+    def distinct(summary: DataFrame | None, c: str) -> DataFrame | None:
+        return None if summary is None else summary.select(c)
+
+    w = "N_ROWS"
     checks = [
         audit.check_blank_keys(spark, loans, "RECID", d, "STAGE_1_BRONZE", run_ts),
         audit.check_blank_keys(spark, master, "CONTRACT_REF_NO", d, "STAGE_1_BRONZE", run_ts),
         audit.check_blank_keys(spark, customers, "RECID", d, "STAGE_1_BRONZE", run_ts),
-        audit.check_blank_keys(spark, loan_ar, "AR_ID", d, "STAGE_2_SILVER_LOAN_AR", run_ts),
-        audit.check_blank_keys(spark, loan_ar_prfl, "AR_ID", d, "STAGE_2_SILVER_LOAN_AR_PRFL", run_ts),
-        audit.check_row_count(spark, distinct(loan_ar, "AR_ID"), distinct(loan_ar_prfl, "AR_ID"), d,
+        audit.check_blank_keys(spark, ar, "AR_ID", d, "STAGE_2_SILVER_LOAN_AR", run_ts, weight=w),
+        audit.check_blank_keys(spark, prfl, "AR_ID", d, "STAGE_2_SILVER_LOAN_AR_PRFL", run_ts, weight=w),
+        audit.check_row_count(spark, distinct(ar, "AR_ID"), distinct(prfl, "AR_ID"), d,
                               "STAGE_2_SILVER_TEMP2", "LOAN_AR_VS_PRFL_DISTINCT_AR_ID", run_ts),
-        audit.check_missing_keys(spark, loan_ar, loan_ar_prfl, "AR_ID", "AR_ID", d, "STAGE_2_SILVER_TEMP2", run_ts),
-        audit.check_row_count(spark, distinct(loan_ar, "AR_ID"), distinct(intf, "AR_CODE"), d,
+        audit.check_missing_keys(spark, ar, prfl, "AR_ID", "AR_ID", d, "STAGE_2_SILVER_TEMP2", run_ts),
+        audit.check_row_count(spark, distinct(ar, "AR_ID"), distinct(intf_k, "AR_CODE"), d,
                               "STAGE_3_SILVER_INTF", "LOAN_AR_VS_INTF_LOAN_AR_UNIQUE_CONTRACTS", run_ts),
-        audit.check_blank_keys(spark, intf, "AR_CODE", d, "STAGE_3_SILVER_INTF", run_ts),
-        audit.check_row_count(spark, distinct(intf, "AR_CODE"), distinct(dim, "AR_CODE"), d,
+        audit.check_blank_keys(spark, intf_k, "AR_CODE", d, "STAGE_3_SILVER_INTF", run_ts, weight=w),
+        audit.check_row_count(spark, distinct(intf_k, "AR_CODE"), distinct(dim_k, "AR_CODE"), d,
                               "STAGE_4_GOLD_DIM", "INTF_VS_GOLD_ROW_COUNT", run_ts),
-        audit.check_blank_keys(spark, dim, "AR_CODE", d, "STAGE_4_GOLD_DIM", run_ts),
-        audit.check_missing_keys(spark, intf, dim, "AR_CODE", "AR_CODE", d, "STAGE_4_GOLD_DIM", run_ts),
+        audit.check_blank_keys(spark, dim_k, "AR_CODE", d, "STAGE_4_GOLD_DIM", run_ts, weight=w),
+        audit.check_missing_keys(spark, intf_k, dim_k, "AR_CODE", "AR_CODE", d, "STAGE_4_GOLD_DIM", run_ts),
     ]
     return audit.audit_report(spark, checks)
 

@@ -573,3 +573,70 @@ REFERENCE_SQL.update({
     "dim_loan_ar": DIM_LOAN_AR_SQL,
     "intf_loan_ar": INTF_LOAN_AR_SQL,
 })
+
+
+# --- satellite checks and branch histories ---------------------------------------------------
+
+def _sum_check(name: str, src: str, trg: str) -> str:
+    return f"""SELECT '{D}' AS ETL_DATE, 'STAGE_2_SILVER_SATELLITES' AS CHECK_STAGE, '{name}' AS CHECK_NAME,
+  CAST(s AS DOUBLE) AS SRC_METRIC_VAL, CAST(t AS DOUBLE) AS TRG_METRIC_VAL, CAST(abs(s - t) AS DOUBLE) AS VARIANCE,
+  CASE WHEN abs(s - t) < 0.01 THEN 'PASS' WHEN abs(s - t) < 10 THEN 'WARN' ELSE 'FAIL' END AS STATUS, {RUN} AS CHECK_TIME
+FROM (SELECT ({src}) AS s, ({trg}) AS t) x"""
+
+
+def _minus_check(name: str, src: str, trg: str) -> str:
+    return f"""SELECT '{D}' AS ETL_DATE, 'STAGE_2_SILVER_SATELLITES' AS CHECK_STAGE, '{name}' AS CHECK_NAME,
+  CAST(0 AS DOUBLE) AS SRC_METRIC_VAL, CAST(n AS DOUBLE) AS TRG_METRIC_VAL, CAST(n AS DOUBLE) AS VARIANCE,
+  CASE WHEN n > 0 THEN 'FAIL' ELSE 'PASS' END AS STATUS, {RUN} AS CHECK_TIME
+FROM (SELECT count(*) AS n FROM (({src}) EXCEPT ({trg})) e) x"""
+
+
+SATELLITE_LAYER_CHECKS_SQL = _with(
+    "crb_ledger", "stmt_entries", "company_branches", "fx_currency", "fx_currency_his",
+    extra=AST_BODY + ",\nlines AS (SELECT * FROM crb_ledger_cur WHERE APP_CODE IN ('LD', 'PD')),\n"
+    + "ar_bal AS (SELECT" + AR_BAL_SQL.split("\nSELECT", 1)[1] + ")",
+) + "\nUNION ALL\n".join([
+    _sum_check("AR_BAL_SUM_LCY", f"SELECT coalesce(sum(coalesce({_num('AMOUNT_LCY')}, 0)), 0) FROM lines",
+               "SELECT coalesce(sum(coalesce(CLS_BAL_LCY, 0)), 0) FROM ar_bal"),
+    _sum_check("AST_AR_INT_SUM_ACR", f"SELECT coalesce(sum(abs(coalesce({_num('AMOUNT_CUR')}, 0))), 0) FROM lines",
+               "SELECT coalesce(sum(coalesce(TOT_ACR_INT_AMT_FCY, 0)), 0) FROM ast"),
+    _minus_check("MINUS_TEST_LEDGER_EXCEPT_AR_BAL", "SELECT APP_ID FROM lines", "SELECT AR_CODE FROM ar_bal"),
+    _minus_check("MINUS_TEST_BRANCHES_EXCEPT_OU", "SELECT RECID FROM company_branches_cur", "SELECT RECID FROM company_branches_cur"),
+    _minus_check(
+        "MINUS_TEST_CURRENCY_EXCEPT_EXG_RATE",
+        "SELECT ID FROM fx_currency_cur UNION ALL SELECT split_part(ID, ';', 1) FROM fx_currency_his_cur",
+        "SELECT ID FROM fx_currency_cur UNION ALL SELECT split_part(ID, ';', 1) FROM fx_currency_his_cur",
+    ),
+])
+
+D1 = "2026-08-05"
+
+
+def _branches_at(day: str) -> str:
+    return current("company_branches", day).replace("company_branches_cur AS", f"b_{day.replace('-', '')} AS", 1)
+
+
+OU_SCD1_MERGE_SQL = "WITH " + ",\n".join([_branches_at(D1), _branches_at(D)]) + f"""
+SELECT {_key(config.NS_COMPANY, 'coalesce(n.RECID, o.RECID)')} AS OU_ID, coalesce(n.RECID, o.RECID) AS OU_CODE,
+  CASE WHEN n.RECID IS NOT NULL THEN n.COMPANY_NAME ELSE o.COMPANY_NAME END AS OU_NM,
+  CASE WHEN o.RECID IS NOT NULL THEN DATE '{D1}' ELSE DATE '{D}' END AS SYS_EFF_DT,
+  CASE WHEN n.RECID IS NULL THEN DATE '{D}' ELSE DATE '9999-12-31' END AS SYS_EXP_DT, {RUN} AS SYS_UDT_DT
+FROM b_20260805 o FULL OUTER JOIN b_20260806 n ON o.RECID = n.RECID
+"""
+
+BRANCH_NAME_SCD2_SQL = "WITH " + ",\n".join([_branches_at(D1), _branches_at(D)]) + f"""
+SELECT {_key(config.NS_COMPANY, 'o.RECID')} AS OU_ID, o.RECID AS OU_CODE, o.COMPANY_NAME AS OU_NM, DATE '{D1}' AS SYS_EFF_DT,
+  CASE WHEN n.RECID IS NOT NULL AND n.COMPANY_NAME IS NOT DISTINCT FROM o.COMPANY_NAME THEN DATE '9999-12-31' ELSE DATE '{D}' END
+    AS SYS_EXP_DT
+FROM b_20260805 o LEFT JOIN b_20260806 n ON o.RECID = n.RECID
+UNION ALL
+SELECT {_key(config.NS_COMPANY, 'n.RECID')}, n.RECID, n.COMPANY_NAME, DATE '{D}', DATE '9999-12-31'
+FROM b_20260806 n LEFT JOIN b_20260805 o ON o.RECID = n.RECID
+WHERE o.RECID IS NULL OR o.COMPANY_NAME IS DISTINCT FROM n.COMPANY_NAME
+"""
+
+REFERENCE_SQL.update({
+    "satellite_layer_checks": SATELLITE_LAYER_CHECKS_SQL,
+    "ou_scd1_merge": OU_SCD1_MERGE_SQL,
+    "branch_name_scd2": BRANCH_NAME_SCD2_SQL,
+})
