@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from loanmart import config
 from loanmart.functions import columns as C
 from loanmart.functions import rules
+from loanmart.operators.ordered import with_previous
 from loanmart.operators.relational import keep_max, or_left_join, top_by
 from loanmart.sources.bronze import load_current
 
@@ -144,23 +145,22 @@ def rate_change_counts(loans_his: DataFrame) -> DataFrame:
 
     A change is a version whose rate (decimal(10,4), NULL when junk) differs
     NULL-safely from the previous version's, versions ordered by CURR_NO then
-    RECID. The previous version comes from ``lag`` over a window per contract;
-    the number of versions of one contract is bounded by its amendments, and
-    the window's row buffer spills to disk for a contract with very many.
+    RECID. Identical rows are first collapsed with their count (a copy follows
+    its twin, so it never adds a change); the previous version is then found by
+    ``with_previous``, which spreads a contract with very many versions over
+    several tasks instead of sorting it in one.
     """
-    from pyspark.sql.window import Window
-
     his = loans_his.select(
         C.strip_version("RECID").alias("AR_CODE"),
         "RECID",
         C.to_int("CURR_NO").alias("_VER"),
         C.to_decimal("INTEREST_RATE", C.RATE).alias("_RATE"),
     ).where(F.col("_VER").isNotNull())
-    w = Window.partitionBy("AR_CODE").orderBy("_VER", "RECID")
-    prev_exists = F.row_number().over(w) > 1
-    changed = prev_exists & ~F.col("_RATE").eqNullSafe(F.lag("_RATE").over(w))
-    return his.select("AR_CODE", changed.cast("int").alias("_CHG")).groupBy("AR_CODE").agg(
-        F.count(F.lit(1)).alias("N_VERSIONS"), F.sum("_CHG").cast("bigint").alias("N_RATE_CHANGES")
+    distinct = his.groupBy("AR_CODE", "_VER", "RECID", "_RATE").agg(F.count(F.lit(1)).alias("_N"))
+    ordered = with_previous(distinct, ["AR_CODE"], ["_VER", "RECID"], "_RATE")
+    changed = F.col("_HAS_PREV") & ~F.col("_RATE").eqNullSafe(F.col("_PREV"))
+    return ordered.groupBy("AR_CODE").agg(
+        F.sum("_N").cast("bigint").alias("N_VERSIONS"), F.sum(changed.cast("int")).cast("bigint").alias("N_RATE_CHANGES")
     )
 
 
