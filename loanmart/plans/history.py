@@ -13,10 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from loanmart import config
 from loanmart.functions import columns as C
+from loanmart.operators.ordered import with_previous
 from loanmart.plans import satellites
 from loanmart.sources import storage
 from loanmart.sources.bronze import load_current
@@ -106,16 +106,19 @@ def open_history(snapshot: DataFrame, as_of: _dt.date) -> DataFrame:
 def validity_overlaps(history: DataFrame, keys: Sequence[str], eff: str = EFF, exp: str = EXP) -> DataFrame:
     """Pairs of versions of one key whose half-open intervals share a day.
 
-    A window per key first flags the keys that have any overlap (a version
-    starting before the latest end of the versions sorted before it); only
-    versions of those keys are paired, so a correct history pairs nothing.
-    Each unordered pair is listed once, the smaller (eff, exp) first, with the
-    other version's dates as OTHER_EFF_DT and OTHER_EXP_DT.
+    Keys with any overlap are flagged first: among non-empty intervals sorted
+    by start, an overlap exists exactly when some interval starts before the
+    end of the one sorted just before it, so only each interval's predecessor
+    is needed (``with_previous``, which spreads a key with very many versions
+    over several tasks). Only versions of flagged keys are paired, so a correct
+    history pairs nothing. Each unordered pair is listed once, the smaller
+    (eff, exp) first, with the other version's dates as OTHER_EFF_DT and
+    OTHER_EXP_DT.
     """
-    w = Window.partitionBy(*keys).orderBy(eff, exp).rowsBetween(Window.unboundedPreceding, -1)
-    flagged = history.select(*keys, eff, exp).withColumn("_PREV_END", F.max(exp).over(w))
-    bad_keys = flagged.where(F.col(eff) < F.col("_PREV_END")).select(*keys).distinct()
-    versions = history.select(*keys, eff, exp).join(bad_keys, list(keys), "left_semi")
+    spans = history.select(*keys, eff, exp).where(F.col(eff) < F.col(exp))
+    flagged = with_previous(spans, list(keys), [eff, exp], exp)
+    bad_keys = flagged.where(F.col("_HAS_PREV") & (F.col(eff) < F.col("_PREV"))).select(*keys).distinct()
+    versions = spans.join(bad_keys, list(keys), "left_semi")
     other = versions.select(*[F.col(k).alias("_O_" + k) for k in keys], F.col(eff).alias("OTHER_EFF_DT"), F.col(exp).alias("OTHER_EXP_DT"))
     cond = _key_cond(versions, other, keys, "_O_")
     first = F.struct(F.col(eff), F.col(exp)) < F.struct(F.col("OTHER_EFF_DT"), F.col("OTHER_EXP_DT"))
