@@ -132,3 +132,38 @@ def except_count(src: DataFrame, trg: DataFrame) -> DataFrame:
 def count_distinct_with_null(c: str) -> Column:
     """Exact number of distinct values, counting NULL as one value."""
     return F.count_distinct(F.col(c)) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))
+
+
+NULL_KEY_SALTS = 64
+
+
+def left_lookup(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[tuple[str, str]],
+    salts: int = NULL_KEY_SALTS,
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """``left LEFT JOIN right`` on equalities of (left column, right column) pairs.
+
+    A left row with a NULL key cannot match, yet a plain outer join would send
+    every such row to the one shuffle partition of the NULL hash; a nullable
+    lookup key that is empty for a third of the rows would make one task do a
+    third of the work. Here a NULL-keyed left row gets a salt in
+    1..``salts`` from a hash of its own columns (deterministic, so a retried
+    task sees the same value) and the right side has salt 0, so such rows are
+    spread over ``salts`` partitions and still match nothing. Rows with a
+    present key keep salt 0 and join as before.
+    """
+    spread = list(spread_by) if spread_by else list(left.columns)
+    any_null = None
+    for lc, _ in on:
+        e = F.col(lc).isNull()
+        any_null = e if any_null is None else any_null | e
+    salt = F.when(any_null, F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(salts)) + 1).otherwise(F.lit(0))
+    l = left.withColumn("_LSALT", salt.cast("int"))
+    r = right.withColumn("_RSALT", F.lit(0))
+    cond = l["_LSALT"] == r["_RSALT"]
+    for lc, rc in on:
+        cond = cond & (l[lc] == r[rc])
+    return l.join(r, cond, "left").drop("_LSALT", "_RSALT")

@@ -25,7 +25,7 @@ from loanmart import config
 from loanmart.functions import columns as C
 from loanmart.functions import rules
 from loanmart.operators.ordered import with_previous
-from loanmart.operators.relational import keep_max, or_left_join, top_by
+from loanmart.operators.relational import keep_max, left_lookup, or_left_join, top_by
 from loanmart.sources.bronze import load_current
 
 AS_OF = config.DEFAULT_AS_OF
@@ -200,13 +200,12 @@ def _terms_lookup(terms: DataFrame, cols: list[str]) -> DataFrame:
 
 def _join_terms(df: DataFrame, terms: DataFrame, cols: list[str]) -> DataFrame:
     td = _terms_lookup(terms, cols)
-    cond = (df["_CODE"] == td["_TD_REF"]) & (df["_START"] == td["_TD_DATE"])
-    return df.join(td, cond, "left").drop("_TD_REF", "_TD_DATE")
+    return left_lookup(df, td, [("_CODE", "_TD_REF"), ("_START", "_TD_DATE")], spread_by=["_SRC_ID"]).drop("_TD_REF", "_TD_DATE")
 
 
 def _join_customers(df: DataFrame, customers: DataFrame) -> DataFrame:
     cst = customers.select(F.col("RECID").alias("_CST_REF"), F.col("KHOI").alias("_SEGMENT"))
-    return df.join(cst, df["CUSTOMER_ID"] == cst["_CST_REF"], "left").drop("_CST_REF")
+    return left_lookup(df, cst, [("CUSTOMER_ID", "_CST_REF")], spread_by=["_SRC_ID"]).drop("_CST_REF")
 
 
 def _product_lookup(inp: ContractInputs) -> DataFrame:
@@ -242,11 +241,9 @@ def loan_ar(
     enriched = _join_customers(base, inp.customers)
     enriched = _join_terms(enriched, inp.terms, ["MDVAY_SP", "SAN_PHAM_CHO_VAY_KHCN", "SAN_PHAM_CHO_VAY_KHDN"])
     prod = _product_lookup(inp)
-    enriched = enriched.join(
-        prod, (enriched["_CODE"] == prod["_DS_REF"]) & (enriched["_START"] == prod["_DS_DATE"]), "left"
-    )
+    enriched = left_lookup(enriched, prod, [("_CODE", "_DS_REF"), ("_START", "_DS_DATE")], spread_by=["_SRC_ID"])
     master = inp.master.select(F.col("CONTRACT_REF_NO").alias("_M_REF"), F.col("BOOKING_DATE").alias("_M_BOOKED"))
-    enriched = enriched.join(master, enriched["ACC_FCC"] == master["_M_REF"], "left")
+    enriched = left_lookup(enriched, master, [("ACC_FCC", "_M_REF")], spread_by=["_SRC_ID"])
 
     fallback = F.when(F.col("_BR") == F.lit(LIVE), F.coalesce(F.col("_PRODUCT_CODE"), F.col("PRODUCTGR_CODE"))).otherwise(
         F.col("_PRODUCT_CODE")
@@ -377,8 +374,8 @@ def loan_ar_prfl(
     sec = attrs.where(F.col("FIELD_NAME") == F.lit(config.ATTR_SECURITY_TYPE)).select(
         F.col("CONTRACT_REF_NO").alias("_C1_REF"), F.col("FIELD_VAL").alias("SCR_TP")
     )
-    df = df.join(restr, df["ACC_FCC"] == restr["_C_REF"], "left").drop("_C_REF")
-    df = df.join(sec, df["ACC_FCC"] == sec["_C1_REF"], "left").drop("_C1_REF")
+    df = left_lookup(df, restr, [("ACC_FCC", "_C_REF")], spread_by=["_SRC_ID"]).drop("_C_REF")
+    df = left_lookup(df, sec, [("ACC_FCC", "_C1_REF")], spread_by=["_SRC_ID"]).drop("_C1_REF")
     term_cols = [
         "SO_LAN_CO_CAU", "CAR_APPLICATION_CODE", "LOS_CONTRACT_CODE", "LOS_CONTRACT_ID", "CO_CAU_NO_MIEN_GIAM_LAI",
         "MDVAY_NKT", "MDVAY_SP", "CAN_BO_DE_XUAT_GN", "TT_PP_DE_XUAT_GN", "CBTD_QL_KHOAN_VAY", "TP_PP_QL_KHOAN_VAY",
@@ -388,13 +385,13 @@ def loan_ar_prfl(
     promo = inp.promotions.select(
         F.col("CONTRACT_REF_NO").alias("_E_REF"), F.col("CT_KHUYEN_MAI_CHO_VAY").alias("_PROMO"), F.col("CTKM2").alias("_PROMO2")
     )
-    df = df.join(promo, df["ACC_FCC"] == promo["_E_REF"], "left").drop("_E_REF")
+    df = left_lookup(df, promo, [("ACC_FCC", "_E_REF")], spread_by=["_SRC_ID"]).drop("_E_REF")
     sav = inp.savings.select(F.col("LD_ID").alias("_F_REF"), F.col("MB_LD_TYPE").alias("_SAVING"))
     df = df.join(sav, df["_CODE"] == sav["_F_REF"], "left").drop("_F_REF")
     rt = inp.restructurings.select(
         F.col("CONTRACT_REF_NO").alias("_G_REF"), F.col("CO_CAU_NO").alias("DBT_RSTC_TP_CODE"), F.col("NGAY_HET_COVID19").alias("_COVID")
     )
-    df = df.join(rt, df["ACC_FCC"] == rt["_G_REF"], "left").drop("_G_REF")
+    df = left_lookup(df, rt, [("ACC_FCC", "_G_REF")], spread_by=["_SRC_ID"]).drop("_G_REF")
     mv = (
         inp.movements.where(F.col("SBV_CODE").startswith(config.GL_MOVEMENT_PREFIX))
         .select(F.col("TRANS_REF").alias("_H_REF"), F.col("SBV_CODE").alias("_GL"))

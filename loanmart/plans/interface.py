@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from loanmart import config
 from loanmart.functions import columns as C
-from loanmart.operators.relational import join_bridge, or_bridge
+from loanmart.operators.relational import join_bridge, left_lookup, or_bridge
 
 AS_OF = config.DEFAULT_AS_OF
 RUN_TS = config.DEFAULT_RUN_TS
@@ -149,7 +149,8 @@ def intf_loan_ar(
     df = join_bridge(df, dlq_keys, KEYS, "e_")
     df = join_bridge(df, dpd, KEYS, "e1_")
     ou = branches.select(F.col("OU_CODE").alias("i_OU_CODE"))
-    df = df.join(ou, F.coalesce(df["a_OU_CODE"], df["c_OU_CODE"]) == ou["i_OU_CODE"], "left")
+    df = df.withColumn("_I_KEY", F.coalesce(df["a_OU_CODE"], df["c_OU_CODE"]))
+    df = left_lookup(df, ou, [("_I_KEY", "i_OU_CODE")], spread_by=["AR_ID", "AR_CODE", "a_AR_CODE"]).drop("_I_KEY")
     df = join_bridge(df, intr, KEYS, "k_")
     return _project(df, as_of, run_ts)
 
