@@ -156,3 +156,44 @@ def audit_gate(report: DataFrame, what: str = "audit") -> None:
     failed = report.where(F.col("STATUS") == F.lit(FAIL)).count()
     if failed:
         raise AuditFailed(f"{what}: {failed} check(s) failed")
+
+
+# --- boolean and composite-key forms of the checks -------------------------------------------
+
+def counts_match(src: DataFrame, trg: DataFrame) -> bool:
+    """True when both tables have the same number of rows (two counts, computed by Spark)."""
+    return src.count() == trg.count()
+
+
+def count_empty_keys(df: DataFrame, key: str) -> int:
+    """Rows whose key is NULL or exactly empty (no trimming)."""
+    return int(df.agg(F.count_if(C.is_blank(key, trim=False))).collect()[0][0])
+
+
+def count_missing_tuples(src: DataFrame, trg: DataFrame, key_cols: list[str]) -> int:
+    """Distinct key tuples of ``src`` absent from ``trg`` (NULL equals NULL)."""
+    return int(src.select(*key_cols).subtract(trg.select(*key_cols)).count())
+
+
+def report_preview(report: DataFrame, n: int = 50) -> DataFrame:
+    """The first ``n`` report rows by stage and check name, for display."""
+    return report.orderBy("CHECK_STAGE", "CHECK_NAME").limit(n)
+
+
+def check_source_counts(source_counts: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Rows read from each source per batch against rows stored in bronze per batch.
+
+    ``source_counts`` has TABLE_NAME, ETL_BATCH_ID and ROW_COUNT (for example
+    the results of an ingest run); ``bronze`` has the same columns (for example
+    from ``bronze_batch_counts`` at each batch's latest load). Batches present
+    on one side only count as 0 on the other. STATUS is PASS when they agree.
+    """
+    s = source_counts.select("TABLE_NAME", "ETL_BATCH_ID", F.col("ROW_COUNT").alias("SOURCE_ROWS"))
+    b = bronze.groupBy("TABLE_NAME", "ETL_BATCH_ID").agg(F.sum("ROW_COUNT").alias("BRONZE_ROWS"))
+    j = s.join(b, ["TABLE_NAME", "ETL_BATCH_ID"], "full")
+    src_n = F.coalesce(F.col("SOURCE_ROWS"), F.lit(0)).cast("bigint")
+    brz_n = F.coalesce(F.col("BRONZE_ROWS"), F.lit(0)).cast("bigint")
+    return j.select(
+        "TABLE_NAME", "ETL_BATCH_ID", src_n.alias("SOURCE_ROWS"), brz_n.alias("BRONZE_ROWS"),
+        F.when(src_n == brz_n, F.lit(PASS)).otherwise(F.lit(FAIL)).alias("STATUS"),
+    )

@@ -131,9 +131,9 @@ def intf_loan_ar(
     multiply rows as they do in the source).
 
     ``days`` and ``interest`` are the per-parent-loan aggregates
-    (``days_past_due`` and ``interest_totals``). The exchange-rate lookup of the
-    original export adds no column and the rate table is unique per currency,
-    so it is left out.
+    (``days_past_due`` and ``interest_totals``). A lookup of the exchange rate by
+    currency would add no column, and the rate table is unique per currency, so
+    it is left out.
     """
     b = contracts.select(*KEYS, *[F.col(c).alias("b_" + c) for c in CONTRACT_COLS])
     bal = _bridge(b, _prefixed(balances, "", BAL_COLS), "AR_ID", "AR_CODE", "a_")
