@@ -104,11 +104,15 @@ class Layer:
 
     @cached_property
     def loan_ar(self) -> DataFrame:
-        return contracts.loan_ar(self.inputs, self.as_of, self.run_ts, base=self.stored("contract_base"))
+        return contracts.loan_ar(
+            self.inputs, self.as_of, self.run_ts, base=self.stored("contract_base"), past_due=self.past_due_rows
+        )
 
     @cached_property
     def loan_ar_prfl(self) -> DataFrame:
-        return contracts.loan_ar_prfl(self.inputs, self.as_of, self.run_ts, base=self.stored("contract_base"))
+        return contracts.loan_ar_prfl(
+            self.inputs, self.as_of, self.run_ts, base=self.stored("contract_base"), past_due=self.past_due_rows
+        )
 
     @cached_property
     def dim_loan_ar(self) -> DataFrame:

@@ -167,3 +167,21 @@ def left_lookup(
     for lc, rc in on:
         cond = cond & (l[lc] == r[rc])
     return l.join(r, cond, "left").drop("_LSALT", "_RSALT")
+
+
+def left_join_many(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """``left LEFT JOIN right ON left_key = right_key`` for a right side with many rows per key.
+
+    In an outer join adaptive execution can split only a skewed left side; a
+    key holding a large share of the *right* rows would stay in one task. As
+    an inner join (whose skewed side, either one, can be split) plus the left
+    rows without a match, found against the distinct right keys (reduced
+    map-side before any shuffle), the result is the same rows, duplicates
+    included.
+    """
+    matched = left.join(right, left[left_key] == right[right_key], "inner")
+    keys = right.select(F.col(right_key).alias("_RK")).distinct()
+    unmatched = left.join(keys, left[left_key] == keys["_RK"], "left_anti")
+    padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+    cols = left.columns + right.columns
+    return matched.select(*cols).unionByName(unmatched.select(*[F.col(c) for c in left.columns], *padding))

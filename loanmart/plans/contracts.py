@@ -25,7 +25,7 @@ from loanmart import config
 from loanmart.functions import columns as C
 from loanmart.functions import rules
 from loanmart.operators.ordered import with_previous
-from loanmart.operators.relational import keep_max, left_lookup, or_left_join, top_by
+from loanmart.operators.relational import keep_max, left_join_many, left_lookup, or_left_join, top_by
 from loanmart.sources.bronze import load_current
 
 AS_OF = config.DEFAULT_AS_OF
@@ -301,7 +301,7 @@ def past_due_rows(inp: ContractInputs) -> DataFrame:
         F.col("FINAL_DUE_DATE").alias("I_FINAL_DUE_DATE"),
         F.col("CO_CODE").alias("I_CO_CODE"),
     )
-    return d.join(items, d["RECID"] == items["_I_RECID"], "left")
+    return left_join_many(d, items, "RECID", "_I_RECID")
 
 
 def _past_due_contracts(inp: ContractInputs, past_due: DataFrame | None = None) -> DataFrame:
