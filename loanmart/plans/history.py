@@ -90,12 +90,20 @@ def scd2_merge(
         .withColumn("_IN_S", F.coalesce(F.col("_IN_S"), F.lit(False)))
         .withColumn("_SAME", same)
     )
-    unchanged = j.where(F.col("_IN_H") & F.col("_IN_S") & F.col("_SAME")).select(*cols, EFF, EXP)
-    ended = j.where(F.col("_IN_H") & ~(F.col("_IN_S") & F.col("_SAME"))).select(*cols, EFF, day.alias(EXP))
-    started = j.where(F.col("_IN_S") & ~(F.col("_IN_H") & F.col("_SAME"))).select(
-        *[F.col("_N_" + c).alias(c) for c in cols], day.alias(EFF), open_end.alias(EXP)
+    # One pass over the join: each joined row yields its unchanged version, or its closed
+    # version and/or its successor, so neither side is computed more than once.
+    def version(src: list, eff: Column, exp: Column) -> Column:
+        return F.struct(*[F.col(a).alias(c) for a, c in zip(src, cols)], eff.alias(EFF), exp.alias(EXP))
+
+    old, new = cols, ["_N_" + c for c in cols]
+    same = F.col("_IN_H") & F.col("_IN_S") & F.col("_SAME")
+    candidates = F.array(
+        F.when(same, version(old, F.col(EFF), F.col(EXP))),
+        F.when(F.col("_IN_H") & ~same, version(old, F.col(EFF), day)),
+        F.when(F.col("_IN_S") & ~same, version(new, day, open_end)),
     )
-    return closed.unionByName(unchanged).unionByName(ended).unionByName(started)
+    out = j.select(F.explode(F.filter(candidates, lambda v: v.isNotNull())).alias("_V")).select("_V.*")
+    return closed.unionByName(out)
 
 
 def open_history(snapshot: DataFrame, as_of: _dt.date) -> DataFrame:
