@@ -34,6 +34,8 @@ def recommended_conf(shuffle_partitions: int = 2000, max_partition_mb: int = 256
         "spark.sql.files.maxPartitionBytes": mb,
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.parquet.aggregatePushdown": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 
