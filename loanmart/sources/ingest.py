@@ -193,7 +193,7 @@ def backfill(
     bronze_root: str,
     progress_path: str,
     load_ts: Callable[[_dt.date], _dt.datetime] | None = None,
-    days_per_job: int = 7,
+    days_per_job: int = 31,
 ) -> list[str]:
     """Backfill a day-scanned table from ``first`` to ``last``, one bronze batch per day.
 
