@@ -42,15 +42,31 @@ def audit_suite(
     """
     d = as_of.isoformat()
 
-    def keys(df: DataFrame | None, c: str) -> DataFrame | None:
-        """Rows per key value, written once and read back: every check of a silver or gold table
-        reads this summary instead of the table."""
-        return None if df is None else storage.stage(audit.key_summary(df, c), spark, "audit_keys")
-
-    ar, prfl, intf_k, dim_k = keys(loan_ar, "AR_ID"), keys(loan_ar_prfl, "AR_ID"), keys(intf, "AR_CODE"), keys(dim, "AR_CODE")
-
-    def distinct(summary: DataFrame | None, c: str) -> DataFrame | None:
-        return None if summary is None else summary.select(c)
+    # Rows per key value of each silver and gold table, written once (one job for all four) and
+    # read back: every check of those tables reads this summary instead of the table.
+    sources = {"loan_ar": (loan_ar, "AR_ID"), "loan_ar_prfl": (loan_ar_prfl, "AR_ID"), "intf": (intf, "AR_CODE"),
+               "dim": (dim, "AR_CODE")}
+    parts = [
+        audit.key_summary(df, key).select(F.lit(tag).alias("_T"), F.col(key).alias("_K"), "N_ROWS")
+        for tag, (df, key) in sources.items() if df is not None
+    ]
+    summary = None
+    if parts:
+        stacked = parts[0]
+        for p in parts[1:]:
+            stacked = stacked.unionByName(p)
+        summary = storage.stage(stacked, spark, "audit_keys")
+
+    def keys(tag: str) -> DataFrame | None:
+        df, key = sources[tag]
+        if df is None or summary is None:
+            return None
+        return summary.where(F.col("_T") == F.lit(tag)).select(F.col("_K").alias(key), "N_ROWS")
+
+    ar, prfl, intf_k, dim_k = keys("loan_ar"), keys("loan_ar_prfl"), keys("intf"), keys("dim")
+
+    def distinct(per_key: DataFrame | None, c: str) -> DataFrame | None:
+        return None if per_key is None else per_key.select(c)
 
     w = "N_ROWS"
     checks = [
