@@ -30,6 +30,26 @@ AS_OF = config.DEFAULT_AS_OF
 RUN_TS = config.DEFAULT_RUN_TS
 
 
+class LazyInputs:
+    """The contract builders' inputs, each table read and filtered on first use only."""
+
+    TABLES = {
+        "loans": "ld_loans", "loans_his": "ld_loans_his", "master": "contract_master", "terms": "los_terms",
+        "customers": "cif_customers", "due_items": "pd_due_items", "dues": "pd_dues",
+        "disbursements": "loan_disbursement", "facilities": "los_facility", "products": "los_product",
+        "channel_attrs": "col_udf_value", "contract_attrs": "contract_udf_map", "promotions": "contract_udfield_hist",
+        "savings": "saving_multi", "restructurings": "rt_contract_udfield_hist", "movements": "saoke_mvmt",
+    }
+
+    def __init__(self, layer: "Layer"):
+        self._layer = layer
+
+    def __getattr__(self, attr: str) -> DataFrame:
+        if attr not in LazyInputs.TABLES:
+            raise AttributeError(attr)
+        return self._layer.current(LazyInputs.TABLES[attr])
+
+
 class Layer:
     """Current bronze rows and the silver/gold tables derived from them, for one business date."""
 
@@ -51,16 +71,8 @@ class Layer:
         return self._cur[name]
 
     @cached_property
-    def inputs(self) -> contracts.ContractInputs:
-        c = self.current
-        return contracts.ContractInputs(
-            loans=c("ld_loans"), loans_his=c("ld_loans_his"), master=c("contract_master"), terms=c("los_terms"),
-            customers=c("cif_customers"), due_items=c("pd_due_items"), dues=c("pd_dues"),
-            disbursements=c("loan_disbursement"), facilities=c("los_facility"), products=c("los_product"),
-            channel_attrs=c("col_udf_value"), contract_attrs=c("contract_udf_map"),
-            promotions=c("contract_udfield_hist"), savings=c("saving_multi"),
-            restructurings=c("rt_contract_udfield_hist"), movements=c("saoke_mvmt"),
-        )
+    def inputs(self) -> "LazyInputs":
+        return LazyInputs(self)
 
     @cached_property
     def ar_bal(self) -> DataFrame:
