@@ -64,3 +64,25 @@ def test_select_tables_by_name():
     assert ingest.select_tables("NO_SUCH_TABLE") == []
     assert len(ingest.select_tables()) == 21
     assert sum(t.day_scanned for t in config.CATALOGUE) == 5
+
+
+def test_ingest_stops_at_first_failure(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="bronze-")
+    frames = {"ld_loans": _extract(spark, data_dir, "ld_loans")}
+    calls = []
+
+    def reader(spark_, spec, day):
+        calls.append(spec.name)
+        if spec.name == "contract_master":
+            raise RuntimeError("source unavailable")  # made-up failure for the test
+        return ingest.frame_source(frames)(spark_, spec, day)
+
+    try:
+        ingest.ingest_sources(spark, reader, "2026-08-06", root)
+    except RuntimeError:
+        pass
+    else:
+        raise AssertionError("the run should abort")
+    assert calls == ["ld_loans", "ld_loans_his", "contract_master"]
+    assert os.path.isdir(os.path.join(root, "ld_loans"))
+    assert not os.path.exists(os.path.join(root, "los_terms"))
