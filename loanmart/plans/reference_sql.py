@@ -718,3 +718,16 @@ REFERENCE_SQL.update({
     "intf_loan_ar": intf_loan_ar_sql(),
     "intf_from_balances": intf_from_balances_sql(),
 })
+
+
+def duplicate_ar_ids_sql(loaded: tuple[str, ...] = ()) -> str:
+    """Contract ids on more than one row of the contract master or the profile."""
+    return _with_contracts(loaded, _master_body(), _profile_body()) + """
+SELECT 'loan_ar' AS TABLE_NAME, AR_ID, count(*) AS N_ROWS, count(DISTINCT AR_CODE) AS N_CODES
+FROM loan_ar GROUP BY AR_ID HAVING count(*) > 1
+UNION ALL
+SELECT 'loan_ar_prfl', AR_ID, count(*), CAST(NULL AS BIGINT) FROM loan_ar_prfl GROUP BY AR_ID HAVING count(*) > 1
+"""
+
+
+REFERENCE_SQL["duplicate_ar_ids"] = duplicate_ar_ids_sql()
