@@ -365,15 +365,15 @@ REFERENCE_SQL: dict[str, str] = {
 
 # --- satellite checks and branch histories ---------------------------------------------------
 
-def _sum_check(name: str, src: str, trg: str) -> str:
-    return f"""SELECT '{D}' AS ETL_DATE, 'STAGE_2_SILVER_SATELLITES' AS CHECK_STAGE, '{name}' AS CHECK_NAME,
+def _sum_check(name: str, src: str, trg: str, stage: str = "STAGE_2_SILVER_SATELLITES") -> str:
+    return f"""SELECT '{D}' AS ETL_DATE, '{stage}' AS CHECK_STAGE, '{name}' AS CHECK_NAME,
   CAST(s AS DOUBLE) AS SRC_METRIC_VAL, CAST(t AS DOUBLE) AS TRG_METRIC_VAL, CAST(abs(s - t) AS DOUBLE) AS VARIANCE,
   CASE WHEN abs(s - t) < 0.01 THEN 'PASS' WHEN abs(s - t) < 10 THEN 'WARN' ELSE 'FAIL' END AS STATUS, {RUN} AS CHECK_TIME
 FROM (SELECT ({src}) AS s, ({trg}) AS t) x"""
 
 
-def _minus_check(name: str, src: str, trg: str) -> str:
-    return f"""SELECT '{D}' AS ETL_DATE, 'STAGE_2_SILVER_SATELLITES' AS CHECK_STAGE, '{name}' AS CHECK_NAME,
+def _minus_check(name: str, src: str, trg: str, stage: str = "STAGE_2_SILVER_SATELLITES") -> str:
+    return f"""SELECT '{D}' AS ETL_DATE, '{stage}' AS CHECK_STAGE, '{name}' AS CHECK_NAME,
   CAST(0 AS DOUBLE) AS SRC_METRIC_VAL, CAST(n AS DOUBLE) AS TRG_METRIC_VAL, CAST(n AS DOUBLE) AS VARIANCE,
   CASE WHEN n > 0 THEN 'FAIL' ELSE 'PASS' END AS STATUS, {RUN} AS CHECK_TIME
 FROM (SELECT count(*) AS n FROM (({src}) EXCEPT ({trg})) e) x"""
@@ -731,3 +731,33 @@ SELECT 'loan_ar_prfl', AR_ID, count(*), CAST(NULL AS BIGINT) FROM loan_ar_prfl G
 
 
 REFERENCE_SQL["duplicate_ar_ids"] = duplicate_ar_ids_sql()
+
+
+def layer_totals_check_sql(loaded: tuple[str, ...] = ()) -> str:
+    """Silver against bronze: the satellite checks plus contract-currency balances, approved
+    amounts of live contracts and live loans missing from the contract master."""
+    stage = "STAGE_2_SILVER_LAYER_TOTALS"
+    ctes = _export_inputs() + ["lines AS (SELECT * FROM crb_ledger_cur WHERE APP_CODE IN ('LD', 'PD'))"]
+    checks = [
+        _sum_check("AR_BAL_SUM_LCY", f"SELECT coalesce(sum(coalesce({_num('AMOUNT_LCY')}, 0)), 0) FROM lines",
+                   "SELECT coalesce(sum(coalesce(CLS_BAL_LCY, 0)), 0) FROM ar_bal", stage),
+        _sum_check("AST_AR_INT_SUM_ACR", f"SELECT coalesce(sum(abs(coalesce({_num('AMOUNT_CUR')}, 0))), 0) FROM lines",
+                   "SELECT coalesce(sum(coalesce(TOT_ACR_INT_AMT_FCY, 0)), 0) FROM ast", stage),
+        _minus_check("MINUS_TEST_LEDGER_EXCEPT_AR_BAL", "SELECT APP_ID FROM lines", "SELECT AR_CODE FROM ar_bal", stage),
+        _minus_check("MINUS_TEST_BRANCHES_EXCEPT_OU", "SELECT RECID FROM company_branches_cur", "SELECT OU_CODE FROM ou", stage),
+        _minus_check(
+            "MINUS_TEST_CURRENCY_EXCEPT_EXG_RATE",
+            "SELECT ID FROM fx_currency_cur UNION ALL SELECT split_part(ID, ';', 1) FROM fx_currency_his_cur",
+            "SELECT FRST_CCY_CODE FROM exg_rate", stage,
+        ),
+        _sum_check("AR_BAL_SUM_CUR", f"SELECT coalesce(sum(coalesce({_num('AMOUNT_CUR')}, 0)), 0) FROM lines",
+                   "SELECT coalesce(sum(coalesce(RCVB_AMT_LCY, 0)), 0) FROM ar_bal", stage),
+        _sum_check("LOAN_AR_SUM_APPROVE_AMT", f"SELECT coalesce(sum(coalesce({_num('APPROVE_AMOUNT')}, 0)), 0) FROM ld_loans_cur",
+                   "SELECT coalesce(sum(coalesce(ORIG_AMT_FCY, 0)), 0) FROM loan_ar WHERE SRC_STM_CODE = 'T24_LD_LOANS_AND_DEPOSITS'",
+                   stage),
+        _minus_check("MINUS_TEST_LOANS_EXCEPT_LOAN_AR", "SELECT RECID FROM ld_loans_cur", "SELECT AR_CODE FROM loan_ar", stage),
+    ]
+    return _with_contracts(loaded, *ctes) + "\nUNION ALL\n".join(checks) + "\n"
+
+
+REFERENCE_SQL["layer_totals_check"] = layer_totals_check_sql()
