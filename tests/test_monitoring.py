@@ -57,3 +57,11 @@ def test_hash_keyed_variants(spark, data_dir):
     assert branches.select("OU_ID").where(F.col("OU_ID").isNull()).count() == 0
     assert branches.schema["OU_ID"].dataType.simpleString() == "int"
     assert branches.select("SYS_EXP_DT").distinct().collect()[0][0].year == 9999
+
+
+def test_published_tables_meet_their_contracts(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = jobs.loan_ar_schema_check(spark, folder).collect()
+    assert {r.TABLE_NAME for r in rows} == {"loan_ar", "dim_loan_ar"}
+    assert len(rows) == 31 + 19
+    assert [r for r in rows if r.STATUS != "PASS"] == []
