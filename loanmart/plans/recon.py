@@ -206,7 +206,7 @@ def _store(df: DataFrame, spark: SparkSession, root: str, name: str, as_of: _dt.
     """Overwrite the table's partition for the business date and read the stored rows back."""
     path = f"{root.rstrip('/')}/{name}"
     storage.overwrite_partitions(df.withColumn("ETL_DATE", F.lit(as_of.isoformat())), path, "ETL_DATE")
-    return spark.read.parquet(path).where(F.col("ETL_DATE") == F.lit(as_of.isoformat())).drop("ETL_DATE")
+    return storage.read_date(spark, path, as_of, like=df)
 
 
 def refresh_all(

@@ -54,6 +54,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     )
 
 
+def read_date(spark: SparkSession, path: str, day, like: DataFrame | None = None) -> DataFrame:
+    """The stored rows of one business date of a table partitioned by ``ETL_DATE``: only that
+    partition's folder is listed and read, and no partition column is added. A date that
+    stored no rows has no folder; it reads as an empty table shaped like ``like``."""
+    from loanmart.sources.bronze import empty_table, path_exists
+
+    folder = f"{path.rstrip('/')}/ETL_DATE={day.isoformat()}"
+    if like is not None and not path_exists(spark, folder):
+        return empty_table(spark, like.drop("ETL_DATE").schema)
+    return spark.read.parquet(folder)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 

@@ -44,11 +44,11 @@ def register_silver_views(spark: SparkSession, warehouse_root: str, as_of: _dt.d
     """Register the stored rows of ``as_of`` of silver or gold tables as temp views."""
     registered = []
     for name in names:
-        path = f"{warehouse_root.rstrip('/')}/{name}"
+        path = f"{warehouse_root.rstrip('/')}/{name}/ETL_DATE={as_of.isoformat()}"
         df = read_table_or_empty(spark, path)
         if df is None:
             continue
-        df.where(F.col("ETL_DATE") == F.lit(as_of.isoformat())).drop("ETL_DATE").createOrReplaceTempView(name)
+        df.createOrReplaceTempView(name)
         registered.append(name)
     return registered
 
@@ -61,7 +61,7 @@ def sql_to_table(
     df = spark.sql(sql, args=args or {})
     path = f"{warehouse_root.rstrip('/')}/{name}"
     storage.overwrite_partitions(df.withColumn("ETL_DATE", F.lit(as_of.isoformat())), path, "ETL_DATE")
-    return spark.read.parquet(path).where(F.col("ETL_DATE") == F.lit(as_of.isoformat())).drop("ETL_DATE")
+    return storage.read_date(spark, path, as_of, like=df)
 
 
 def create_bronze_tables(spark: SparkSession, bronze_root: str, names: Iterable[str] | None = None) -> list[str]:
