@@ -44,7 +44,7 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def byte_class(pattern_excludes: str) -> np.ndarray:
@@ -97,8 +97,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tu
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
-    """A 64-bit hash of data[start:end] for ascending, disjoint spans."""
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray | None = BYTE_VALUES) -> np.ndarray:
+    """A 64-bit hash of data[start:end] for spans with ascending starts and ends. ``values`` are those
+    of the bytes; None if ``data`` holds 64-bit hashes already."""
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
@@ -106,7 +107,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: n
         j = max(i + 1, int(np.searchsorted(ends, a + CHUNK, "right")))
         part = data[a : int(ends[j - 1])]
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(values[part] * _power_table(_BASE, len(part)), out=sums[1:])
+        np.cumsum((part if values is None else values[part]) * _power_table(_BASE, len(part)), out=sums[1:])
         s = starts[i:j] - a
         out[i:j] = (sums[ends[i:j] - a] - sums[s]) * _power_table(_INVERSE, len(part) + 1)[s]
         i = j
@@ -131,7 +132,7 @@ def window_hashes(symbols: np.ndarray, length: int, seed: int = 0) -> np.ndarray
 def hash_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of a slice, and the index of each text's first word (with the end)."""
     starts, ends = word_spans(data, offsets, in_word)
-    hashes = hash_spans(data, starts, ends, _BYTE_VALUES[LOWER] if lower else _BYTE_VALUES)
+    hashes = hash_spans(data, starts, ends, BYTE_VALUES[LOWER] if lower else BYTE_VALUES)
     return hashes, np.searchsorted(starts, offsets)
 
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.llm import contamination, exact_copies, licences, mixing, token_counts, toxicity, url_rules
+from loanmart.llm import contamination, exact_copies, licences, mixing, passages, suffixes, token_counts, toxicity, url_rules
 from loanmart.llm import near_copies as near_copies_of
 
 TOKEN_LIMIT = 1024
@@ -74,3 +74,13 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near copies; the document with the smallest id of each group stays."""
     found = near_copies_of.group_near_copies(read(spark, sf_dir, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without 13-word passages of earlier ones."""
+    return passages.remove_passages(read(spark, sf_dir, "documents"), with_text=False)
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without 100-byte strings that occur earlier."""
+    return suffixes.remove_repeats(read(spark, sf_dir, "documents"), with_text=False)
