@@ -52,6 +52,6 @@ def remove_passages(documents: DataFrame, window: int = 13, with_text: bool = Tr
     one keep all words. ``with_text=False`` leaves out ``kept``.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    repeats = find_repeats(documents, Windows(window, min(5, window), _words, within=False))
+    found = find_repeats(documents, Windows(window, min(5, window), _words, within=False))
     kinds = "doc_id long, n_words long, n_removed long, kept_sha256 string" + (", kept string" if with_text else "")
-    return documents.join(repeats, "doc_id", "left").mapInArrow(_remove(with_text), kinds)
+    return found.mapInArrow(_remove(with_text), kinds)

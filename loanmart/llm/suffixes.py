@@ -55,6 +55,6 @@ def remove_repeats(documents: DataFrame, length: int = 100, with_text: bool = Tr
     ``with_text=False`` leaves out ``kept``.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    repeats = find_repeats(documents, Windows(length, min(32, length), _bytes, within=True))
+    found = find_repeats(documents, Windows(length, min(50, length), _bytes, within=True))
     kinds = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + (", kept binary" if with_text else "")
-    return documents.join(repeats, "doc_id", "left").mapInArrow(_remove(with_text), kinds)
+    return found.mapInArrow(_remove(with_text), kinds)

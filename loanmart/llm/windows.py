@@ -88,21 +88,25 @@ def _record(*columns: np.ndarray) -> pa.RecordBatch:
 
 def _settled(windows: Windows, key: np.ndarray, content: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     """Marks rows whose content occurs earlier among these rows as repeats: they go on with a
-    negative ``n`` and a key of their own, so they don't meet anywhere."""
+    negative ``n`` and their document as key. Rows keep their order of place, which compresses well;
+    a content that says no more than the key is left out."""
     order = np.lexsort((start, doc, content))
-    key, content, doc, start, n = (x[order] for x in (key, content, doc, start, n))
+    sorted_content, sorted_doc = content[order], doc[order]
     new = np.ones(len(key), bool)
-    new[1:] = content[1:] != content[:-1]
-    repeat = ~new
+    new[1:] = sorted_content[1:] != sorted_content[:-1]
+    again = ~new
     if not windows.within and len(key):
-        repeat &= doc != doc[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
-    own = arrays.mix(doc.astype(np.uint64) * np.uint64(0x9E3779B1) + start.astype(np.uint64))
-    return _record(np.where(repeat, own, key), content, doc, start, np.where(repeat, -n, n))
+        again &= sorted_doc != sorted_doc[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
+    repeat = np.empty(len(key), bool)
+    repeat[order] = again
+    return _record(np.where(repeat, arrays.mix(doc.astype(np.uint64)), key), np.where(repeat | (key == content), np.uint64(0), content), doc, start, np.where(repeat, -n, n))
 
 
-def _sketch(documents: DataFrame, windows: Windows, ranges: int, frequent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Count-min sketch of all anchors: a bit for each cell counted at least twice, and the cells
-    counted ``frequent`` times or more. Its size depends on ``ranges`` alone."""
+def _sketch(frame: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], ranges: int, least: int,
+            frequent: int = 1 << 40) -> tuple[np.ndarray, np.ndarray]:
+    """Count-min sketch of hashes, merged from those of all partitions: a bit for each cell counted
+    at least ``least`` times, and the cells counted ``frequent`` times or more. The size of the bits
+    depends on ``ranges`` alone."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed(cells: list[np.ndarray]) -> pa.RecordBatch:
@@ -114,10 +118,9 @@ def _sketch(documents: DataFrame, windows: Windows, ranges: int, frequent: int)
 
         held, size = [], 0
         for batch in batches:
-            for _, data, offsets in arrays.text_slices(batch.column(1)):
-                _, _, anchors = windows.blocks(*windows.symbols(data, offsets))
-                held.append((anchors % np.uint64(ranges * RANGE)).astype(np.int64))
-                size += len(anchors)
+            for hashes in cells_of(batch):
+                held.append(_cells(hashes, ranges))
+                size += len(hashes)
                 if size > 4_000_000:
                     yield packed(held)
                     held, size = [], 0
@@ -129,7 +132,7 @@ def _sketch(documents: DataFrame, windows: Windows, ranges: int, frequent: int)
 
         def result() -> pa.RecordBatch:
             often = np.flatnonzero(totals >= frequent) + now * RANGE
-            return pa.RecordBatch.from_arrays([pa.array([now], pa.int32()), pa.array([np.packbits(totals > 1).tobytes()], pa.binary()), arrays.list_column(often, np.array([len(often)]))], ["range", "twice", "often"])
+            return pa.RecordBatch.from_arrays([pa.array([now], pa.int32()), pa.array([np.packbits(totals >= least).tobytes()], pa.binary()), arrays.list_column(often, np.array([len(often)]))], ["range", "bits", "often"])
 
         for batch in batches:
             for at, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -141,19 +144,46 @@ def _sketch(documents: DataFrame, windows: Windows, ranges: int, frequent: int)
         if now is not None:
             yield result()
 
-    merged = documents.mapInArrow(count, "range int, cells binary").repartition("range").sortWithinPartitions("range").mapInArrow(merge, "range int, twice binary, often array<long>")
-    twice, often = np.zeros((ranges, RANGE // 8), np.uint8), [np.zeros(0, np.int64)]
+    merged = frame.mapInArrow(count, "range int, cells binary").repartition("range").sortWithinPartitions("range").mapInArrow(merge, "range int, bits binary, often array<long>")
+    counted, often = np.zeros((ranges, RANGE // 8), np.uint8), [np.zeros(0, np.int64)]
     for batch in merged.toArrow().to_batches():
         for at, bits, cells in zip(*batch.columns):
-            twice[at.as_py()] = np.frombuffer(bits.as_buffer(), np.uint8)
+            counted[at.as_py()] = np.frombuffer(bits.as_buffer(), np.uint8)
             often.append(cells.values.to_numpy())
-    return twice.ravel(), np.sort(np.concatenate(often))
+    return counted.ravel(), np.sort(np.concatenate(often))
+
+
+def _cells(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    return (hashes % np.uint64(ranges * RANGE)).astype(np.int64)
+
+
+def _is_set(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    return (bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 == 1
+
+
+def split_by_ids(documents: DataFrame, ids: DataFrame, ranges: int = 1024) -> tuple[DataFrame, DataFrame]:
+    """``documents`` (doc_id, text) in two parts: those that may be among ``ids``, and the rest, which
+    surely are not. Keeps most texts out of a join's shuffle. A sketch of ``ranges`` times 8 KB holds
+    the ids; far more ids than it has bits only make the first part larger."""
+    hashed = lambda column: arrays.mix(column.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64))
+    bits, _ = _sketch(ids.select("doc_id"), lambda batch: iter([hashed(batch.column(0))]), ranges, 1)
+    shared = documents.sparkSession.sparkContext.broadcast(bits)
+
+    def part(wanted: bool) -> DataFrame:
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                inside = _is_set(shared.value, _cells(hashed(batch.column(0)), ranges)) & ~batch.column(0).is_null().to_numpy(zero_copy_only=False)
+                yield batch.filter(pa.array(inside == wanted))
+
+        return documents.select("doc_id", "text").mapInArrow(pick, "doc_id long, text string")
+
+    return part(True), part(False)
 
 
 def _compare(windows: Windows, spread: bool) -> Callable:
     """Reads rows sorted by key, content and place. All but the first occurrence of a content are
     repeats. First occurrences are open when their key has other contents too; with ``spread``,
-    also when the key is the content, as for blocks of frequent anchors."""
+    also when the content is left out because it is the key, as for blocks of frequent anchors."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the first rows of the last content so far, and whether their key has others
@@ -174,7 +204,7 @@ def _compare(windows: Windows, spread: bool) -> Callable:
             group = np.cumsum(new_key) - 1
             several = np.bincount(group, weights=new) > 1
             if spread:
-                several[group[key == content]] = True
+                several[group[content == 0]] = True
             if held is not None and others:
                 several[0] = True
             known = n < 0
@@ -193,8 +223,8 @@ def _compare(windows: Windows, spread: bool) -> Callable:
 
 
 def find_repeats(documents: DataFrame, windows: Windows, ranges: int = 4096, frequent: int = 1000) -> DataFrame:
-    """doc_id, starts, lengths: for each document with repeats, the stretches of symbols covered by
-    windows that also start earlier in the corpus (order of doc_id, then of place).
+    """doc_id, text, starts, lengths: each document with the stretches of symbols covered by windows that
+    also start earlier in the corpus (order of doc_id, then of place); null if there are none.
 
     ``documents`` has the columns doc_id (long, unique; rows without one take no part) and text.
     ``ranges`` times 8 KB is the size of the sketch that goes to every task; a corpus with far more
@@ -202,7 +232,12 @@ def find_repeats(documents: DataFrame, windows: Windows, ranges: int = 4096, fre
     """
     spark = documents.sparkSession
     named = documents.where("doc_id is not null").select("doc_id", "text")
-    shared = spark.sparkContext.broadcast(_sketch(named, windows, ranges, frequent))
+
+    def anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, data, offsets in arrays.text_slices(batch.column(1)):
+            yield windows.blocks(*windows.symbols(data, offsets))[2]
+
+    shared = spark.sparkContext.broadcast(_sketch(named, anchors, ranges, 2, frequent))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice, often = shared.value
@@ -211,8 +246,8 @@ def find_repeats(documents: DataFrame, windows: Windows, ranges: int = 4096, fre
             for row, data, offsets in arrays.text_slices(batch.column(1)):
                 symbols, bounds = windows.symbols(data, offsets)
                 first, n, anchor = windows.blocks(symbols, bounds)
-                cell = (anchor % np.uint64(ranges * RANGE)).astype(np.int64)
-                near = (twice[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
+                cell = _cells(anchor, ranges)
+                near = _is_set(twice, cell)
                 content = windows.content(symbols, first, n)[near]
                 first, n, anchor, cell = first[near], n[near], anchor[near], cell[near]
                 text = np.searchsorted(bounds, first, "right") - 1
@@ -239,10 +274,13 @@ def find_repeats(documents: DataFrame, windows: Windows, ranges: int = 4096, fre
                 yield _settled(windows, key, key, ids[row + text], at - bounds[text], np.ones(len(at), np.int64))
 
     listed = [F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts")]
-    texts = rows.where("is_open").groupBy("doc_id").agg(*listed).join(named, "doc_id").select("doc_id", "text", "starts", "counts")
+    edges = rows.where("is_open")
+    texts = edges.groupBy("doc_id").agg(*listed).join(split_by_ids(named, edges)[0], "doc_id").select("doc_id", "text", "starts", "counts")
     single = texts.mapInArrow(opened, _ROWS).repartition("key").sortWithinPartitions(*order).mapInArrow(_compare(windows, False), found)
-    repeats = rows.where("not is_open").unionByName(single.where("not is_open"))
-    return repeats.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list(F.col("n") + (windows.length - 1)).alias("lengths"))
+    repeats = stage(rows.where("not is_open").unionByName(single.where("not is_open")), spark, "repeats")
+    listed = repeats.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list(F.col("n") + (windows.length - 1)).alias("lengths"))
+    some, none = split_by_ids(documents, repeats)
+    return some.join(listed, "doc_id", "left").unionByName(none, allowMissingColumns=True)
 
 
 def covered(size: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
