@@ -7,8 +7,9 @@ probability of two in a million. Candidates pass an estimate of their similarity
 chance collisions of registers, and are then confirmed on their full shingle sets.
 
 Documents with equal sets are one class and enter as one. Within a band, documents are compared
-with one partner each, not in all pairs: links to a partner join documents into components, and
-only bands that still hold several components are looked at again.
+with one hub each, not in all pairs: links join documents into components, and only bands that
+still hold several components are looked at again, with another hub. When few pairs are left,
+all of them are compared.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ SHINGLE = 5
 BANDS, PER_BAND = 24, 3
 _HASH_BITS = np.uint64(52)
 _FACTORS = arrays.mix(np.arange(1, BANDS * PER_BAND + 1, dtype=np.uint64), 3) | np.uint64(1)
+#: Hubs tried in a band before its remaining components are compared pair by pair.
+MOST_TURNS = 4
 #: Chance that registers of unrelated sets agree: equal leading zeros (1/3) and mantissa (2 ** -10).
 COLLISION = 1 / 3 / 1024
 
@@ -133,24 +136,31 @@ def group_near_copies(documents: DataFrame, threshold: float = 0.75) -> DataFram
         return stage(full.mapInArrow(_overlaps(threshold), "a long, b long"), spark, "links")
 
     links = found = None
-    for turn in (F.min, F.max, None):
-        if found is None:
-            rows_now = rows.withColumn("component", F.col("id"))
-        else:
-            rows_now = rows.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = rows_now.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("id").alias("first"), F.max("id").alias("last")).where("low < high")
-        open_rows = stage(rows_now.join(mixed, "band"), spark, "open_bands")
-        if open_rows.isEmpty():
+    for turn in range(MOST_TURNS + 1):
+        now = rows.withColumn("component", F.col("id"))
+        if found is not None:
+            now = rows.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        bands = now.groupBy("band").agg(
+            F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+            F.max_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("hub"),
+        ).where("low < high")
+        now = stage(now.join(bands, "band"), spark, "open_bands")
+        members, pairs = now.agg(F.count("*"), F.sum(F.col("n") - 1)).first()
+        if not members:
             break
-        if turn is None:
-            left, right = open_rows.alias("l"), open_rows.alias("r")
-            pairs = left.join(right, F.expr("l.band = r.band and l.id < r.id and l.component != r.component")).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+        last = turn == MOST_TURNS or pairs <= 4 * members
+        if last:
+            pairs = now.alias("l").join(now.alias("r"), F.expr("l.band = r.band and l.id < r.id and l.component != r.component"))
+            pairs = pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
         else:
-            partner = F.col("first") if turn is F.min else F.col("last")
-            pairs = open_rows.where(partner != F.col("id")).groupBy(F.col("id").alias("a")).agg(turn(partner).alias("b"))
+            # Of the hubs in a document's bands, the one in most of them is the most similar.
+            pairs = (now.where("component != hub.component").groupBy("id", "hub").agg(F.count("*").alias("shared"))
+                     .groupBy(F.col("id").alias("a")).agg(F.max_by("hub.id", F.struct("shared", "hub.id")).alias("b")))
         confirmed = confirm(pairs)
         links = confirmed if links is None else links.unionByName(confirmed)
         found = components(links)
+        if last:
+            break
     grouped = classes.select(*same, "id")
     if found is not None:
         grouped = grouped.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("id", F.coalesce("component", "id")).drop("component")

@@ -90,6 +90,10 @@ def _settled(windows: Windows, key: np.ndarray, content: np.ndarray, doc: np.nda
     """Marks rows whose content occurs earlier among these rows as repeats: they go on with a
     negative ``n`` and their document as key. Rows keep their order of place, which compresses well;
     a content that says no more than the key is left out."""
+    if not windows.within and len(key):  # in text like "ha ha ha", equal blocks in a row fare alike
+        follows = (content[1:] == content[:-1]) & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + n[:-1])
+        lead = np.flatnonzero(np.concatenate([[True], ~follows]))
+        key, content, doc, start, n = key[lead], content[lead], doc[lead], start[lead], np.add.reduceat(n, lead)
     order = np.lexsort((start, doc, content))
     sorted_content, sorted_doc = content[order], doc[order]
     new = np.ones(len(key), bool)
