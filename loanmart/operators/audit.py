@@ -175,11 +175,6 @@ def count_missing_tuples(src: DataFrame, trg: DataFrame, key_cols: list[str]) ->
     return int(src.select(*key_cols).subtract(trg.select(*key_cols)).count())
 
 
-def report_preview(report: DataFrame, n: int = 50) -> DataFrame:
-    """The first ``n`` report rows by stage and check name, for display."""
-    return report.orderBy("CHECK_STAGE", "CHECK_NAME").limit(n)
-
-
 def check_source_counts(source_counts: DataFrame, bronze: DataFrame) -> DataFrame:
     """Rows read from each source per batch against rows stored in bronze per batch.
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from loanmart.sources.storage import stage
+
 
 def with_previous(
     df: DataFrame,
@@ -33,7 +35,8 @@ def with_previous(
     """
     sort_cols = list(keys) + list(order)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *sort_cols).withColumn("_PART", F.spark_partition_id())
+    # Range boundaries are sampled anew each time a plan runs, so the partition numbers are stored once.
+    ranged = stage(df.repartitionByRange(n, *sort_cols).withColumn("_PART", F.spark_partition_id()), df.sparkSession, "ordered")
     w = Window.partitionBy("_PART").orderBy(*sort_cols, value)
     key_struct = F.struct(*[F.col(k) for k in keys])
     local = (

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanmart import config
@@ -126,10 +126,11 @@ def validity_overlaps(history: DataFrame, keys: Sequence[str], eff: str = EFF, e
     spans = history.select(*keys, eff, exp).where(F.col(eff) < F.col(exp))
     flagged = with_previous(spans, list(keys), [eff, exp], exp)
     bad_keys = flagged.where(F.col("_HAS_PREV") & (F.col(eff) < F.col("_PREV"))).select(*keys).distinct()
-    versions = spans.join(bad_keys, list(keys), "left_semi")
-    other = versions.select(*[F.col(k).alias("_O_" + k) for k in keys], F.col(eff).alias("OTHER_EFF_DT"), F.col(exp).alias("OTHER_EXP_DT"))
+    same = Window.partitionBy(*keys, eff, exp).orderBy(eff)  # tells versions with one interval apart
+    versions = spans.join(bad_keys, list(keys), "left_semi").withColumn("_N", F.row_number().over(same))
+    other = versions.select(*[F.col(k).alias("_O_" + k) for k in keys], F.col(eff).alias("OTHER_EFF_DT"), F.col(exp).alias("OTHER_EXP_DT"), F.col("_N").alias("_O_N"))
     cond = _key_cond(versions, other, keys, "_O_")
-    first = F.struct(F.col(eff), F.col(exp)) < F.struct(F.col("OTHER_EFF_DT"), F.col("OTHER_EXP_DT"))
+    first = F.struct(F.col(eff), F.col(exp), F.col("_N")) < F.struct(F.col("OTHER_EFF_DT"), F.col("OTHER_EXP_DT"), F.col("_O_N"))
     overlap = (F.col(eff) < F.col("OTHER_EXP_DT")) & (F.col("OTHER_EFF_DT") < F.col(exp))
     return versions.join(other, cond & first & overlap, "inner").select(*keys, eff, exp, "OTHER_EFF_DT", "OTHER_EXP_DT")
 

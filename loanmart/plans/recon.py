@@ -205,7 +205,7 @@ SILVER_TABLES = ("ar_bal", "ar_rate_hist", "ar_dlq_smy", "ou", "exg_rate", "ast_
 def _store(df: DataFrame, spark: SparkSession, root: str, name: str, as_of: _dt.date) -> DataFrame:
     """Overwrite the table's partition for the business date and read the stored rows back."""
     path = f"{root.rstrip('/')}/{name}"
-    storage.overwrite_partitions(df.withColumn("ETL_DATE", F.lit(as_of.isoformat())), path, "ETL_DATE")
+    storage.overwrite_date(df, path, as_of)
     return storage.read_date(spark, path, as_of, like=df)
 
 
@@ -215,11 +215,12 @@ def refresh_all(
     warehouse_root: str,
     as_of: _dt.date = AS_OF,
     run_ts: _dt.datetime = RUN_TS,
+    gate: bool = False,
 ) -> DataFrame:
     """Derive the eight silver tables from bronze, then the interface export and the loan
     dimension from the stored silver tables, store each for the business date, run the audit
-    suite and store its report. Returns the stored report; ``audit.audit_gate`` on it fails
-    the run when any check failed.
+    suite and store its report. Returns the stored report. With ``gate``, the run fails after
+    storing it when any check failed.
 
     Each table is written once and read back, so downstream tables start from
     stored files (short lineage, and lost executors only recompute from the
@@ -242,4 +243,7 @@ def refresh_all(
         spark, lay.current("ld_loans"), lay.current("contract_master"), lay.current("cif_customers"),
         stored["loan_ar"], stored["loan_ar_prfl"], stored["intf_loan_ar"], stored["dim_loan_ar"], as_of, run_ts,
     )
-    return _store(report, spark, warehouse_root, "recon_summary", as_of)
+    report = _store(report, spark, warehouse_root, "recon_summary", as_of)
+    if gate:
+        audit.audit_gate(report, f"refresh {as_of}")
+    return report

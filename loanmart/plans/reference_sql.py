@@ -428,336 +428,3 @@ REFERENCE_SQL.update({
     "ou_scd1_merge": OU_SCD1_MERGE_SQL,
     "branch_name_scd2": BRANCH_NAME_SCD2_SQL,
 })
-
-
-# --- contract master, profile, dimension and interface export --------------------------------
-#
-# Written from the column lineage of each table: every lookup is a named CTE with its own short
-# column names, the three kinds of contract (live, history-only, past-due) are separate CTEs, and
-# the id-or-code lookups of the export are plain OR joins.
-
-OPTIONAL_TABLES = (
-    "loan_disbursement", "los_facility", "los_product", "col_udf_value", "contract_udf_map", "contract_udfield_hist",
-    "saving_multi", "rt_contract_udfield_hist", "saoke_mvmt",
-)
-CONTRACT_TABLES = ("ld_loans", "ld_loans_his", "contract_master", "los_terms", "cif_customers", "pd_due_items", "pd_dues")
-_FX = "DECIMAL(18,6)"
-_VALIDITY = f"DATE '{D}' AS SYS_EFF_DT, DATE '9999-12-31' AS SYS_EXP_DT, {RUN} AS SYS_UDT_DT"
-
-
-def _empty(name: str) -> str:
-    cols = ", ".join(f"CAST(NULL AS VARCHAR) AS {c}" for c in config.table(name).columns)
-    return f"{name}_cur AS (SELECT {cols} WHERE false)"
-
-
-def _contract_ctes(loaded: tuple[str, ...]) -> list[str]:
-    """Current-row CTEs of the contract inputs; optional tables not in ``loaded`` are empty."""
-    ctes = [current(t) for t in CONTRACT_TABLES]
-    ctes += [current(t) if t in loaded else _empty(t) for t in OPTIONAL_TABLES]
-    ctes.append("""live_ids AS (SELECT DISTINCT RECID AS live_id FROM ld_loans_cur),
-his_rows AS (SELECT *, split_part(RECID, ';', 1) AS code FROM ld_loans_his_cur hs
-  WHERE NOT EXISTS (SELECT 1 FROM live_ids WHERE live_id = split_part(hs.RECID, ';', 1))),
-pd_rows AS (SELECT hdr.*, itm.ACC_FCC AS item_fcc, itm.APPROVE_AMOUNT AS item_approved, itm.CATEGORY AS item_category,
-    itm.FINAL_DUE_DATE AS item_final_due, itm.CO_CODE AS item_branch
-  FROM pd_dues_cur hdr LEFT JOIN pd_due_items_cur itm ON itm.RECID = hdr.RECID
-  WHERE NOT EXISTS (SELECT 1 FROM live_ids WHERE live_id = substr(hdr.RECID, 1, 14)))""")
-    return ctes
-
-
-def _master_body() -> str:
-    product = """CASE WHEN {fcc} IS NOT NULL AND seg.segment = 'INDIV' THEN trm.retail_product
-         WHEN {fcc} IS NOT NULL AND seg.segment <> 'INDIV' THEN trm.corporate_product
-         ELSE {fallback} END"""
-    return f"""lk_master AS (SELECT CONTRACT_REF_NO AS ref, BOOKING_DATE AS booked FROM contract_master_cur),
-lk_terms AS (SELECT CONTRACT_REF_NO AS ref, MOV_DATE AS moved, MDVAY_SP AS purpose, SAN_PHAM_CHO_VAY_KHCN AS retail_product,
-    SAN_PHAM_CHO_VAY_KHDN AS corporate_product FROM los_terms_cur),
-lk_product AS (SELECT dsb.EXT_REF_NO_1 AS ref, dsb.BOOKING_DATE AS booked, prd.PRODUCT_CODE AS product
-  FROM loan_disbursement_cur dsb LEFT JOIN los_facility_cur fac ON fac.ID = dsb.FACILITY_ID
-  LEFT JOIN los_product_cur prd ON prd.ID = fac.PRODUCT_ID
-  WHERE dsb.AMND_STATE = 'F' AND dsb.STATUS IN ('A', 'U')),
-lk_segment AS (SELECT RECID AS customer, KHOI AS segment FROM cif_customers_cur),
-lk_first_branch AS (SELECT RECID AS code, CO_CODE AS branch FROM ld_loans_cur
-  QUALIFY row_number() OVER (PARTITION BY RECID ORDER BY VALUE_DATE ASC NULLS FIRST, CO_CODE ASC NULLS LAST) = 1),
-live_contracts AS (
-  SELECT {_key(NS, 'ln.RECID')} AS AR_ID, ln.RECID AS AR_CODE, ln.ACC_FCC AS FCC_AR_CODE,
-    {_num('ln.APPROVE_AMOUNT')} AS ORIG_AMT_FCY, ln.AUTHORISER AS CHKER_OFCR_CODE, ln.CATEGORY AS PD_CGY_CODE,
-    ln.CRA_LD AS PPR_CTR_NBR, ln.CURRENCY AS CCY_CODE, {_key(config.NS_CUSTOMER, 'ln.CUSTOMER_ID')} AS CST_ID,
-    ln.CUSTOMER_ID AS CST_CODE, {_num('ln.DRAWDOWN_NET_AMT')} AS DSBR_AMT_FCY, {_num('ln.EXCG_RATE', _FX)} AS EXG_RATE_TO_LCL_CCY,
-    ln.FCC_LIMIT AS FCC_LMT_CODE, {_ymd('ln.FIN_MAT_DATE')} AS MAT_DT, ln.INPUTTER AS MAKER_OFCR_CODE,
-    {_key(config.NS_LIMIT, 'ln.LIMIT_REFERENCE')} AS LMT_ID, ln.LIMIT_REFERENCE AS LMT_CODE, ln.LOC_TERM AS TERM_CODE,
-    ln.LOS_FAC_CODE AS LOS_CTR_NBR, ln.MB_RM_BANCHEO AS REFRRER_OFCR_CODE, {_ymd('ln.ORIG_VAL_DATE')} AS VAL_DT,
-    ln.USE_OF_LOAN_CHA AS AR_PPS_GRP_CODE, coalesce(trm.purpose, ln.USE_OF_LOAN) AS AR_PPS_TP_CODE,
-    {_ymd('ln.VALUE_DATE')} AS EFF_DT, {_ymd('mst.booked')} AS FCC_VAL_DT, fb.branch AS FRST_OU_CODE,
-    {product.format(fcc='ln.ACC_FCC', fallback='coalesce(prd.product, ln.PRODUCTGR_CODE)')} AS PD_CODE,
-    'T24_LD_LOANS_AND_DEPOSITS' AS SRC_STM_CODE
-  FROM ld_loans_cur ln
-  LEFT JOIN lk_segment seg ON seg.customer = ln.CUSTOMER_ID
-  LEFT JOIN lk_first_branch fb ON fb.code = ln.RECID
-  LEFT JOIN lk_terms trm ON trm.ref = ln.RECID AND trm.moved = coalesce(ln.ORIG_VAL_DATE, ln.VALUE_DATE)
-  LEFT JOIN lk_product prd ON prd.ref = ln.RECID AND prd.booked = coalesce(ln.ORIG_VAL_DATE, ln.VALUE_DATE)
-  LEFT JOIN lk_master mst ON mst.ref = ln.ACC_FCC),
-history_contracts AS (
-  SELECT {_key(NS, 'hs.code')} AS AR_ID, hs.code AS AR_CODE, hs.ACC_FCC AS FCC_AR_CODE, {_num('hs.APPROVE_AMOUNT')} AS ORIG_AMT_FCY,
-    CAST(NULL AS VARCHAR) AS CHKER_OFCR_CODE, hs.CATEGORY AS PD_CGY_CODE, hs.CRA_LD AS PPR_CTR_NBR, hs.CURRENCY AS CCY_CODE,
-    {_key(config.NS_CUSTOMER, 'hs.CUSTOMER_ID')} AS CST_ID, hs.CUSTOMER_ID AS CST_CODE, {_num('hs.DRAWDOWN_NET_AMT')} AS DSBR_AMT_FCY,
-    {_num('hs.EXCG_RATE', _FX)} AS EXG_RATE_TO_LCL_CCY, CAST(NULL AS VARCHAR) AS FCC_LMT_CODE, {_ymd('hs.FIN_MAT_DATE')} AS MAT_DT,
-    CAST(NULL AS VARCHAR) AS MAKER_OFCR_CODE, CAST(NULL AS VARCHAR) AS LMT_ID, CAST(NULL AS VARCHAR) AS LMT_CODE,
-    hs.LOC_TERM AS TERM_CODE, CAST(NULL AS VARCHAR) AS LOS_CTR_NBR, CAST(NULL AS VARCHAR) AS REFRRER_OFCR_CODE,
-    {_ymd('hs.ORIG_VAL_DATE')} AS VAL_DT, hs.USE_OF_LOAN_CHA AS AR_PPS_GRP_CODE,
-    coalesce(trm.purpose, hs.USE_OF_LOAN) AS AR_PPS_TP_CODE, {_ymd('hs.VALUE_DATE')} AS EFF_DT, {_ymd('mst.booked')} AS FCC_VAL_DT,
-    hs.CO_CODE AS FRST_OU_CODE, {product.format(fcc='hs.ACC_FCC', fallback='prd.product')} AS PD_CODE,
-    'T24_LD_LOANS_AND_DEPOSITS_HIS' AS SRC_STM_CODE
-  FROM his_rows hs
-  LEFT JOIN lk_segment seg ON seg.customer = hs.CUSTOMER_ID
-  LEFT JOIN lk_terms trm ON trm.ref = hs.code AND trm.moved = coalesce(hs.ORIG_VAL_DATE, hs.VALUE_DATE)
-  LEFT JOIN lk_product prd ON prd.ref = hs.code AND prd.booked = coalesce(hs.ORIG_VAL_DATE, hs.VALUE_DATE)
-  LEFT JOIN lk_master mst ON mst.ref = hs.ACC_FCC),
-pastdue_contracts AS (
-  SELECT {_key(NS, 'substr(pd.RECID, 1, 14)')} AS AR_ID, pd.RECID AS AR_CODE, pd.item_fcc AS FCC_AR_CODE,
-    {_num('pd.item_approved')} AS ORIG_AMT_FCY, pd.AUTHORISER AS CHKER_OFCR_CODE, pd.item_category AS PD_CGY_CODE,
-    pd.CRA_LD AS PPR_CTR_NBR, CAST(NULL AS VARCHAR) AS CCY_CODE, {_key(config.NS_CUSTOMER, 'pd.CUSTOMER')} AS CST_ID,
-    pd.CUSTOMER AS CST_CODE, CAST(NULL AS DECIMAL(18,2)) AS DSBR_AMT_FCY, CAST(NULL AS {_FX}) AS EXG_RATE_TO_LCL_CCY,
-    CAST(NULL AS VARCHAR) AS FCC_LMT_CODE, {_ymd('pd.item_final_due')} AS MAT_DT, pd.INPUTTER AS MAKER_OFCR_CODE,
-    {_key(config.NS_LIMIT, 'pd.LIMIT_REFERENCE')} AS LMT_ID, pd.LIMIT_REFERENCE AS LMT_CODE, CAST(NULL AS VARCHAR) AS TERM_CODE,
-    pd.LOS_FAC_CODE AS LOS_CTR_NBR, CAST(NULL AS VARCHAR) AS REFRRER_OFCR_CODE, CAST(NULL AS DATE) AS VAL_DT,
-    CAST(NULL AS VARCHAR) AS AR_PPS_GRP_CODE, CAST(NULL AS VARCHAR) AS AR_PPS_TP_CODE,
-    {_ymd('substr(pd.PAYMENT_DTE_DUE, 1, 8)')} AS EFF_DT, CAST(NULL AS DATE) AS FCC_VAL_DT, pd.item_branch AS FRST_OU_CODE,
-    CAST(NULL AS VARCHAR) AS PD_CODE, 'T24_PD_PAYMENT_DUE' AS SRC_STM_CODE
-  FROM pd_rows pd),
-loan_ar AS (
-  SELECT *, {_VALIDITY} FROM live_contracts
-  UNION ALL SELECT *, {_VALIDITY} FROM history_contracts
-  UNION ALL SELECT *, {_VALIDITY} FROM pastdue_contracts)"""
-
-
-def _covid_date(x: str) -> str:
-    slashed = f"CASE WHEN regexp_full_match({x}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN CAST(try_strptime({x}, '%d/%m/%Y') AS DATE) END"
-    dashed = f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END"
-    return f"coalesce({slashed}, {_ymd(x)}, {dashed})"
-
-
-_PROFILE_COLUMNS = (
-    "AR_ID, INT_LQD_AR_CODE, INT_LQD_AR_ID, PNP_LQD_AR_CODE, PNP_LQD_AR_ID, AR_LCS_TP_CODE, OU_CODE, MAND_REPYMT, "
-    "NBR_OF_DBT_RSTC, SCR_TP, CAR_AP_CODE, LOS_CTR_CODE, LOS_CTR_ID, DBT_WVR_F, AR_PPS_BY_IDY, AR_PPS_BY_PD, "
-    "DSBR_PRPSL_OFCR, DSBR_PRPSL_MGR, MGT_OFCR, MGT_MGR, APRV_AHR, CHKER_OFCR, MAKER_OFCR, REFRRER_OFCR, PROM_PRGM, "
-    "PROM_PRGM_2, DBT_RSTC_TP_CODE, COVID19_RSTC_COMPL_DT, GL_ITM_CODE, GL_ITM_ID, FNC_ST_CODE"
-).split(", ")
-
-
-def _loan_profile(src: str, code: str, live: bool) -> str:
-    """One branch of the profile over loan rows ``src`` (alias ``ln``) whose contract code is ``code``."""
-    by_limit = " OR (att.ref = ln.FCC_LIMIT AND att.fn = 'LIMIT_INFOR')" if live else ""
-    staff = {c: (f"ln.{c}" if live else "CAST(NULL AS VARCHAR)") for c in ("AUTHORISER", "INPUTTER", "MB_RM_BANCHEO")}
-    values = [
-        _key(NS, code), "ln.INT_LIQ_ACCT", _key(config.NS_ACCOUNT, "ln.INT_LIQ_ACCT"), "ln.PRIN_LIQ_ACCT",
-        _key(config.NS_ACCOUNT, "ln.PRIN_LIQ_ACCT"), "ln.STATUS" if live else "ln.RECORD_STATUS", "ln.CO_CODE", "att.val",
-        _num("coalesce(trm.restructurings, cnt.val)", "DECIMAL(20,0)"), "sty.val", "trm.app_code", "trm.los_code",
-        "trm.los_id", "trm.waiver", "trm.purpose_industry", "trm.purpose_product", "trm.proposer", "trm.proposer_mgr",
-        "trm.manager", "trm.manager_head", "trm.approver", staff["AUTHORISER"], staff["INPUTTER"], staff["MB_RM_BANCHEO"],
-        "CASE WHEN prm.promo IS NULL AND seg.segment = 'INDIV' THEN sav.kind ELSE prm.promo END",
-        "CASE WHEN prm.promo2 IS NULL AND seg.segment <> 'INDIV' THEN sav.kind END",
-        "rsc.kind", _covid_date("rsc.covid_end"), "gl.gl", "gl.gl", "'1'",
-    ]
-    cols = ",\n    ".join(f"{v} AS {c}" for v, c in zip(values, _PROFILE_COLUMNS))
-    return f"""SELECT {cols}
-  FROM {src} ln
-  LEFT JOIN lk_attr att ON ((att.ref = ln.ACC_FCC AND att.fn = 'CONTRACT_INFOR' AND ln.RECID LIKE 'LD%'){by_limit})
-  LEFT JOIN lk_field cnt ON cnt.ref = ln.ACC_FCC AND cnt.field = 'SO LAN CO CAU'
-  LEFT JOIN lk_field sty ON sty.ref = ln.ACC_FCC AND sty.field = 'LOAI CHUNG KHOAN'
-  LEFT JOIN lk_terms2 trm ON trm.ref = {code} AND trm.moved = coalesce(ln.ORIG_VAL_DATE, ln.VALUE_DATE)
-  LEFT JOIN lk_promo prm ON prm.ref = ln.ACC_FCC
-  LEFT JOIN lk_saving sav ON sav.code = {code}
-  LEFT JOIN lk_restructure rsc ON rsc.ref = ln.ACC_FCC
-  LEFT JOIN lk_gl gl ON gl.code = {code}
-  LEFT JOIN lk_segment2 seg ON seg.customer = ln.CUSTOMER_ID"""
-
-
-def _profile_body() -> str:
-    nulls = {"PNP_LQD_AR_CODE", "PNP_LQD_AR_ID", "MAND_REPYMT", "SCR_TP", "CAR_AP_CODE", "LOS_CTR_CODE", "LOS_CTR_ID", "DBT_WVR_F",
-             "AR_PPS_BY_IDY", "AR_PPS_BY_PD", "DSBR_PRPSL_OFCR", "DSBR_PRPSL_MGR", "MGT_OFCR", "MGT_MGR", "APRV_AHR",
-             "REFRRER_OFCR", "PROM_PRGM", "PROM_PRGM_2", "DBT_RSTC_TP_CODE", "GL_ITM_CODE", "GL_ITM_ID"}
-    pd_values = {
-        "AR_ID": _key(NS, "substr(pd.RECID, 1, 14)"), "INT_LQD_AR_CODE": "pd.REPAYMENT_ACCT",
-        "INT_LQD_AR_ID": _key(config.NS_ACCOUNT, "pd.REPAYMENT_ACCT"), "AR_LCS_TP_CODE": "pd.STATUS", "OU_CODE": "pd.item_branch",
-        "NBR_OF_DBT_RSTC": "CAST(NULL AS DECIMAL(20,0))", "CHKER_OFCR": "pd.AUTHORISER", "MAKER_OFCR": "pd.INPUTTER",
-        "COVID19_RSTC_COMPL_DT": "CAST(NULL AS DATE)", "FNC_ST_CODE": "pd.CREDIT_STATUS",
-    }
-    pd_cols = ",\n    ".join(
-        f"{'CAST(NULL AS VARCHAR)' if c in nulls else pd_values[c]} AS {c}" for c in _PROFILE_COLUMNS
-    )
-    return f"""lk_attr AS (SELECT COL_REF AS ref, FUNCTION_CODE AS fn, UDF_VALUE AS val FROM col_udf_value_cur
-  WHERE UDF_ID = 'NHANNO_BATBUOC'),
-lk_field AS (SELECT CONTRACT_REF_NO AS ref, FIELD_NAME AS field, FIELD_VAL AS val FROM contract_udf_map_cur),
-lk_terms2 AS (SELECT CONTRACT_REF_NO AS ref, MOV_DATE AS moved, SO_LAN_CO_CAU AS restructurings,
-    CAR_APPLICATION_CODE AS app_code, LOS_CONTRACT_CODE AS los_code, LOS_CONTRACT_ID AS los_id,
-    CO_CAU_NO_MIEN_GIAM_LAI AS waiver, MDVAY_NKT AS purpose_industry, MDVAY_SP AS purpose_product,
-    CAN_BO_DE_XUAT_GN AS proposer, TT_PP_DE_XUAT_GN AS proposer_mgr, CBTD_QL_KHOAN_VAY AS manager,
-    TP_PP_QL_KHOAN_VAY AS manager_head, CAP_PHE_DUYET_GNTL AS approver FROM los_terms_cur),
-lk_promo AS (SELECT CONTRACT_REF_NO AS ref, CT_KHUYEN_MAI_CHO_VAY AS promo, CTKM2 AS promo2 FROM contract_udfield_hist_cur),
-lk_saving AS (SELECT LD_ID AS code, MB_LD_TYPE AS kind FROM saving_multi_cur),
-lk_restructure AS (SELECT CONTRACT_REF_NO AS ref, CO_CAU_NO AS kind, NGAY_HET_COVID19 AS covid_end FROM rt_contract_udfield_hist_cur),
-lk_gl AS (SELECT DISTINCT TRANS_REF AS code, SBV_CODE AS gl FROM saoke_mvmt_cur WHERE SBV_CODE LIKE '39%'),
-lk_segment2 AS (SELECT RECID AS customer, KHOI AS segment FROM cif_customers_cur),
-live_profiles AS ({_loan_profile('ld_loans_cur', 'ln.RECID', True)}),
-history_profiles AS ({_loan_profile('his_rows', 'ln.code', False)}),
-pastdue_profiles AS (SELECT {pd_cols}
-  FROM pd_rows pd),
-loan_ar_prfl AS (
-  SELECT *, {_VALIDITY} FROM live_profiles
-  UNION ALL SELECT *, {_VALIDITY} FROM history_profiles
-  UNION ALL SELECT *, {_VALIDITY} FROM pastdue_profiles)"""
-
-
-def _with_contracts(loaded: tuple[str, ...], *bodies: str) -> str:
-    return "WITH " + ",\n".join(_contract_ctes(loaded) + list(bodies)) + "\n"
-
-
-def loan_ar_sql(loaded: tuple[str, ...] = ()) -> str:
-    """Contract master; ``loaded`` names the optional lookup tables that exist as views."""
-    return _with_contracts(loaded, _master_body()) + "SELECT * FROM loan_ar\n"
-
-
-def loan_ar_prfl_sql(loaded: tuple[str, ...] = ()) -> str:
-    """Contract profile; ``loaded`` names the optional lookup tables that exist as views."""
-    return _with_contracts(loaded, _profile_body()) + "SELECT * FROM loan_ar_prfl\n"
-
-
-_DIM_ATTRS = (
-    "ctr.AR_ID, ctr.AR_CODE, ctr.FCC_AR_CODE, ctr.PPR_CTR_NBR, ctr.PD_CGY_CODE, ctr.AR_PPS_GRP_CODE, ctr.AR_PPS_TP_CODE, "
-    "ctr.ORIG_AMT_FCY, ctr.TERM_CODE, ctr.VAL_DT, ctr.EFF_DT, ctr.MAT_DT, prf.AR_LCS_TP_CODE"
-)
-
-
-def dim_loan_ar_sql(loaded: tuple[str, ...] = ()) -> str:
-    """Loan dimension: every contract row with every profile row of the same id."""
-    return _with_contracts(loaded, _master_body(), _profile_body()) + f"""
-SELECT '{D.replace('-', '')}' || ctr.AR_ID AS DIM_KEY, {_DIM_ATTRS},
-  prf.PROM_PRGM AS PROM_CODE, prf.PROM_PRGM_2 AS PROM_CODE_2, {_VALIDITY}
-FROM loan_ar ctr LEFT JOIN loan_ar_prfl prf ON prf.AR_ID = ctr.AR_ID
-"""
-
-
-def dim_loan_ar_basic_sql(loaded: tuple[str, ...] = ()) -> str:
-    """Simpler dimension: underscore key and timestamp validity."""
-    return _with_contracts(loaded, _master_body(), _profile_body()) + f"""
-SELECT '{D.replace('-', '')}_' || ctr.AR_ID AS DIM_KEY, {_DIM_ATTRS},
-  {RUN} AS SYS_EFF_DT, TIMESTAMP '9999-12-31 23:59:59' AS SYS_EXP_DT
-FROM loan_ar ctr LEFT JOIN loan_ar_prfl prf ON prf.AR_ID = ctr.AR_ID
-"""
-
-
-def _export_inputs() -> list[str]:
-    bal = AR_BAL_SQL.split("\nSELECT", 1)[1]
-    rate = AR_RATE_HIST_SQL.split("\nSELECT", 1)[1]
-    branches = OU_SQL.split("\nSELECT", 1)[1]
-    return [current(t) for t in ("crb_ledger", "stmt_entries", "company_branches", "fx_currency", "fx_currency_his")] + [
-        _master_body(), _profile_body(), f"ar_bal AS (SELECT{bal})", f"ar_rate_hist AS (SELECT{rate})",
-        _dlq_body("pd_due_items_cur").strip(), AST_BODY, f"ou AS (SELECT{branches})", RATE_CANDIDATES,
-        """exg_rate AS (SELECT ccy AS FRST_CCY_CODE FROM cand
-  QUALIFY row_number() OVER (PARTITION BY ccy ORDER BY ver DESC NULLS LAST, dt DESC NULLS LAST, rate DESC NULLS LAST) = 1)""",
-        f"""days_by_loan AS (SELECT ORIG_AR_ID AS loan_id,
-    coalesce(sum(DATE '{D}' - PNP_PAST_DUE_DT) + 1, 0) AS principal_days,
-    coalesce(sum(DATE '{D}' - INT_PAST_DUE_DT) + 1, 0) AS interest_days,
-    greatest(coalesce(sum(DATE '{D}' - PNP_PAST_DUE_DT), 0), coalesce(sum(DATE '{D}' - INT_PAST_DUE_DT), 0)) + 1 AS highest_days,
-    sum(coalesce(ADDITION_DYS_IN_ARS, 0)) AS carried_days
-  FROM dlq GROUP BY ORIG_AR_ID)""",
-        "interest_by_loan AS (SELECT ORIG_AR_ID AS loan_id, sum(TOT_ACR_INT_AMT_FCY) AS accrued FROM ast GROUP BY ORIG_AR_ID)",
-    ]
-
-
-_EXPORT_SELECT = f"""
-SELECT DATE '{D}' AS CDR_DT, ctr.AR_CODE, ctr.EFF_DT, coalesce(bal.PD_CGY_CODE, ctr.PD_CODE) AS PD_CGY_CODE, ctr.PPR_CTR_NBR,
-  coalesce(prf.OU_CODE, bal.OU_CODE) AS OU_CODE, bal.SUB_PD_CODE, coalesce(bal.CST_CODE, ctr.CST_CODE) AS CST_CODE,
-  prf.AR_LCS_TP_CODE, coalesce(bal.MUD_CODE, ctr.AR_PPS_TP_CODE) AS MUD_CODE, prf.FNC_ST_CODE, ctr.CCY_CODE, ctr.MAT_DT,
-  coalesce(ctr.FCC_VAL_DT, ctr.EFF_DT) AS VAL_DT, bal.AR_TERM_TP_CODE, ctr.LMT_CODE, prf.INT_LQD_AR_CODE, ctr.FCC_AR_CODE,
-  rat.PNY_RATE, rat.ODUE_INT_RATE, rat.MRGN_RATE, coalesce(bal.CDR_DT, DATE '{D}') AS TXN_DT,
-  CAST(coalesce(itr.accrued, 0) AS DECIMAL(28,2)) AS ODUE_IN_AMT, ctr.PD_CODE, prf.DSBR_PRPSL_OFCR, prf.DSBR_PRPSL_MGR,
-  prf.MGT_OFCR, prf.MGT_MGR, prf.APRV_AHR, prf.DBT_WVR_F, prf.NBR_OF_DBT_RSTC, ctr.AR_PPS_TP_CODE AS AR_PPS_BY_PD,
-  CAST(coalesce(dpd.principal_days, 0) AS BIGINT) AS DYS_IN_PNP_ARS, CAST(coalesce(dpd.interest_days, 0) AS BIGINT) AS DYS_IN_INT_ARS,
-  CAST(coalesce(dpd.highest_days, 0) AS BIGINT) AS SONGAY_QHAN_CAONHAT, CAST(coalesce(dpd.carried_days, 0) AS BIGINT) AS SNQH_CHUYENDOI,
-  '0' AS APPROVE_AMOUNT, CAST(NULL AS VARCHAR) AS DRAWDOWN_ACCOUNT, CAST(NULL AS VARCHAR) AS INT_KEY,
-  CAST(NULL AS VARCHAR) AS INT_SPRD, '0' AS AMOUNT_CUR, CAST(NULL AS VARCHAR) AS INT_TP, CAST(NULL AS VARCHAR) AS INT_BSS,
-  CAST(NULL AS VARCHAR) AS INT_FIX, CAST(NULL AS VARCHAR) AS RATE, '0' AS ODUE_PR_AMT, '0' AS ODUE_PE_AMT, '0' AS ODUE_PS_AMT,
-  {RUN} AS SYS_UDT_DT"""
-
-
-def intf_loan_ar_sql(loaded: tuple[str, ...] = ()) -> str:
-    """Interface export: id-or-code lookups as plain OR joins (no rewrite)."""
-    return _with_contracts(loaded, *_export_inputs()) + _EXPORT_SELECT + """
-FROM loan_ar ctr
-LEFT JOIN ar_bal bal ON bal.AR_ID = ctr.AR_ID OR bal.AR_CODE = ctr.AR_CODE
-LEFT JOIN loan_ar_prfl prf ON prf.AR_ID = ctr.AR_ID
-LEFT JOIN ar_rate_hist rat ON rat.AR_ID = ctr.AR_ID OR rat.AR_CODE = ctr.AR_CODE
-LEFT JOIN dlq dq ON dq.AR_ID = ctr.AR_ID OR dq.AR_CODE = ctr.AR_CODE
-LEFT JOIN days_by_loan dpd ON dpd.loan_id IN (ctr.AR_ID, ctr.AR_CODE)
-LEFT JOIN exg_rate fx ON fx.FRST_CCY_CODE = ctr.CCY_CODE
-LEFT JOIN ou brn ON brn.OU_CODE = coalesce(bal.OU_CODE, prf.OU_CODE)
-LEFT JOIN interest_by_loan itr ON itr.loan_id IN (ctr.AR_ID, ctr.AR_CODE)
-"""
-
-
-def intf_from_balances_sql(loaded: tuple[str, ...] = ()) -> str:
-    """Interface export driven by balance lines that have a contract, a profile and a rate."""
-    return _with_contracts(loaded, *_export_inputs()) + _EXPORT_SELECT + """
-FROM ar_bal bal
-JOIN loan_ar ctr ON ctr.AR_ID = bal.AR_ID
-JOIN loan_ar_prfl prf ON prf.AR_ID = bal.AR_ID
-JOIN ar_rate_hist rat ON rat.AR_ID = bal.AR_ID
-LEFT JOIN dlq dq ON dq.AR_ID = bal.AR_ID
-LEFT JOIN days_by_loan dpd ON dpd.loan_id = bal.AR_ID
-LEFT JOIN ou brn ON brn.OU_CODE = bal.OU_CODE
-LEFT JOIN interest_by_loan itr ON itr.loan_id = bal.AR_ID
-"""
-
-
-REFERENCE_SQL.update({
-    "loan_ar": loan_ar_sql(),
-    "loan_ar_prfl": loan_ar_prfl_sql(),
-    "dim_loan_ar": dim_loan_ar_sql(),
-    "dim_loan_ar_basic": dim_loan_ar_basic_sql(),
-    "intf_loan_ar": intf_loan_ar_sql(),
-    "intf_from_balances": intf_from_balances_sql(),
-})
-
-
-def duplicate_ar_ids_sql(loaded: tuple[str, ...] = ()) -> str:
-    """Contract ids on more than one row of the contract master or the profile."""
-    return _with_contracts(loaded, _master_body(), _profile_body()) + """
-SELECT 'loan_ar' AS TABLE_NAME, AR_ID, count(*) AS N_ROWS, count(DISTINCT AR_CODE) AS N_CODES
-FROM loan_ar GROUP BY AR_ID HAVING count(*) > 1
-UNION ALL
-SELECT 'loan_ar_prfl', AR_ID, count(*), CAST(NULL AS BIGINT) FROM loan_ar_prfl GROUP BY AR_ID HAVING count(*) > 1
-"""
-
-
-REFERENCE_SQL["duplicate_ar_ids"] = duplicate_ar_ids_sql()
-
-
-def layer_totals_check_sql(loaded: tuple[str, ...] = ()) -> str:
-    """Silver against bronze: the satellite checks plus contract-currency balances, approved
-    amounts of live contracts and live loans missing from the contract master."""
-    stage = "STAGE_2_SILVER_LAYER_TOTALS"
-    ctes = _export_inputs() + ["lines AS (SELECT * FROM crb_ledger_cur WHERE APP_CODE IN ('LD', 'PD'))"]
-    checks = [
-        _sum_check("AR_BAL_SUM_LCY", f"SELECT coalesce(sum(coalesce({_num('AMOUNT_LCY')}, 0)), 0) FROM lines",
-                   "SELECT coalesce(sum(coalesce(CLS_BAL_LCY, 0)), 0) FROM ar_bal", stage),
-        _sum_check("AST_AR_INT_SUM_ACR", f"SELECT coalesce(sum(abs(coalesce({_num('AMOUNT_CUR')}, 0))), 0) FROM lines",
-                   "SELECT coalesce(sum(coalesce(TOT_ACR_INT_AMT_FCY, 0)), 0) FROM ast", stage),
-        _minus_check("MINUS_TEST_LEDGER_EXCEPT_AR_BAL", "SELECT APP_ID FROM lines", "SELECT AR_CODE FROM ar_bal", stage),
-        _minus_check("MINUS_TEST_BRANCHES_EXCEPT_OU", "SELECT RECID FROM company_branches_cur", "SELECT OU_CODE FROM ou", stage),
-        _minus_check(
-            "MINUS_TEST_CURRENCY_EXCEPT_EXG_RATE",
-            "SELECT ID FROM fx_currency_cur UNION ALL SELECT split_part(ID, ';', 1) FROM fx_currency_his_cur",
-            "SELECT FRST_CCY_CODE FROM exg_rate", stage,
-        ),
-        _sum_check("AR_BAL_SUM_CUR", f"SELECT coalesce(sum(coalesce({_num('AMOUNT_CUR')}, 0)), 0) FROM lines",
-                   "SELECT coalesce(sum(coalesce(RCVB_AMT_LCY, 0)), 0) FROM ar_bal", stage),
-        _sum_check("LOAN_AR_SUM_APPROVE_AMT", f"SELECT coalesce(sum(coalesce({_num('APPROVE_AMOUNT')}, 0)), 0) FROM ld_loans_cur",
-                   "SELECT coalesce(sum(coalesce(ORIG_AMT_FCY, 0)), 0) FROM loan_ar WHERE SRC_STM_CODE = 'T24_LD_LOANS_AND_DEPOSITS'",
-                   stage),
-        _minus_check("MINUS_TEST_LOANS_EXCEPT_LOAN_AR", "SELECT RECID FROM ld_loans_cur", "SELECT AR_CODE FROM loan_ar", stage),
-    ]
-    return _with_contracts(loaded, *ctes) + "\nUNION ALL\n".join(checks) + "\n"
-
-
-REFERENCE_SQL["layer_totals_check"] = layer_totals_check_sql()

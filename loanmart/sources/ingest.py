@@ -4,9 +4,8 @@ A source table is either *day-scanned* (only rows whose load column falls on
 the business day are taken) or a *full extract* (the whole table every day).
 Each ingested row is stamped with the load time, the source schema and the
 batch (the business day as ``yyyy-MM-dd``). Bronze tables are Parquet folders
-partitioned by ``ETL_BATCH_ID``; a batch is written with dynamic partition
-overwrite, so rerunning a day replaces that day's batch instead of adding a
-second copy, and other days are untouched.
+partitioned by ``ETL_BATCH_ID``; rerunning a day replaces that day's batch, also
+when it now has no rows, and other days are untouched.
 
 Sources are DataFrames, so any Spark source works; ``jdbc_source`` reads a
 database table in parallel and pushes the day filter into the database.
@@ -15,8 +14,10 @@ database table in parallel and pushes the day filter into the database.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +37,12 @@ def _day_text(day: _dt.date | str) -> str:
 def on_day(column: str, day: _dt.date | str) -> Column:
     """Rows whose load column, as text, starts with the day as ``yyyy-MM-dd`` or ``yyyyMMdd``.
 
-    A text test, so other forms and junk never match; ``startswith`` reaches a
-    JDBC or Parquet scan as a pushed filter.
+    A text test, so other forms and junk never match. NULL dates give NULL, not false, so that
+    both tests stay plain enough to reach a JDBC or Parquet scan as pushed filters.
     """
     d = _day_text(day)
     c = F.col(column)
-    return F.coalesce(c.startswith(d) | c.startswith(d.replace("-", "")), F.lit(False))
+    return c.startswith(d) | c.startswith(d.replace("-", ""))
 
 
 def audit_stamp(df: DataFrame, source_schema: str, batch: str, load_ts: _dt.datetime) -> DataFrame:
@@ -83,21 +84,27 @@ class IngestResult:
     rows: int
 
 
-def write_batch(batch_rows: DataFrame, bronze_root: str, name: str) -> int:
-    """Append a batch to the bronze table, replacing that batch if it was loaded before.
+def write_batch(batch_rows: DataFrame, bronze_root: str, name: str, days: Sequence[str]) -> int:
+    """Write the batches of ``days`` to the bronze table, replacing those loaded before. A day
+    without rows replaces its batch by an empty one.
 
-    The written row count is observed during the write itself, so the data is
-    not read a second time to report it.
+    Row counts are observed during the write itself, so the data is not read a
+    second time to report them.
     """
     obs = Observation(f"ingest_{name}")
-    counted = batch_rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+    counted = batch_rows.observe(obs, F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(BATCH) == d).alias(d) for d in days])
     (
         counted.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH)
         .parquet(bronze_location(bronze_root, name))
     )
-    return int(obs.get.get("rows", 0))
+    found = obs.get
+    for day in days:
+        if not found.get(day):
+            empty = batch_rows.sparkSession.createDataFrame([], batch_rows.drop(BATCH).schema)
+            empty.write.mode("overwrite").parquet(f"{bronze_location(bronze_root, name)}/{BATCH}={day}")
+    return int(found.get("rows", 0))
 
 
 def ingest_table(
@@ -110,7 +117,7 @@ def ingest_table(
 ) -> IngestResult:
     """Ingest one source table for one business day and report the written row count."""
     spec = config.table(name)
-    rows = write_batch(bronze_batch(source, spec, day, load_ts), bronze_root, spec.name)
+    rows = write_batch(bronze_batch(source, spec, day, load_ts), bronze_root, spec.name, [_day_text(day)])
     return IngestResult(spec.name, _day_text(day), rows)
 
 
@@ -216,13 +223,14 @@ def backfill(
         chunk = todo[i:i + days_per_job]
         texts = [d.isoformat() for d in chunk]
         stamps = F.create_map(*[x for d in chunk for x in (F.lit(d.isoformat()), C.ts_lit(stamp(d)))])
-        batch_rows = rows.where(F.col("_DAY").isin(*texts)).select(
+        near = reduce(or_, [on_day(spec.load_column, d) for d in chunk])
+        batch_rows = rows.where(near & F.col("_DAY").isin(*texts)).select(
             *spec.columns,
             stamps[F.col("_DAY")].alias(LOADED),
             F.lit(spec.source_schema).alias("SRC_SYSTEM"),
             F.col("_DAY").alias(BATCH),
         )
-        write_batch(batch_rows, bronze_root, spec.name)
+        write_batch(batch_rows, bronze_root, spec.name, texts)
         marks = spark.createDataFrame([(t,) for t in texts], "ETL_BATCH_ID string")
         marks.write.mode("append").parquet(progress_path)
         loaded.extend(texts)
@@ -234,17 +242,15 @@ def backfill(
 def jdbc_source(
     url: str,
     properties: dict[str, str],
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int = 1,
+    partitioned: Mapping[str, tuple[str, int, int, int]] | None = None,
     fetch_size: int = 10000,
 ) -> SourceReader:
     """A reader of ``SCHEMA.TABLE`` over JDBC.
 
     The day filter of a day-scanned table is a column predicate, which Spark
-    pushes into the database query. With a numeric ``partition_column`` and
-    bounds the table is read by ``num_partitions`` parallel queries.
+    pushes into the database query. ``partitioned`` names, per bronze table, a
+    numeric column, its lower and upper bound and a number of queries; that
+    table is then read by so many queries at once.
     """
 
     def read(spark: SparkSession, spec: config.BronzeTable, day: str) -> DataFrame:
@@ -252,13 +258,8 @@ def jdbc_source(
         for k, v in properties.items():
             reader = reader.option(k, v)
         reader = reader.option("dbtable", f"{spec.source_schema}.{spec.source_table}")
-        if partition_column and lower_bound is not None and upper_bound is not None:
-            reader = (
-                reader.option("partitionColumn", partition_column)
-                .option("lowerBound", str(lower_bound))
-                .option("upperBound", str(upper_bound))
-                .option("numPartitions", str(num_partitions))
-            )
+        for key, value in zip(("partitionColumn", "lowerBound", "upperBound", "numPartitions"), (partitioned or {}).get(spec.name, ())):
+            reader = reader.option(key, str(value))
         df = reader.load()
         if spec.day_scanned:
             df = df.where(on_day(spec.load_column, day))

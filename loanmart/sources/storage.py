@@ -1,7 +1,7 @@
 """Writing and re-reading tables.
 
 Silver and gold tables are Parquet folders. A daily table is overwritten for
-its business date only (dynamic partition overwrite), so a rerun of a day
+its business date only, so a rerun of a day
 replaces that day and leaves other days alone. Jobs that need scratch space
 (history merges, staged inputs) write under the shared folder the cluster
 names in ``spark.checkpoint.dir``; it is read from the session and only set
@@ -28,6 +28,8 @@ def shared_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = warehouse + "/_loanmart_shared"
     sc.setCheckpointDir(configured)
@@ -44,14 +46,10 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
-    """Replace only the partitions present in ``df`` (a rerun of a day replaces that day)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+def overwrite_date(df: DataFrame, path: str, day) -> None:
+    """Replace the rows of one business date in a table partitioned by ``ETL_DATE``. The date's own
+    folder is written, so a run without rows replaces an earlier one too."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/ETL_DATE={day.isoformat()}")
 
 
 def read_date(spark: SparkSession, path: str, day, like: DataFrame | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ import datetime as _dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanmart import config
 from loanmart.sources import storage
@@ -60,7 +59,7 @@ def sql_to_table(
     table ``name`` for the business date; returns the stored rows."""
     df = spark.sql(sql, args=args or {})
     path = f"{warehouse_root.rstrip('/')}/{name}"
-    storage.overwrite_partitions(df.withColumn("ETL_DATE", F.lit(as_of.isoformat())), path, "ETL_DATE")
+    storage.overwrite_date(df, path, as_of)
     return storage.read_date(spark, path, as_of, like=df)
 
 

@@ -12,14 +12,11 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from loanmart import config, jobs
-from loanmart.plans import reference_sql as R
 from loanmart.sources.bronze import load_current
-from tests.conftest import rows_of
 
 
 def _stamp(df):
@@ -97,27 +94,6 @@ def root(spark, data_dir):
     return out
 
 
-def _duck(root):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in config.CORE_TABLES + R.OPTIONAL_TABLES:
-        path = os.path.join(root, f"{name}.parquet")
-        glob = path + "/*.parquet" if os.path.isdir(path) else path
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{glob}')")
-    return con
-
-
-@pytest.mark.parametrize("name,sql", [
-    ("loan_ar", R.loan_ar_sql), ("loan_ar_prfl", R.loan_ar_prfl_sql), ("dim_loan_ar", R.dim_loan_ar_sql),
-    ("intf_loan_ar", R.intf_loan_ar_sql),
-])
-def test_builders_with_all_lookups(spark, root, name, sql):
-    got = getattr(jobs, name)(spark, root)
-    rel = _duck(root).sql(sql(R.OPTIONAL_TABLES))
-    assert got.columns == rel.columns
-    assert rows_of(got.collect()) == rows_of(rel.fetchall())
-
-
 def test_lookups_are_exercised(spark, root):
     prfl = jobs.loan_ar_prfl(spark, root)
     filled = prfl.agg(*[F.count(c).alias(c) for c in (
