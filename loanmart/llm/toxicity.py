@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,19 +53,20 @@ def _select_terms(examples: DataFrame, at_least: float, most: int) -> list[str]:
     if not toxic or not clean:
         return []
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             seen: tuple[Counter, Counter] = (Counter(), Counter())
-            for text, label in zip(frame["text"], frame["toxic"]):
+            for text, label in zip(*(column.to_pylist() for column in batch.columns)):
                 seen[label].update({t for w in set(WORD.findall(text.lower())) for t in _terms(w)})
-            for label in (0, 1):
-                yield pd.DataFrame({"term": list(seen[label]), "toxic": label, "n": list(seen[label].values())})
+            for label, found in enumerate(seen):
+                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array([label] * len(found), pa.int32()),
+                                                  pa.array(list(found.values()), pa.int64())], ["term", "toxic", "n"])
 
     share = F.col("a") / toxic, F.col("b") / clean
     pooled = (F.col("a") + F.col("b")) / (toxic + clean)
     score = (share[0] - share[1]) / F.sqrt(pooled * (1 - pooled) * (1 / toxic + 1 / clean))
     return [r[0] for r in (
-        examples.select("text", "toxic").mapInPandas(count, "term string, toxic int, n long")
+        examples.select("text", "toxic").mapInArrow(count, "term string, toxic int, n long")
         .groupBy("term").agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("a"),
                              F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("b"))
         .where((pooled < 1) & (share[0] > 4 * share[1])).withColumn("score", score).where(F.col("score") >= at_least)
