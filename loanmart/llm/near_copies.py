@@ -8,8 +8,9 @@ chance collisions of registers, and are then confirmed on their full shingle set
 
 Documents with equal sets are one class and enter as one. Within a band, documents are compared
 with one hub each, not in all pairs: links join documents into components, and only bands that
-still hold several components are looked at again, with another hub. When few pairs are left,
-all of them are compared.
+still hold several components are looked at again. When few pairs are left, all of them are
+compared. Else texts that have too little in common with all others leave, a more central hub is
+tried, and of what is left the pairs that share one of their rarest shingles are compared.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.llm import arrays
@@ -29,8 +30,8 @@ SHINGLE = 5
 BANDS, PER_BAND = 24, 3
 _HASH_BITS = np.uint64(52)
 _FACTORS = arrays.mix(np.arange(1, BANDS * PER_BAND + 1, dtype=np.uint64), 3) | np.uint64(1)
-#: Hubs tried in a band before its remaining components are compared pair by pair.
-MOST_TURNS = 4
+#: Bands are compared pair by pair once they hold at most this many pairs with a hub per row.
+FEW_PAIRS = 4
 #: Chance that registers of unrelated sets agree: equal leading zeros (1/3) and mantissa (2 ** -10).
 COLLISION = 1 / 3 / 1024
 
@@ -79,6 +80,58 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["doc_id", "n_shingles", "digest1", "digest2", "bands"])
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row (id, shingle) for each distinct shingle of each text (id, text)."""
+    for batch in batches:
+        for row, data, offsets in arrays.text_slices(batch.column(1)):
+            keys = shingle_sets(data, offsets)
+            ids = batch.column(0).slice(row, len(offsets) - 1).take(pa.array((keys >> _HASH_BITS).astype(np.int64)))
+            hashes = (keys & ((np.uint64(1) << _HASH_BITS) - np.uint64(1))).view(np.int64)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(hashes)], ["id", "shingle"])
+
+
+def _partner_sizes(sets: DataFrame, threshold: float) -> DataFrame:
+    """id, size, largest: the largest set that a partner of each text (id, text, size) can have.
+
+    A shingle that no other text has can't be in an intersection. With c shingles left of s, a
+    partner of size p has similarity c / (s + p - c) at most. Texts without a possible partner are
+    left out; similarity ``threshold`` also needs p >= threshold * s.
+    """
+    alone = (sets.select("id", "text").mapInArrow(_shingles, "id long, shingle long")
+             .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
+             .groupBy("id").agg(F.count("*").alias("alone")))
+    common = F.col("size") - F.coalesce("alone", F.lit(0))
+    largest = F.floor(common * (1 + threshold) / threshold - F.col("size") + 1e-6)
+    return (sets.select("id", "size").join(alone, "id", "left").withColumn("largest", largest)
+            .where(F.col("largest") + 1e-6 >= threshold * F.col("size")).select("id", "largest"))
+
+
+def _rare_pairs(rows: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of different components that share one of their rarest shingles.
+
+    Two sets of sizes s and p with an intersection of at least c share one of the first s - c + 1
+    shingles of the one and p - c + 1 of the other, in any common order; here the rarest come first.
+    c follows from the threshold and the smallest set in the text's bands. ``rows`` (id, size,
+    smallest, component) may repeat an id.
+    """
+    overlap = F.ceil((F.col("size") + F.greatest(F.min("smallest"), threshold * F.col("size"))) * threshold / (1 + threshold) - 1e-6)
+    sets = rows.groupBy("id", "size", "component").agg((F.col("size") - overlap + 1).alias("first"))
+    shingles = stage(texts.join(sets.select("id"), "id").select("id", "text").mapInArrow(_shingles, "id long, shingle long"), texts.sparkSession, "shingles")
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    own = Window.partitionBy("id")
+    # Shingles of one text only come first of all; they take their places but find nothing.
+    rare = (shingles.join(counts, "shingle").join(sets, "id")
+            .withColumn("place", F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "shingle")))
+            .where("place <= first").select("id", "size", "component", "shingle"))
+    rare = stage(rare, texts.sparkSession, "rare_shingles")
+    held = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max_by("component", F.xxhash64("id")).alias("main")).where("low < high")
+    # One text of each pair is outside the main component (that of any text), so a large group isn't paired with itself.
+    pairs = rare.join(held.select("shingle", "main"), "shingle").where("component != main").alias("l").join(rare.alias("r"), F.expr(
+        "l.shingle = r.shingle and l.component != r.component and (r.component = l.main or l.id < r.id)"
+        f" and l.size >= {threshold} * r.size and r.size >= {threshold} * l.size"))
+    return pairs.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
+
+
 def _overlaps(threshold: float):
     """Keeps the pairs (a, b, text_a, text_b) whose shingle sets are similar enough."""
 
@@ -120,11 +173,11 @@ def group_near_copies(documents: DataFrame, threshold: float = 0.75) -> DataFram
     same = ["digest1", "digest2", "n_shingles"]
     classes = stage(sketches.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), spark, "classes")
 
-    rows = classes.select("id", F.explode("bands").alias("band"))
+    rows = classes.select("id", F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     rows = stage(rows.join(shared, "band"), spark, "bands")
     members = rows.select("id").distinct()
-    candidates = stage(members.join(classes.select("id", "bands"), "id").join(documents.withColumnRenamed("doc_id", "id"), "id"), spark, "candidates")
+    candidates = stage(members.join(classes.select("id", "bands", F.col("n_shingles").alias("size")), "id").join(documents.withColumnRenamed("doc_id", "id"), "id"), spark, "candidates")
     texts, sketch = candidates.select("id", "text"), candidates.select("id", "bands")
     #: Five standard errors below the threshold.
     least = threshold - 5 * (threshold * (1 - threshold) / (BANDS * PER_BAND)) ** 0.5
@@ -135,23 +188,34 @@ def group_near_copies(documents: DataFrame, threshold: float = 0.75) -> DataFram
         full = likely.join(side(texts, "a"), "a").join(side(texts, "b"), "b").select("a", "b", "text_a", "text_b")
         return stage(full.mapInArrow(_overlaps(threshold), "a long, b long"), spark, "links")
 
+    def still_open(rows: DataFrame, found: DataFrame | None) -> DataFrame:
+        """The rows of bands that hold several components, with their component and the band's hub."""
+        rows = rows.withColumn("component", F.col("id")) if found is None else (
+            rows.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")))
+        # Texts that have most in common with others are the closest to what a group was copied from.
+        order = F.xxhash64("id") if "largest" not in rows.columns else F.struct(F.round(F.col("largest") / F.col("size"), 2), F.xxhash64("id"))
+        bands = rows.groupBy("band").agg(
+            F.count("*").alias("n"), F.min("size").alias("smallest"), F.min("component").alias("low"), F.max("component").alias("high"),
+            F.max_by(F.struct("id", "component"), order).alias("hub"),
+        ).where("low < high").drop("low", "high")
+        return stage(rows.join(bands, "band"), spark, "open_bands")
+
     links = found = None
-    for turn in range(MOST_TURNS + 1):
-        now = rows.withColumn("component", F.col("id"))
-        if found is not None:
-            now = rows.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        bands = now.groupBy("band").agg(
-            F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-            F.max_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("hub"),
-        ).where("low < high")
-        now = stage(now.join(bands, "band"), spark, "open_bands")
+    for turn in range(3):
+        now = still_open(rows, found)
+        if turn == 1:
+            sizes = _partner_sizes(candidates.join(now.select("id").distinct(), "id", "left_semi"), threshold)
+            rows = stage(now.select("id", "size", "band").join(sizes, "id"), spark, "possible_bands")
+            now = still_open(rows, found)
         members, pairs = now.agg(F.count("*"), F.sum(F.col("n") - 1)).first()
         if not members:
             break
-        last = turn == MOST_TURNS or pairs <= 4 * members
-        if last:
+        few = pairs <= FEW_PAIRS * members
+        if few:
             pairs = now.alias("l").join(now.alias("r"), F.expr("l.band = r.band and l.id < r.id and l.component != r.component"))
             pairs = pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+        elif turn == 2:
+            pairs = _rare_pairs(now, texts, threshold)
         else:
             # Of the hubs in a document's bands, the one in most of them is the most similar.
             pairs = (now.where("component != hub.component").groupBy("id", "hub").agg(F.count("*").alias("shared"))
@@ -159,7 +223,7 @@ def group_near_copies(documents: DataFrame, threshold: float = 0.75) -> DataFram
         confirmed = confirm(pairs)
         links = confirmed if links is None else links.unionByName(confirmed)
         found = components(links)
-        if last:
+        if few:
             break
     grouped = classes.select(*same, "id")
     if found is not None:

@@ -43,22 +43,45 @@ def _shingles(text: str | None) -> frozenset:
     return frozenset(tuple(w[i : i + 5]) for i in range(max(len(w) - 4, min(len(w), 1))))
 
 
-def test_near_copies(documents, rows, nothing):
-    sets = {i: _shingles(t) for i, t, *_ in rows}
-    parent = {i: i for i in sets}
-    for _ in range(len(sets)):
+def _near_groups(texts: dict) -> dict:
+    """Set size and smallest id reachable over links, by comparing all pairs."""
+    sets = {i: _shingles(t) for i, t in texts.items()}
+    links = [(a, b) for a in sets for b in sets
+             if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    parent, before = {i: i for i in sets}, None
+    while parent != before:
         before = dict(parent)
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    parent[a] = parent[b] = min(parent[a], parent[b])
-        if before == parent:
-            break
-    found = near_copies.group_near_copies(documents).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), parent[i]) for i, s in sets.items()}
+        for a, b in links:
+            parent[a] = parent[b] = min(parent[a], parent[b])
+    return {i: (len(s), parent[i]) for i, s in sets.items()}
+
+
+def _found(documents) -> dict:
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.group_near_copies(documents).collect()}
+
+
+def test_near_copies(documents, rows, nothing):
+    assert _found(documents) == _near_groups({i: t for i, t, *_ in rows})
     assert near_copies.group_near_copies(nothing).isEmpty()
 
 
+def test_near_copies_around_the_threshold(spark, monkeypatch):
+    """Groups of copies with few to many edits, so that many pairs lie just below the threshold."""
+    monkeypatch.setattr(near_copies, "FEW_PAIRS", 0)
+    rnd = random.Random(3)
+    texts = {}
+    for _ in range(3):
+        words = [f"w{rnd.randrange(5000)}" for _ in range(rnd.choice([60, 120]))]
+        for _ in range(70):
+            copy = list(words)
+            for at in rnd.sample(range(len(words)), rnd.randint(1, len(words) // 20)):
+                copy[at] = f"e{rnd.randrange(4)}"
+            texts[len(texts)] = " ".join(copy[rnd.randrange(8):])
+    expected = _near_groups(texts)
+    assert 6 < len({c for _, c in expected.values()}) < len(texts)
+    assert _found(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == expected
+
+
 def test_components_of_chain_and_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 200)] + [(7, 7), (5, 4), (None, 3)]
     found = components.components(spark.createDataFrame(edges, "a long, b long")).collect()
