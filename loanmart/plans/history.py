@@ -63,7 +63,10 @@ def scd1_merge(
 def scd2_merge(
     history: DataFrame, snapshot: DataFrame, keys: Sequence[str], tracked: Sequence[str], as_of: _dt.date
 ) -> DataFrame:
-    """Type-2 merge of a snapshot (unique on ``keys``) into a history.
+    """Type-2 merge of a snapshot into a history.
+
+    Exactly repeated snapshot rows count once. A key with different rows, or a history that
+    already holds versions from after ``as_of``, is an error that fails the job that reads the result.
 
     Versions effective on ``as_of`` are rolled back first (rows starting on
     ``as_of`` are removed, rows ending on it are reopened), so a rerun of the
@@ -75,12 +78,17 @@ def scd2_merge(
     day = C.date_lit(as_of)
     open_end = C.date_lit(config.OPEN_END_DATE)
     cols = list(keys) + [c for c in tracked if c not in keys]
+    late = F.raise_error(F.lit(f"the history holds versions from after {as_of}"))
     h = history.where(F.col(EFF) != day).withColumn(
-        EXP, F.when(F.col(EXP) == day, open_end).otherwise(F.col(EXP))
+        EXP, F.when(F.col(EFF) > day, late).when(F.col(EXP) == day, open_end).otherwise(F.col(EXP))
     ).select(*cols, EFF, EXP)
     closed = h.where(F.col(EXP) != open_end)
     opened = h.where(F.col(EXP) == open_end)
-    snap = snapshot.select(*[F.col(c).alias("_N_" + c) for c in cols]).withColumn("_IN_S", F.lit(True))
+    values = F.struct(*[F.col(c) for c in cols])
+    one = snapshot.groupBy(*keys).agg(F.min(values).alias("_ROW"), F.max(values).alias("_OTHER"))
+    repeated = F.raise_error(F.concat(F.lit("the snapshot holds different rows of one key: "), F.to_json("_ROW")))
+    snap = one.select(*[F.col("_ROW")[c].alias("_N_" + c) for c in cols],
+                      F.when(F.col("_ROW") == F.col("_OTHER"), True).otherwise(repeated).alias("_IN_S"))
     j = opened.join(snap, _key_cond(opened, snap, keys, "_N_"), "full")
     same = F.lit(True)
     for c in tracked:

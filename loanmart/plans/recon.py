@@ -107,9 +107,9 @@ def layer_totals_check(
     """Silver against bronze: control totals of balances (local and contract currency), accrued
     interest and live contract amounts; missing keys of balances, branches, rates and contracts.
 
-    The contract total compares the approved amounts of live loans with those
-    of the live rows of the contract master; lookups that repeat a contract
-    (several front-office versions) show up here as a variance.
+    The contract total counts each approved amount of a live loan once on both
+    sides, since lookups repeat a contract in the contract master (several
+    front-office versions).
     """
     stage = "STAGE_2_SILVER_LAYER_TOTALS"
     d = as_of.isoformat()
@@ -118,15 +118,16 @@ def layer_totals_check(
     )
     lines = ledger.where(F.col("APP_CODE").isin(*config.LEDGER_MODULES))
     zero = F.lit(0).cast(C.MONEY)
+    approved = loans.select("RECID", F.coalesce(C.to_decimal("APPROVE_AMOUNT"), zero).alias("AMOUNT")).distinct()
     live_rows = loan_ar.where(F.col("SRC_STM_CODE") == F.lit(config.SRC_LOANS))
+    carried = live_rows.select("AR_CODE", F.coalesce(F.col("ORIG_AMT_FCY"), zero).alias("AMOUNT")).distinct()
     more = [
         audit.check_control_total(
             spark, lines, balances, F.coalesce(C.to_decimal("AMOUNT_CUR"), zero), F.coalesce(F.col("RCVB_AMT_LCY"), zero),
             d, stage, "AR_BAL_SUM_CUR", run_ts,
         ),
         audit.check_control_total(
-            spark, loans, live_rows, F.coalesce(C.to_decimal("APPROVE_AMOUNT"), zero), F.coalesce(F.col("ORIG_AMT_FCY"), zero),
-            d, stage, "LOAN_AR_SUM_APPROVE_AMT", run_ts,
+            spark, approved, carried, F.col("AMOUNT"), F.col("AMOUNT"), d, stage, "LOAN_AR_SUM_APPROVE_AMT", run_ts,
         ),
         audit.check_missing_keys(spark, loans, loan_ar, "RECID", "AR_CODE", d, stage, run_ts,
                                  name="MINUS_TEST_LOANS_EXCEPT_LOAN_AR"),

@@ -76,6 +76,17 @@ def read_bronze(spark: SparkSession, root: str, name: str, required: bool = True
     return spark.read.schema(schema).parquet(path)
 
 
+def read_as_written(spark: SparkSession, path: str) -> DataFrame:
+    """A table with all columns that any of its files holds; partition values stay text."""
+    inference = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(inference)
+    spark.conf.set(inference, "false")
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    finally:
+        spark.conf.set(inference, before)
+
+
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A typed table with no rows that the optimizer knows is empty, so joins against it are
     removed from the plan instead of being executed."""

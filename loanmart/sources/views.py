@@ -12,6 +12,7 @@ import datetime as _dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loanmart import config
 from loanmart.sources import storage
@@ -39,12 +40,22 @@ def read_table_or_empty(spark: SparkSession, path: str, like: DataFrame | None =
     return empty_table(spark, like.schema)
 
 
-def register_silver_views(spark: SparkSession, warehouse_root: str, as_of: _dt.date, names: Iterable[str]) -> list[str]:
-    """Register the stored rows of ``as_of`` of silver or gold tables as temp views."""
+def register_silver_views(
+    spark: SparkSession, warehouse_root: str, as_of: _dt.date, names: Iterable[str], schemas: dict[str, StructType] | None = None
+) -> list[str]:
+    """Register the stored rows of ``as_of`` of silver or gold tables as temp views.
+
+    A table without that date becomes an empty view with the columns of its other dates, or with
+    those in ``schemas`` when it was never stored. Without either it gets no view.
+    """
     registered = []
     for name in names:
-        path = f"{warehouse_root.rstrip('/')}/{name}/ETL_DATE={as_of.isoformat()}"
-        df = read_table_or_empty(spark, path)
+        table = f"{warehouse_root.rstrip('/')}/{name}"
+        df = read_table_or_empty(spark, f"{table}/ETL_DATE={as_of.isoformat()}")
+        if df is None and path_exists(spark, table):
+            df = empty_table(spark, spark.read.parquet(table).drop("ETL_DATE").schema)
+        elif df is None and name in (schemas or {}):
+            df = empty_table(spark, schemas[name])
         if df is None:
             continue
         df.createOrReplaceTempView(name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanmart import config, jobs
@@ -42,3 +43,18 @@ def test_contract_master_type1(spark, data_dir):
     assert rows_of(open_rows.collect()) == rows_of(day2.drop("SYS_EFF_DT", "SYS_EXP_DT", "SYS_UDT_DT").collect())
     expired_ids = merged.where(F.col("SYS_EXP_DT") == F.lit(DAY2)).select("AR_ID").distinct()
     assert expired_ids.join(day2.select("AR_ID"), "AR_ID", "left_semi").count() == 0
+
+
+def test_type2_merge_refuses_repeated_keys_and_past_days(spark):
+    def rows(*values):
+        return spark.createDataFrame(values, "k string, v string")
+
+    stored = history.open_history(rows(("a", "1"), ("b", None)), DAY1)
+    merged = history.scd2_merge(stored, rows(("a", "2"), ("a", "2"), ("b", None)), ["k"], ["v"], DAY2)
+    assert sorted((r.k, r.v, r.SYS_EFF_DT, r.SYS_EXP_DT) for r in merged.where("k = 'a'").collect()) == [
+        ("a", "1", DAY1, DAY2), ("a", "2", DAY2, OPEN)]
+    assert merged.count() == 3
+    with pytest.raises(Exception, match="different rows of one key"):
+        history.scd2_merge(stored, rows(("a", "2"), ("a", "3")), ["k"], ["v"], DAY2).collect()
+    with pytest.raises(Exception, match="from after"):
+        history.scd2_merge(stored, rows(("a", "1")), ["k"], ["v"], DAY1 - dt.timedelta(days=1)).collect()

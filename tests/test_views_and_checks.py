@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
-from loanmart import config
+from loanmart import config, jobs
 from loanmart.operators import audit
+from loanmart.plans import bronze_checks
 from loanmart.sources import views
 from loanmart.sources.bronze import read_bronze
 
@@ -23,6 +25,24 @@ def test_views_and_sql_to_table(spark, data_dir):
     )
     assert [r.APP_CODE for r in out.collect()] == ["LD"]
     assert views.register_silver_views(spark, wh, config.DEFAULT_AS_OF, ["ledger_lines", "absent"]) == ["ledger_lines"]
+    next_day = config.DEFAULT_AS_OF + dt.timedelta(days=1)
+    assert views.register_silver_views(spark, wh, next_day, ["ledger_lines", "absent"], {"absent": out.schema}) == ["ledger_lines", "absent"]
+    for name in ("ledger_lines", "absent"):
+        assert spark.table(name).schema.names == ["APP_CODE", "n"] and spark.table(name).isEmpty()
+
+
+def test_schema_check_of_a_partitioned_table(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="bronze-")
+    rates = read_bronze(spark, os.path.join(data_dir, "sf0.001"), "fx_currency")
+    rates.write.partitionBy("ETL_BATCH_ID").parquet(f"{root}/fx_currency")
+    found = bronze_checks.bronze_schema_check(spark, root, ["fx_currency"]).collect()
+    assert len(found) == len(rates.columns) and all(r.TYPE_OK for r in found)
+
+
+def test_contract_total_passes_on_sound_data(spark, data_dir):
+    report = jobs.layer_totals_check(spark, os.path.join(data_dir, "sf0.001"))
+    rows = [r.asDict() for r in report.collect() if "LOAN_AR_SUM_APPROVE_AMT" in r.asDict().values()]
+    assert len(rows) == 1 and "PASS" in rows[0].values()
 
 
 def test_create_bronze_tables_is_idempotent(spark):
