@@ -112,23 +112,23 @@ def _rare_pairs(rows: DataFrame, texts: DataFrame, threshold: float) -> DataFram
     Two sets of sizes s and p with an intersection of at least c share one of the first s - c + 1
     shingles of the one and p - c + 1 of the other, in any common order; here the rarest come first.
     c follows from the threshold and the smallest set in the text's bands. ``rows`` (id, size,
-    smallest, component) may repeat an id.
+    largest, smallest, component) may repeat an id; no pair has a set above the other's ``largest``.
     """
     overlap = F.ceil((F.col("size") + F.greatest(F.min("smallest"), threshold * F.col("size"))) * threshold / (1 + threshold) - 1e-6)
-    sets = rows.groupBy("id", "size", "component").agg((F.col("size") - overlap + 1).alias("first"))
+    sets = rows.groupBy("id", "size", "largest", "component").agg((F.col("size") - overlap + 1).alias("first"))
     shingles = stage(texts.join(sets.select("id"), "id").select("id", "text").mapInArrow(_shingles, "id long, shingle long"), texts.sparkSession, "shingles")
     counts = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("id")
     # Shingles of one text only come first of all; they take their places but find nothing.
     rare = (shingles.join(counts, "shingle").join(sets, "id")
             .withColumn("place", F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "shingle")))
-            .where("place <= first").select("id", "size", "component", "shingle"))
+            .where("place <= first").select("id", "size", "largest", "component", "shingle"))
     rare = stage(rare, texts.sparkSession, "rare_shingles")
     held = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max_by("component", F.xxhash64("id")).alias("main")).where("low < high")
     # One text of each pair is outside the main component (that of any text), so a large group isn't paired with itself.
     pairs = rare.join(held.select("shingle", "main"), "shingle").where("component != main").alias("l").join(rare.alias("r"), F.expr(
         "l.shingle = r.shingle and l.component != r.component and (r.component = l.main or l.id < r.id)"
-        f" and l.size >= {threshold} * r.size and r.size >= {threshold} * l.size"))
+        " and l.largest >= r.size and r.largest >= l.size"))
     return pairs.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
 
 
@@ -205,14 +205,17 @@ def group_near_copies(documents: DataFrame, threshold: float = 0.75) -> DataFram
         now = still_open(rows, found)
         if turn == 1:
             sizes = _partner_sizes(candidates.join(now.select("id").distinct(), "id", "left_semi"), threshold)
-            rows = stage(now.select("id", "size", "band").join(sizes, "id"), spark, "possible_bands")
+            # A band without a set that is small enough for a text holds no partner of it.
+            rows = now.select("id", "size", "band", "smallest").join(sizes, "id").where("largest >= smallest").drop("smallest")
+            rows = stage(rows, spark, "possible_bands")
             now = still_open(rows, found)
         members, pairs = now.agg(F.count("*"), F.sum(F.col("n") - 1)).first()
         if not members:
             break
         few = pairs <= FEW_PAIRS * members
         if few:
-            pairs = now.alias("l").join(now.alias("r"), F.expr("l.band = r.band and l.id < r.id and l.component != r.component"))
+            possible = " and l.largest >= r.size and r.largest >= l.size" if turn else ""
+            pairs = now.alias("l").join(now.alias("r"), F.expr("l.band = r.band and l.id < r.id and l.component != r.component" + possible))
             pairs = pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
         elif turn == 2:
             pairs = _rare_pairs(now, texts, threshold)
