@@ -9,8 +9,8 @@ chance collisions of registers, and are then confirmed on their full shingle set
 Documents with equal sets are one class and enter as one. Within a band, documents are compared
 with one hub each, not in all pairs: links join documents into components, and only bands that
 still hold several components are looked at again. When few pairs are left, all of them are
-compared. Else texts that have too little in common with all others leave, a more central hub is
-tried, and of what is left the pairs that share one of their rarest shingles are compared.
+compared. Else texts that have too little in common with all others leave, more central hubs and
+one chosen at random in each band are tried, and of what is left the pairs that share one of their rarest shingles are compared.
 """
 
 from __future__ import annotations
@@ -197,6 +197,7 @@ def group_near_copies(documents: DataFrame, threshold: float = 0.75) -> DataFram
         bands = rows.groupBy("band").agg(
             F.count("*").alias("n"), F.min("size").alias("smallest"), F.min("component").alias("low"), F.max("component").alias("high"),
             F.max_by(F.struct("id", "component"), order).alias("hub"),
+            F.max_by(F.struct("id", "component"), F.xxhash64("id", "band")).alias("other"),
         ).where("low < high").drop("low", "high")
         return stage(rows.join(bands, "band"), spark, "open_bands")
 
@@ -219,6 +220,10 @@ def group_near_copies(documents: DataFrame, threshold: float = 0.75) -> DataFram
             pairs = pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
         elif turn == 2:
             pairs = _rare_pairs(now, texts, threshold)
+        elif turn == 1:
+            # Each band also has a hub of its own choice, so a text meets a different member in each.
+            pairs = (now.select(F.col("id").alias("a"), "component", F.explode(F.array("hub", "other")).alias("hub"))
+                     .where("component != hub.component").select("a", F.col("hub.id").alias("b")).distinct())
         else:
             # Of the hubs in a document's bands, the one in most of them is the most similar.
             pairs = (now.where("component != hub.component").groupBy("id", "hub").agg(F.count("*").alias("shared"))
