@@ -134,10 +134,9 @@ class Layer:
     @cached_property
     def intf_loan_ar(self) -> DataFrame:
         st = self.stored
-        dlq = st("ar_dlq_smy")
         return interface.intf_loan_ar(
-            st("loan_ar"), self.ar_bal, self.loan_ar_prfl, self.ar_rate_hist, dlq,
-            satellites.days_past_due(dlq, self.as_of), self.ou, satellites.interest_totals(self.ast_ar_int_smy),
+            st("loan_ar"), self.ar_bal, self.loan_ar_prfl, self.ar_rate_hist,
+            satellites.days_past_due(st("ar_dlq_smy"), self.as_of), satellites.interest_totals(self.ast_ar_int_smy),
             self.as_of, self.run_ts,
         )
 
@@ -295,11 +294,10 @@ def intf_loan_ar(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF,
 def intf_from_balances(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
     """Interface export driven by balance lines with a contract, a profile and a rate."""
     lay = Layer(spark, bronze_root, as_of, run_ts)
-    st = lay.stored
-    dlq = st("ar_dlq_smy")
     return interface.intf_from_balances(
-        lay.loan_ar, lay.ar_bal, lay.loan_ar_prfl, lay.ar_rate_hist, dlq, satellites.days_past_due(dlq, as_of),
-        lay.ou, satellites.interest_totals(lay.ast_ar_int_smy), as_of, run_ts,
+        lay.loan_ar, lay.ar_bal, lay.loan_ar_prfl, lay.ar_rate_hist,
+        satellites.days_past_due(lay.stored("ar_dlq_smy"), as_of), satellites.interest_totals(lay.ast_ar_int_smy),
+        as_of, run_ts,
     )
 
 
@@ -418,31 +416,33 @@ RATE_TRACKED = [
 ]
 
 
-def _row_version_history(snapshot_of, id_col: str, tracked: list[str], day1: _dt.date, day2: _dt.date,
-                         spark: SparkSession, purpose: str) -> DataFrame:
-    first = hist.open_history(hist.row_versions(snapshot_of(day1), id_col, tracked), day1)
-    first = storage.stage(first, spark, purpose)
-    merged = hist.scd2_merge(first, hist.row_versions(snapshot_of(day2), id_col, tracked), [id_col, "ROW_HASH"],
-                             tracked + ["N_COPIES"], day2)
-    out = storage.stage(merged, spark, purpose)
-    return out.select(id_col, "ROW_HASH", *tracked, "N_COPIES", "SYS_EFF_DT", "SYS_EXP_DT")
+def _row_version_history(snapshot_of, id_col: str, tracked: list[str], previous: _dt.date, as_of: _dt.date,
+                         spark: SparkSession, purpose: str, stored: DataFrame | None) -> DataFrame:
+    if stored is None:
+        first = hist.row_versions(snapshot_of(previous), id_col, tracked)
+        stored = storage.stage(hist.open_history(first, previous), spark, purpose)
+    snapshot = hist.row_versions(snapshot_of(as_of), id_col, tracked)
+    merged = hist.scd2_merge(stored, snapshot, [id_col, "ROW_HASH"], tracked, as_of)
+    return storage.stage(merged, spark, purpose).select(id_col, "ROW_HASH", *tracked, "SYS_EFF_DT", "SYS_EXP_DT")
 
 
 def dim_loan_ar_scd2(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, previous: _dt.date | None = None,
-                     run_ts: _dt.datetime = RUN_TS) -> DataFrame:
-    """History of the loan dimension over two business days: each distinct dimension row of a
-    contract is a version (with its number of identical copies); a version that changed or
-    vanished is closed on ``as_of`` and its successor opened."""
+                     run_ts: _dt.datetime = RUN_TS, stored: DataFrame | None = None) -> DataFrame:
+    """History of the loan dimension: each distinct dimension row of a contract is a version; one
+    that changed or vanished is closed on ``as_of`` and its successor opened.
+
+    ``stored`` is the history so far (an earlier result), which keeps growing day by day; without
+    it, a history is started from the dimension of the ``previous`` business day."""
     return _row_version_history(lambda d: Layer(spark, bronze_root, d, run_ts).dim_loan_ar, "AR_ID", DIM_TRACKED,
-                                _previous(as_of, previous), as_of, spark, "dim_loan_ar_hist")
+                                _previous(as_of, previous), as_of, spark, "dim_loan_ar_hist", stored)
 
 
 def rate_hist_scd2(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, previous: _dt.date | None = None,
-                   run_ts: _dt.datetime = RUN_TS) -> DataFrame:
-    """History of contract rates over two business days: a rate row is closed on ``as_of`` when
-    any of its rates changed, and its successor opened."""
+                   run_ts: _dt.datetime = RUN_TS, stored: DataFrame | None = None) -> DataFrame:
+    """History of contract rates: a rate row is closed on ``as_of`` when any of its rates changed,
+    and its successor opened. ``stored`` is the history so far, as in ``dim_loan_ar_scd2``."""
     return _row_version_history(lambda d: Layer(spark, bronze_root, d, run_ts).ar_rate_hist, "AR_ID", RATE_TRACKED,
-                                _previous(as_of, previous), as_of, spark, "rate_hist")
+                                _previous(as_of, previous), as_of, spark, "rate_hist", stored)
 
 
 def loan_ar_schema_check(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
@@ -483,3 +483,9 @@ def refresh_all(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF,
     """
     root = warehouse_root or storage.new_folder(spark, "warehouse")
     return recon.refresh_all(spark, bronze_root, root, as_of, run_ts)
+
+
+def audit_stored(spark: SparkSession, bronze_root: str, warehouse_root: str, as_of: _dt.date = AS_OF,
+                 run_ts: _dt.datetime = RUN_TS, gate: bool = True) -> DataFrame:
+    """Audit the tables stored for ``as_of``, store the report, then fail if any check failed."""
+    return recon.audit_stored(spark, bronze_root, warehouse_root, as_of, run_ts, gate)

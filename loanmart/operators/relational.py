@@ -6,8 +6,7 @@
   aggregate (partial aggregation absorbs hot keys) and a semi join, instead of a
   window that would put a whole group into one task.
 * ``top_by``: the single best row per group as an aggregate over a struct.
-* ``except_count``: distinct keys of one side missing from the other, NULL
-  matching NULL.
+* ``left_lookup``: a left join whose NULL-keyed rows are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -124,11 +123,6 @@ def top_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column], payload:
     return best.select(*keys, *[F.col("_BEST." + p).alias(p) for p in payload])
 
 
-def except_count(src: DataFrame, trg: DataFrame) -> DataFrame:
-    """One row, column ``N``: distinct rows of ``src`` absent from ``trg`` (NULL equals NULL)."""
-    return src.subtract(trg).agg(F.count(F.lit(1)).alias("N"))
-
-
 def count_distinct_with_null(c: str) -> Column:
     """Exact number of distinct values, counting NULL as one value."""
     return F.count_distinct(F.col(c)) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))
@@ -149,24 +143,23 @@ def left_lookup(
     A left row with a NULL key cannot match, yet a plain outer join would send
     every such row to the one shuffle partition of the NULL hash; a nullable
     lookup key that is empty for a third of the rows would make one task do a
-    third of the work. Here a NULL-keyed left row gets a salt in
-    1..``salts`` from a hash of its own columns (deterministic, so a retried
-    task sees the same value) and the right side has salt 0, so such rows are
-    spread over ``salts`` partitions and still match nothing. Rows with a
-    present key keep salt 0 and join as before.
+    third of the work. Here both sides join on a struct of the keys and a salt.
+    The salt is 0, but for a NULL-keyed left row it comes from a hash of its own
+    columns, 1..``salts`` (deterministic, so a retried task sees the same value):
+    such rows are spread and still match nothing. One struct is compared, not
+    single columns, because the optimizer would remove a salt that is constant
+    on one side.
     """
     spread = list(spread_by) if spread_by else list(left.columns)
-    any_null = None
-    for lc, _ in on:
-        e = F.col(lc).isNull()
-        any_null = e if any_null is None else any_null | e
+    any_null = F.greatest(F.lit(False), *[F.col(lc).isNull() for lc, _ in on])
     salt = F.when(any_null, F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(salts)) + 1).otherwise(F.lit(0))
-    l = left.withColumn("_LSALT", salt.cast("int"))
-    r = right.withColumn("_RSALT", F.lit(0))
-    cond = l["_LSALT"] == r["_RSALT"]
-    for lc, rc in on:
-        cond = cond & (l[lc] == r[rc])
-    return l.join(r, cond, "left").drop("_LSALT", "_RSALT")
+
+    def key(names: list[str], salt: Column) -> Column:
+        return F.struct(*[F.col(c).alias(f"K{i}") for i, c in enumerate(names)], salt.cast("int").alias("SALT"))
+
+    l = left.withColumn("_LKEY", key([lc for lc, _ in on], salt))
+    r = right.withColumn("_RKEY", key([rc for _, rc in on], F.lit(0)))
+    return l.join(r, l["_LKEY"] == r["_RKEY"], "left").drop("_LKEY", "_RKEY")
 
 
 def left_join_many(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:

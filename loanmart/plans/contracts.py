@@ -474,14 +474,16 @@ DIM_COLUMNS = (
 
 
 def _dim_join(contracts: DataFrame, profiles: DataFrame, extra: list[str]) -> DataFrame:
-    b = profiles.select(F.col("AR_ID").alias("_B_ID"), F.col("AR_LCS_TP_CODE").alias("_B_LCS"), *extra)
+    """Every contract row with each distinct combination of its id's profile columns used here, so
+    n versions of a contract with the same profile give n rows, not n * n."""
+    b = profiles.select(F.col("AR_ID").alias("_B_ID"), F.col("AR_LCS_TP_CODE").alias("_B_LCS"), *extra).distinct()
     return contracts.select(*DIM_COLUMNS).join(b, F.col("AR_ID") == F.col("_B_ID"), "left")
 
 
 def dim_loan_ar(
     contracts: DataFrame, profiles: DataFrame, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS
 ) -> DataFrame:
-    """Gold loan dimension: every contract row with every profile row of the same id."""
+    """Gold loan dimension: every contract row with the distinct status and promotions of its id."""
     j = _dim_join(contracts, profiles, [F.col("PROM_PRGM").alias("_B_P1"), F.col("PROM_PRGM_2").alias("_B_P2")])
     return j.select(
         C.dimension_key(as_of, "AR_ID").alias("DIM_KEY"),

@@ -174,12 +174,10 @@ def branch_scd2(spark: SparkSession, bronze_root: str, previous: _dt.date, as_of
 # --- row-version histories of multi-row tables -------------------------------------------
 
 def row_versions(df: DataFrame, id_col: str, tracked: Sequence[str]) -> DataFrame:
-    """Distinct rows of a table that is not unique on its id, as versions keyed by
-    (id, ROW_HASH) with the number of identical copies kept in N_COPIES.
+    """Distinct rows of a table that is not unique on its id, as versions keyed by (id, ROW_HASH).
 
-    Counting copies is an aggregate, so a group of many identical rows is
-    reduced map-side; no row's information is lost.
+    How often a row repeats is not part of a version, so a further copy of an
+    unchanged row closes nothing.
     """
-    counted = df.groupBy(id_col, *tracked).agg(F.count(F.lit(1)).alias("N_COPIES"))
     row_hash = F.sha2(F.to_json(F.struct(*[F.col(c) for c in tracked])), 256)
-    return counted.withColumn("ROW_HASH", row_hash)
+    return df.select(id_col, *tracked).distinct().withColumn("ROW_HASH", row_hash)

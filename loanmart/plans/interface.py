@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from loanmart import config
 from loanmart.functions import columns as C
-from loanmart.operators.relational import join_bridge, left_lookup, or_bridge
+from loanmart.operators.relational import join_bridge, or_bridge
 
 AS_OF = config.DEFAULT_AS_OF
 RUN_TS = config.DEFAULT_RUN_TS
@@ -119,40 +119,31 @@ def intf_loan_ar(
     balances: DataFrame,
     profiles: DataFrame,
     rates: DataFrame,
-    dlq: DataFrame,
     days: DataFrame,
-    branches: DataFrame,
     interest: DataFrame,
     as_of: _dt.date = AS_OF,
     run_ts: _dt.datetime = RUN_TS,
 ) -> DataFrame:
-    """Interface export: every contract row with its balance lines, profile rows, rate rows,
-    delinquency rows, days overdue, branch and interest totals (left joins; repeated matches
-    multiply rows as they do in the source).
+    """Interface export: every contract row with its days overdue, interest totals, rates, balance
+    lines and profiles (left joins). Rows of a lookup that agree in all columns used here count
+    once, so many versions of a contract don't multiply each other.
 
     ``days`` and ``interest`` are the per-parent-loan aggregates
-    (``days_past_due`` and ``interest_totals``). A lookup of the exchange rate by
-    currency would add no column, and the rate table is unique per currency, so
-    it is left out.
+    (``days_past_due`` and ``interest_totals``). Delinquency rows, branches and
+    exchange rates would add no column, only repeat rows, and are left out. The
+    joins that can repeat a contract come last, so the others shuffle fewer rows.
     """
     b = contracts.select(*KEYS, *[F.col(c).alias("b_" + c) for c in CONTRACT_COLS])
-    bal = _bridge(b, _prefixed(balances, "", BAL_COLS), "AR_ID", "AR_CODE", "a_")
-    rate = _bridge(b, _prefixed(rates, "", RATE_COLS), "AR_ID", "AR_CODE", "d_")
-    dlq_keys = _bridge(b, dlq.select(F.col("AR_ID").alias("E_ID"), F.col("AR_CODE").alias("E_CODE")), "E_ID", "E_CODE", "e_")
+    bal = _bridge(b, balances.select(*BAL_COLS).distinct(), "AR_ID", "AR_CODE", "a_")
+    rate = _bridge(b, rates.select(*RATE_COLS).distinct(), "AR_ID", "AR_CODE", "d_")
     dpd = _bridge(b, days.select(*DPD_COLS, F.col("ORIG_AR_ID").alias("ORIG_AR_ID2")), "ORIG_AR_ID", "ORIG_AR_ID2", "e1_")
     intr = _bridge(b, interest.select(*INT_COLS, F.col("ORIG_AR_ID").alias("ORIG_AR_ID2")), "ORIG_AR_ID", "ORIG_AR_ID2", "k_")
 
-    df = join_bridge(b, bal, KEYS, "a_")
-    c = _prefixed(profiles, "c_", PRFL_COLS)
-    df = df.join(c, df["AR_ID"] == c["c_AR_ID"], "left")
-    df = join_bridge(df, rate, KEYS, "d_")
-    df = join_bridge(df, dlq_keys, KEYS, "e_")
-    df = join_bridge(df, dpd, KEYS, "e1_")
-    ou = branches.select(F.col("OU_CODE").alias("i_OU_CODE"))
-    df = df.withColumn("_I_KEY", F.coalesce(df["a_OU_CODE"], df["c_OU_CODE"]))
-    df = left_lookup(df, ou, [("_I_KEY", "i_OU_CODE")], spread_by=["AR_ID", "AR_CODE", "a_AR_CODE"]).drop("_I_KEY")
-    df = join_bridge(df, intr, KEYS, "k_")
-    return _project(df, as_of, run_ts)
+    df = b
+    for bridge, prefix in ((dpd, "e1_"), (intr, "k_"), (rate, "d_"), (bal, "a_")):
+        df = join_bridge(df, bridge, KEYS, prefix)
+    c = _prefixed(profiles, "c_", PRFL_COLS).distinct()
+    return _project(df.join(c, df["AR_ID"] == c["c_AR_ID"], "left"), as_of, run_ts)
 
 
 def intf_from_balances(
@@ -160,29 +151,21 @@ def intf_from_balances(
     balances: DataFrame,
     profiles: DataFrame,
     rates: DataFrame,
-    dlq: DataFrame,
     days: DataFrame,
-    branches: DataFrame,
     interest: DataFrame,
     as_of: _dt.date = AS_OF,
     run_ts: _dt.datetime = RUN_TS,
 ) -> DataFrame:
     """Interface export driven by balance lines: a line is kept only when a contract, a
-    profile and a rate row share its AR_ID; delinquency, days overdue, branch and interest
-    are optional. Same columns as ``intf_loan_ar``."""
-    a = _prefixed(balances, "a_", BAL_COLS)
-    b = _prefixed(contracts, "b_", CONTRACT_COLS)
-    c = _prefixed(profiles, "c_", PRFL_COLS)
-    d = _prefixed(rates, "d_", RATE_COLS)
-    df = a.join(b, a["a_AR_ID"] == b["b_AR_ID"], "inner")
-    df = df.join(c, df["a_AR_ID"] == c["c_AR_ID"], "inner")
-    df = df.join(d, df["a_AR_ID"] == d["d_AR_ID"], "inner")
-    e = dlq.select(F.col("AR_ID").alias("e_AR_ID"))
-    df = df.join(e, df["a_AR_ID"] == e["e_AR_ID"], "left")
-    e1 = _prefixed(days, "e1_", DPD_COLS)
-    df = df.join(e1, df["a_AR_ID"] == e1["e1_ORIG_AR_ID"], "left")
-    ou = branches.select(F.col("OU_CODE").alias("i_OU_CODE"))
-    df = df.join(ou, df["a_OU_CODE"] == ou["i_OU_CODE"], "left")
-    k = _prefixed(interest, "k_", INT_COLS)
-    df = df.join(k, df["a_AR_ID"] == k["k_ORIG_AR_ID"], "left")
+    profile and a rate row share its AR_ID; days overdue and interest are optional. Contract,
+    profile and rate rows that agree in all columns used count once. Same columns as
+    ``intf_loan_ar``."""
+    df = _prefixed(balances, "a_", BAL_COLS)
+    for table, prefix, cols, key, how in (
+        (days, "e1_", DPD_COLS, "ORIG_AR_ID", "left"), (interest, "k_", INT_COLS, "ORIG_AR_ID", "left"),
+        (rates, "d_", RATE_COLS, "AR_ID", "inner"), (contracts, "b_", CONTRACT_COLS, "AR_ID", "inner"),
+        (profiles, "c_", PRFL_COLS, "AR_ID", "inner"),
+    ):
+        found = _prefixed(table, prefix, cols).distinct()
+        df = df.join(found, df["a_AR_ID"] == found[prefix + key], how)
     return _project(df, as_of, run_ts)

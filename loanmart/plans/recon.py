@@ -13,6 +13,7 @@ from loanmart.functions import columns as C
 from loanmart.operators import audit
 from loanmart.plans import bronze_checks, contracts, interface, satellites
 from loanmart.sources import storage
+from loanmart.sources.bronze import load_current, path_exists
 
 AS_OF = config.DEFAULT_AS_OF
 RUN_TS = config.DEFAULT_RUN_TS
@@ -210,6 +211,34 @@ def _store(df: DataFrame, spark: SparkSession, root: str, name: str, as_of: _dt.
     return storage.read_date(spark, path, as_of, like=df)
 
 
+def save_report(
+    report: DataFrame, spark: SparkSession, warehouse_root: str, name: str, as_of: _dt.date, gate: bool = True
+) -> DataFrame:
+    """Store any audit report as table ``name`` for its date; with ``gate``, then fail on FAIL rows."""
+    saved = _store(report, spark, warehouse_root, name, as_of)
+    if gate:
+        audit.audit_gate(saved, f"{name} {as_of}")
+    return saved
+
+
+def audit_stored(
+    spark: SparkSession, bronze_root: str, warehouse_root: str, as_of: _dt.date = AS_OF,
+    run_ts: _dt.datetime = RUN_TS, gate: bool = True,
+) -> DataFrame:
+    """The audit suite over the silver and gold tables as stored for ``as_of``, saved as
+    ``recon_summary`` before the gate. A table that was not stored makes its checks fail."""
+
+    def stored(name: str) -> DataFrame | None:
+        path = f"{warehouse_root.rstrip('/')}/{name}"
+        there = path_exists(spark, f"{path}/ETL_DATE={as_of.isoformat()}")
+        return storage.read_date(spark, path, as_of) if there else None
+
+    bronze = [load_current(spark, bronze_root, t, as_of) for t in ("ld_loans", "contract_master", "cif_customers")]
+    tables = [stored(t) for t in ("loan_ar", "loan_ar_prfl", "intf_loan_ar", "dim_loan_ar")]
+    report = audit_suite(spark, *bronze, *tables, as_of, run_ts)
+    return save_report(report, spark, warehouse_root, "recon_summary", as_of, gate)
+
+
 def refresh_all(
     spark: SparkSession,
     bronze_root: str,
@@ -234,17 +263,9 @@ def refresh_all(
     days = satellites.days_past_due(stored["ar_dlq_smy"], as_of)
     totals = satellites.interest_totals(stored["ast_ar_int_smy"])
     intf = interface.intf_loan_ar(
-        stored["loan_ar"], stored["ar_bal"], stored["loan_ar_prfl"], stored["ar_rate_hist"], stored["ar_dlq_smy"],
-        days, stored["ou"], totals, as_of, run_ts,
+        stored["loan_ar"], stored["ar_bal"], stored["loan_ar_prfl"], stored["ar_rate_hist"], days, totals, as_of, run_ts,
     )
-    stored["intf_loan_ar"] = _store(intf, spark, warehouse_root, "intf_loan_ar", as_of)
+    _store(intf, spark, warehouse_root, "intf_loan_ar", as_of)
     dim = contracts.dim_loan_ar(stored["loan_ar"], stored["loan_ar_prfl"], as_of, run_ts)
-    stored["dim_loan_ar"] = _store(dim, spark, warehouse_root, "dim_loan_ar", as_of)
-    report = audit_suite(
-        spark, lay.current("ld_loans"), lay.current("contract_master"), lay.current("cif_customers"),
-        stored["loan_ar"], stored["loan_ar_prfl"], stored["intf_loan_ar"], stored["dim_loan_ar"], as_of, run_ts,
-    )
-    report = _store(report, spark, warehouse_root, "recon_summary", as_of)
-    if gate:
-        audit.audit_gate(report, f"refresh {as_of}")
-    return report
+    _store(dim, spark, warehouse_root, "dim_loan_ar", as_of)
+    return audit_stored(spark, bronze_root, warehouse_root, as_of, run_ts, gate)

@@ -28,11 +28,23 @@ def test_dimension_history(spark, data_dir):
     assert h.where(~F.col("SYS_EFF_DT").isin(DAY1, DAY2)).count() == 0
 
 
-def test_rate_history_counts_copies(spark, data_dir):
+def test_rate_history_grows_over_three_days(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    h = jobs.rate_hist_scd2(spark, folder)
-    open_copies = h.where(F.col("SYS_EXP_DT") == F.lit(OPEN)).agg(F.sum("N_COPIES")).collect()[0][0]
-    assert open_copies == jobs.ar_rate_hist(spark, folder).count()
+    two_days = jobs.rate_hist_scd2(spark, folder, as_of=DAY1)
+    h = jobs.rate_hist_scd2(spark, folder, stored=two_days)
+    starts = {r[0] for r in h.select("SYS_EFF_DT").distinct().collect()}
+    assert DAY1 - dt.timedelta(days=1) in starts and starts <= {DAY2, DAY1, DAY1 - dt.timedelta(days=1)}
+    assert history.validity_overlaps(h, ["AR_ID", "ROW_HASH"]).count() == 0
+    open_now = h.where(F.col("SYS_EXP_DT") == F.lit(OPEN)).select("AR_ID", *jobs.RATE_TRACKED)
+    expected = jobs.ar_rate_hist(spark, folder).select("AR_ID", *jobs.RATE_TRACKED).distinct()
+    assert rows_of(open_now.collect()) == rows_of(expected.collect())
+
+
+def test_a_further_copy_of_a_row_is_no_new_version(spark):
+    once = spark.createDataFrame([("a", "1")], "k string, v string")
+    stored = history.open_history(history.row_versions(once, "k", ["v"]), DAY1)
+    merged = history.scd2_merge(stored, history.row_versions(once.union(once), "k", ["v"]), ["k", "ROW_HASH"], ["v"], DAY2)
+    assert [(r.v, r.SYS_EFF_DT, r.SYS_EXP_DT) for r in merged.collect()] == [("1", DAY1, OPEN)]
 
 
 def test_contract_master_type1(spark, data_dir):

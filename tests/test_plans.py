@@ -6,8 +6,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanmart import jobs
+from loanmart.operators.relational import left_lookup
+from loanmart.plans.contracts import DIM_COLUMNS, dim_loan_ar
 
 BUILDERS = [
     "ar_bal", "ar_rate_hist", "ar_dlq_smy", "ou", "exg_rate", "ast_ar_int_smy", "loan_ar", "loan_ar_prfl",
@@ -33,3 +36,26 @@ def test_filters_and_pruning_reach_the_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(ETL_BATCH_ID), LessThanOrEqual(ETL_BATCH_ID,2026-08-06), In(APP_CODE, [LD,PD])" in plan
     assert "ReadSchema: struct<APP_ID:string,APP_CODE:string" in plan
     assert "VAL_DATE" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_null_keys_are_spread_over_tasks(spark):
+    left = spark.range(8000).select("id", F.when(F.col("id") % 4 == 0, F.col("id").cast("string")).alias("k"))
+    right = spark.createDataFrame([("0", 1), ("4", 2), (None, 3)], "r string, v int")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = left_lookup(left, right, [("k", "r")]).withColumn("task", F.spark_partition_id())
+        rows = joined.where("k is null").groupBy("task").count().collect()
+        assert sum(r["count"] for r in rows) == 6000 and max(r["count"] for r in rows) < 2000
+        assert sorted(r.v for r in joined.where("v is not null").collect()) == [1, 2]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_versions_of_a_contract_do_not_multiply(spark):
+    """A contract with 50 versions and one profile, made up for the test."""
+    contract = spark.range(50).select(*[F.lit("1").alias(c) for c in DIM_COLUMNS])
+    profile = spark.range(50).select(F.lit("1").alias("AR_ID"), *[F.lit("x").alias(c) for c in ("AR_LCS_TP_CODE", "PROM_PRGM", "PROM_PRGM_2")])
+    assert dim_loan_ar(contract, profile).count() == 50

@@ -6,10 +6,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanmart import jobs
+from loanmart.operators.audit import AuditFailed
 from loanmart.plans.recon import SILVER_TABLES
+from loanmart.sources import storage
 
 
 def test_rerun_replaces_the_date(spark, data_dir):
@@ -28,3 +31,16 @@ def test_rerun_replaces_the_date(spark, data_dir):
     assert bal.count() == jobs.ar_bal(spark, folder, as_of=day2).count()
     stored_report = spark.read.parquet(os.path.join(wh, "recon_summary")).where(F.col("ETL_DATE") == "2026-08-06")
     assert stored_report.count() == 12
+
+    # A damaged dimension shows in the stored report, and then the run fails.
+    def dimension_status():
+        rows = spark.read.parquet(os.path.join(wh, "recon_summary", "ETL_DATE=2026-08-06")).where("CHECK_STAGE = 'STAGE_4_GOLD_DIM'")
+        return {r.CHECK_NAME: r.STATUS for r in rows.collect()}
+
+    missing = "MINUS_TEST_AR_CODE_EXCEPT_AR_CODE"
+    assert dimension_status()[missing] == "PASS"
+    dim = storage.read_date(spark, os.path.join(wh, "dim_loan_ar"), day2)
+    storage.overwrite_date(storage.stage(dim.where("AR_CODE not like '%7'"), spark, "damaged"), os.path.join(wh, "dim_loan_ar"), day2)
+    with pytest.raises(AuditFailed):
+        jobs.audit_stored(spark, folder, wh, day2)
+    assert dimension_status()[missing] == "FAIL"
