@@ -1,13 +1,16 @@
 """Licence notices in documents, recognised sentence by sentence.
 
-A text is cut into sentences, each sentence is normalised and looked up among known licence
-sentences, and the sequence of identifiers found is matched against ordered rules. A rule names a
-licence when its sentences follow one another, with nothing but unknown text between them. All of
-it is SQL expressions on the row itself: no join, no shuffle, no Python workers.
+A text is cut into pieces at line breaks and sentence ends. Pieces are normalised, and runs of them
+within a paragraph are looked up among known licence sentences, so it doesn't matter where a
+sentence is wrapped or whether it holds a colon. The sequence of identifiers found is matched
+against ordered rules. A rule names a licence when its sentences follow one another, with nothing
+but unknown text between them. All of it is SQL expressions on the row itself: no join, no
+shuffle, no Python workers.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -56,8 +59,12 @@ RULES: dict[str, Sequence[Sequence[str]]] = {
     "all-rights-reserved": (("all-rights",),),
 }
 
-#: A sentence ends at a line break, or at .!?:; before white space.
-SENTENCE_END = r"(?<=[.!?:;])\\s+|[\\r\\n]+"
+#: A piece ends at a line break, or at .!?:; before white space.
+PIECE_END = r"(?<=[.!?:;])\\s+|[\\r\\n]+"
+#: Two line breaks with no letter or digit between them, up to the next paragraph's first one.
+PARAGRAPH_END = r"(?>\\r\\n|[\\r\\n])[^\\p{L}\\p{N}]*[\\r\\n][^\\p{L}\\p{N}]*"
+#: Unicode's paragraph separator, put before each paragraph.
+PARAGRAPH = "\u2029"
 
 
 def _normal(column: str) -> str:
@@ -72,16 +79,30 @@ def scan_licences(documents: DataFrame, sentences: Mapping[str, Sequence[str]] =
                   rules: Mapping[str, Sequence[Sequence[str]]] = RULES) -> DataFrame:
     """All columns of ``documents`` with licence_sentences (array of position, id) and licences.
 
-    Positions count the sentences of the text from 0. ``licences`` holds each licence once, sorted;
-    it is empty for a null or empty text. Wrapped sentences are recognised when each is on one
-    line. Rules and sentences are parameters of a few thousand entries at most: they become part
-    of the plan.
+    Positions count the pieces of the text from 0; a sentence has that of its first piece. Of
+    sentences that start at one piece the longest counts, and one inside another doesn't count.
+    ``licences`` holds each licence once, sorted; it is empty for a null or empty text. Rules and
+    sentences are parameters of a few thousand entries at most: they become part of the plan.
     """
     known = [(wording, name) for name, wordings in sentences.items() for wording in wordings]
     table = "map_from_entries(array(" + ", ".join(f"struct({_normal(_quoted(w))}, {_quoted(n)})" for w, n in known) + "))"
-    longest = max(len(w) for w, _ in known) * 2
-    found = f"""filter(transform(split(coalesce(text, ''), '{SENTENCE_END}'), (s, i) -> named_struct('position', i,
-        'id', if(length(s) <= {longest}, element_at({table}, {_normal('s')}), null))), x -> x.id is not null)"""
+    starts = "concat(" + ", ".join(f"'|', {_normal(_quoted(w))}" for w, _ in known) + ")"
+    # A piece has a word at least, so no sentence has more pieces than this.
+    most = max(len(re.findall(r"[^\W_]+", w)) for w, _ in known)
+    pieces = f"""filter(transform(split(regexp_replace(coalesce(text, ''), '{PARAGRAPH_END}', '$0{PARAGRAPH}'), '{PIECE_END}'),
+        (s, i) -> named_struct('position', i, 'opens', contains(s, '{PARAGRAPH}'), 'words', {_normal('s')})), x -> x.words != '')"""
+    run = "concat(a.run, ' ', y.words)"
+    longer = f"""(a, y) -> if(a.run is null or y.opens or not contains({starts}, concat('|', {run})),
+        named_struct('position', a.position, 'last', a.last, 'id', a.id, 'run', cast(null as string)),
+        named_struct('position', a.position, 'last', if(element_at({table}, {run}) is null, a.last, y.position),
+                     'id', coalesce(element_at({table}, {run}), a.id), 'run', {run}))"""
+    first = f"named_struct('position', x.position, 'last', x.position, 'id', element_at({table}, x.words), 'run', x.words)"
+    matches = f"""filter(transform(p, (x, k) -> if(contains({starts}, concat('|', x.words)),
+        aggregate(slice(p, k + 2, {most}), {first}, {longer}), null)), x -> x.id is not null)"""
+    outer = f"filter(m, (x, k) -> not exists(slice(m, greatest(k - {most}, 0) + 1, least(k, {most})), y -> y.last >= x.last))"
+    # transform(array(value), name -> ...)[0] gives a value a name, so it is computed once.
+    found = f"""transform(array({pieces}), p -> transform(array({matches}), m ->
+        transform({outer}, x -> named_struct('position', x.position, 'id', x.id)))[0])[0]"""
     sequence = F.expr("concat(' ', array_join(transform(licence_sentences, x -> x.id), ' '), ' ')")
     matched = [
         F.when(F.greatest(*[F.contains(sequence, F.lit(f" {' '.join(rule)} ")) for rule in ordered], F.lit(False)), F.lit(name))

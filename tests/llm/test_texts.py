@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,17 @@ def test_licences(spark):
     assert found[0].licence_sentences[0].position == 1
 
 
+def test_licence_sentences_wrapped_over_lines(spark):
+    wrapped = lambda names, width, start: "\n".join(
+        "\n".join(start + line for line in textwrap.wrap(licences.SENTENCES[n][0], width)) + f"\n{start}" for n in names)
+    mit, gpl = ("mit-grant", "mit-notice"), ("gpl-program", "gpl-hope")
+    texts = [wrapped(mit, 70, ""), wrapped(gpl, 76, " * "), wrapped(mit, 20, "# ").replace("\n", "\r\n"), " ".join(licences.SENTENCES[n][0] for n in gpl),
+             "Licensed under\n\nthe MIT License.", "This work is\nlicensed under CC BY 4.0.", "Released" + " -" * 2000 + " under the MIT License."]
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licences for r in found] == [["MIT"], ["GPL-3.0-or-later"], ["MIT"], ["GPL-3.0-or-later"], [], ["CC-BY-4.0"], ["MIT"]]
+    assert [tuple(s) for s in found[5].licence_sentences] == [(0, "cc-by-4")]
+
+
 def test_toxicity_on_held_out_texts(spark, nothing):
     rnd = random.Random(3)
     plain, bad = [f"word{i}" for i in range(200)], ["nastyone", "nastytwo", "horrid"]
