@@ -51,17 +51,20 @@ def _blocks(sources: DataFrame, block_words: int) -> DataFrame:
     return ranged.join(seats, "rank", "left").withColumn("blocks", F.col("sure") + F.coalesce("won", F.lit(0))).drop("house", "sure", "tried", "won")
 
 
-def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), passes: int = 3, block_words: int = 16, seed: int = 11) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), passes: int = 3, block_words: int = 16, seed: int = 11,
+                row: str | None = None) -> DataFrame:
     """size, source_size, target, taken (words the mix takes, repeats counted) per doc_id.
 
     Words are runs without ASCII white space; a null text has none. Sources in code-point order,
     null last, get the weights in turn; null is a source of its own, and so is ''. A source's taken
     words differ from its target by a block or so. A document is taken at most ``passes`` times.
-    Reruns agree, whatever the partitioning. ``doc_id`` must be unique; extra columns are ignored.
+    Reruns agree, whatever the partitioning. ``doc_id`` must be unique, unless ``row`` names a column
+    that is; that column is then part of the result. Other columns are ignored.
     """
+    keys = ["doc_id", *([row] if row else [])]
     spark = documents.sparkSession
     size = F.size(F.expr(r"filter(split(text, '[\\x20\\x09-\\x0D]+'), w -> w != '')"))
-    sizes = documents.select("doc_id", "source", F.when(F.col("text").isNull(), 0).otherwise(size).cast("long").alias("size"))
+    sizes = documents.select(*keys, "source", F.when(F.col("text").isNull(), 0).otherwise(size).cast("long").alias("size"))
     cell = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(4096))
     sizes = stage(sizes.withColumn("cell", cell), spark, "sizes")
     cells = sizes.groupBy("source", "cell").agg(F.sum("size").alias("cell_size"))
@@ -77,11 +80,11 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), pass
             .withColumn("from", F.when(F.col("source_size") > 0, F.pmod(F.xxhash64("source", F.lit(seed)), F.col("source_size"))).otherwise(0)))
     places = cells.join(plan, cells["source"].eqNullSafe(plan["source"])).select(
         cells["source"], "cell", "cell_start", "source_size", "target", "whole", "rest", "from")
-    inside = Window.partitionBy("source", "cell").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id")
+    inside = Window.partitionBy("source", "cell").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size", *keys[1:])
     placed = sizes.withColumn("start", F.sum("size").over(inside) - F.col("size")).alias("d").join(
         places.alias("p"), F.expr("d.source <=> p.source and d.cell = p.cell"))
     start, end = F.expr("p.cell_start + d.start"), F.expr("p.cell_start + d.start + d.size")
     stretch = lambda a, b: F.greatest(F.least(end, b) - F.greatest(start, a), F.lit(0))
     until = F.col("from") + F.col("rest")  # past the end, the stretch goes on at the start of the line
     taken = F.col("whole") * F.col("size") + stretch(F.col("from"), until) + stretch(F.lit(0), until - F.col("source_size"))
-    return placed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return placed.select(*keys, "size", "source_size", "target", taken.alias("taken"))

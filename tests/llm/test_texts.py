@@ -143,3 +143,19 @@ def test_pipeline_stages(spark, documents, nothing, tmp_path):
             assert result.columns[:5] == docs.columns
             assert result.select("doc_id").exceptAll(kept.select("doc_id")).isEmpty()
             kept = spark.createDataFrame(result.collect(), result.schema)
+
+
+def test_pipeline_with_repeated_rows_and_missing_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    text = lambda start: " ".join(f"w{i}" for i in range(start, start + 40))
+    rows = [(1, text(0))] * 3 + [(None, text(100))] * 2 + [(None, text(200)), (None, text(300)), (5, text(400)), (5, text(500)), (7, text(200) + " more"), (9, text(300))]
+    docs = spark.createDataFrame([(i, t, "en", "a", None) for i, t in rows], SCHEMA).repartition(3)
+    spark.createDataFrame([(1, text(500))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = docs
+    for _, step in corpus_pipeline.STAGES[1:]:
+        kept = step(spark, kept, str(tmp_path))
+    found = kept.collect()
+    assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted(
+        [(1, text(0)), (None, text(100)), (7, text(200) + " more"), (9, text(300)), (5, text(400))], key=str)
+    assert sum(r["size"] for r in found) == found[0].source_size
