@@ -48,8 +48,8 @@ def remove_passages(documents: DataFrame, window: int = 13, with_text: bool = Tr
 
     A word goes when a run of ``window`` words around it also starts in a document with a smaller
     doc_id. Windows are judged on the input, not on what is left. Words are runs without ASCII white
-    space, compared as they are. A null text has no words. ``doc_id`` must be unique; rows without
-    one keep all words. ``with_text=False`` leaves out ``kept``.
+    space, compared as they are. A null text has no words. Rows with one doc_id count as
+    one document, so repeated rows fare alike. Rows without an id keep all words. ``with_text=False`` leaves out ``kept``.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     found = find_repeats(documents, Windows(window, min(5, window), _words, within=False))

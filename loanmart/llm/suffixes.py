@@ -51,7 +51,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, with_text: bool = Tr
     A byte of a UTF-8 text goes when ``length`` bytes around it also start earlier: in a document with
     a smaller doc_id, or earlier in the same one. Strings are judged on the input, not on what is
     left; they never cross documents and may cut a character in two, so ``kept`` is binary. A null
-    text is empty. ``doc_id`` must be unique; rows without one keep all bytes.
+    text is empty. Rows with one doc_id count as one document, in which equal places are neither earlier
+    nor later: repeated rows fare alike. Rows without an id keep all bytes.
     ``with_text=False`` leaves out ``kept``.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")

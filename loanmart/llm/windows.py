@@ -31,8 +31,10 @@ from loanmart.sources.storage import stage
 
 #: Cells of a sketch range; a cell's place in its range fits 16 bits.
 RANGE = 1 << 16
-_ROWS = "key long, content long, doc_id long, start int, n int"
-_NAMES = ["key", "content", "doc_id", "start", "n"]
+_ROWS = "key long, content long, doc_id long, start int, n int, mark long"
+_NAMES = ["key", "content", "doc_id", "start", "n", "mark"]
+#: What tells texts apart: the id and a hash of the text, for ids that several texts have.
+_TEXT = ["doc_id", "mark"]
 
 
 @dataclass(frozen=True)
@@ -82,28 +84,30 @@ class Windows:
 
 
 def _record(*columns: np.ndarray) -> pa.RecordBatch:
-    kinds = (np.int64, np.int64, np.int64, np.int32, np.int32)
+    kinds = (np.int64, np.int64, np.int64, np.int32, np.int32, np.int64)
     return pa.RecordBatch.from_arrays([pa.array(c.view(k) if c.dtype == np.uint64 else c.astype(k)) for c, k in zip(columns, kinds)], _NAMES)
 
 
-def _settled(windows: Windows, key: np.ndarray, content: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+def _settled(windows: Windows, key: np.ndarray, content: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray,
+             mark: np.ndarray) -> pa.RecordBatch:
     """Marks rows whose content occurs earlier among these rows as repeats: they go on with a
     negative ``n`` and their document as key. Rows keep their order of place, which compresses well;
     a content that says no more than the key is left out."""
     if not windows.within and len(key):  # in text like "ha ha ha", equal blocks in a row fare alike
-        follows = (content[1:] == content[:-1]) & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + n[:-1])
+        follows = (content[1:] == content[:-1]) & (doc[1:] == doc[:-1]) & (mark[1:] == mark[:-1]) & (start[1:] == start[:-1] + n[:-1])
         lead = np.flatnonzero(np.concatenate([[True], ~follows]))
-        key, content, doc, start, n = key[lead], content[lead], doc[lead], start[lead], np.add.reduceat(n, lead)
+        key, content, doc, start, n, mark = key[lead], content[lead], doc[lead], start[lead], np.add.reduceat(n, lead), mark[lead]
     order = np.lexsort((start, doc, content))
     sorted_content, sorted_doc = content[order], doc[order]
     new = np.ones(len(key), bool)
     new[1:] = sorted_content[1:] != sorted_content[:-1]
-    again = ~new
-    if not windows.within and len(key):
-        again &= sorted_doc != sorted_doc[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
+    again = sorted_doc != sorted_doc[first]
+    if windows.within:  # the same place in a repeated row is not earlier
+        again |= start[order] != start[order][first]
     repeat = np.empty(len(key), bool)
     repeat[order] = again
-    return _record(np.where(repeat, arrays.mix(doc.astype(np.uint64)), key), np.where(repeat | (key == content), np.uint64(0), content), doc, start, np.where(repeat, -n, n))
+    return _record(np.where(repeat, arrays.mix(doc.astype(np.uint64)), key), np.where(repeat | (key == content), np.uint64(0), content), doc, start, np.where(repeat, -n, n), mark)
 
 
 def _sketch(frame: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], ranges: int, least: int,
@@ -196,7 +200,7 @@ def _compare(windows: Windows, spread: bool) -> Callable:
             columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             if held is not None:
                 columns = [np.concatenate(x) for x in zip(held, columns)]
-            key, content, doc, start, n = columns
+            key, content, doc, start, n, mark = columns
             if not len(key):
                 continue
             index = np.arange(len(key))
@@ -204,7 +208,9 @@ def _compare(windows: Windows, spread: bool) -> Callable:
             new_key[1:] = key[1:] != key[:-1]
             new[1:] = new_key[1:] | (content[1:] != content[:-1])
             first = np.maximum.accumulate(np.where(new, index, 0))
-            leads = new if windows.within else doc == doc[first]
+            leads = doc == doc[first]
+            if windows.within:
+                leads &= start == start[first]
             group = np.cumsum(new_key) - 1
             several = np.bincount(group, weights=new) > 1
             if spread:
@@ -217,11 +223,12 @@ def _compare(windows: Windows, spread: bool) -> Callable:
             repeat = (~leads | known)
             is_open = leads & ~known & several[group] & ~hold
             out = repeat | is_open
-            yield pa.RecordBatch.from_arrays([pa.array(doc[out]), pa.array(start[out]), pa.array(np.abs(n[out])), pa.array(is_open[out])], ["doc_id", "start", "n", "is_open"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[out]), pa.array(start[out]), pa.array(np.abs(n[out])), pa.array(mark[out]), pa.array(is_open[out])], ["doc_id", "start", "n", "mark", "is_open"])
             others = bool(several[group[-1]]) and hold.any()
             held = [c[hold] for c in columns] if hold.any() else None
         if held is not None and others:
-            yield pa.RecordBatch.from_arrays([pa.array(held[2]), pa.array(held[3]), pa.array(held[4]), pa.array(np.ones(len(held[0]), bool))], ["doc_id", "start", "n", "is_open"])
+            yield pa.RecordBatch.from_arrays([pa.array(held[2]), pa.array(held[3]), pa.array(held[4]), pa.array(held[5]), pa.array(np.ones(len(held[0]), bool))],
+                                             ["doc_id", "start", "n", "mark", "is_open"])
 
     return compare
 
@@ -230,11 +237,13 @@ def find_repeats(documents: DataFrame, windows: Windows, ranges: int = 4096, fre
     """doc_id, text, starts, lengths: each document with the stretches of symbols covered by windows that
     also start earlier in the corpus (order of doc_id, then of place); null if there are none.
 
-    ``documents`` has the columns doc_id (long, unique; rows without one take no part) and text.
+    ``documents`` has the columns doc_id (long; rows without one take no part) and text. Rows with one id
+    are at the same place in the order, so no row loses a window to its own repetition.
     ``ranges`` times 8 KB is the size of the sketch that goes to every task; a corpus with far more
     blocks than ``ranges`` times 65,536 gets the same result with more rows shuffled.
     """
     spark = documents.sparkSession
+    mark = F.xxhash64("text").alias("mark")
     named = documents.where("doc_id is not null").select("doc_id", "text")
 
     def anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -246,7 +255,7 @@ def find_repeats(documents: DataFrame, windows: Windows, ranges: int = 4096, fre
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice, often = shared.value
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids, marks = (batch.column(c).to_numpy(zero_copy_only=False) for c in (0, 2))
             for row, data, offsets in arrays.text_slices(batch.column(1)):
                 symbols, bounds = windows.symbols(data, offsets)
                 first, n, anchor = windows.blocks(symbols, bounds)
@@ -257,34 +266,37 @@ def find_repeats(documents: DataFrame, windows: Windows, ranges: int = 4096, fre
                 text = np.searchsorted(bounds, first, "right") - 1
                 # The blocks of a frequent anchor are dealt out by content.
                 key = np.where(np.isin(cell, often), content, anchor)
-                yield _settled(windows, key, content, ids[row + text], first - bounds[text], n)
+                yield _settled(windows, key, content, ids[row + text], first - bounds[text], n, marks[row + text])
 
     order = ["key", "content", "doc_id", "start"]
-    found = "doc_id long, start int, n int, is_open boolean"
-    rows = stage(named.mapInArrow(blocks, _ROWS).repartition("key").sortWithinPartitions(*order).mapInArrow(_compare(windows, True), found), spark, "blocks")
+    found = "doc_id long, start int, n int, mark long, is_open boolean"
+    rows = stage(named.select("doc_id", "text", mark).mapInArrow(blocks, _ROWS).repartition("key").sortWithinPartitions(*order).mapInArrow(_compare(windows, True), found), spark, "blocks")
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids, marks = (batch.column(c).to_numpy(zero_copy_only=False) for c in (0, 2))
             for row, data, offsets in arrays.text_slices(batch.column(1)):
                 symbols, bounds = windows.symbols(data, offsets)
                 size = len(offsets) - 1
-                starts, counts = (batch.column(c).slice(row, size) for c in (2, 3))
+                starts, counts = (batch.column(c).slice(row, size) for c in (3, 4))
                 text = np.repeat(np.arange(size), np.diff(starts.offsets.to_numpy()))
                 first, n = starts.flatten().to_numpy() + bounds[text], counts.flatten().to_numpy()
                 at = np.unique(np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
                 text = np.searchsorted(bounds, at, "right") - 1
                 key = windows.content(symbols, at, np.ones(len(at), np.int64))
-                yield _settled(windows, key, key, ids[row + text], at - bounds[text], np.ones(len(at), np.int64))
+                yield _settled(windows, key, key, ids[row + text], at - bounds[text], np.ones(len(at), np.int64), marks[row + text])
 
-    listed = [F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts")]
+    # Repeated rows find the same places; as sets, these don't add up.
+    places = F.collect_set(F.struct("start", "n")).alias("places")
     edges = rows.where("is_open")
-    texts = edges.groupBy("doc_id").agg(*listed).join(split_by_ids(named, edges)[0], "doc_id").select("doc_id", "text", "starts", "counts")
+    texts = (edges.groupBy(*_TEXT).agg(places).join(split_by_ids(named, edges)[0].select("doc_id", "text", mark), _TEXT)
+             .select("doc_id", "text", "mark", F.col("places.start").alias("starts"), F.col("places.n").alias("counts")))
     single = texts.mapInArrow(opened, _ROWS).repartition("key").sortWithinPartitions(*order).mapInArrow(_compare(windows, False), found)
     repeats = stage(rows.where("not is_open").unionByName(single.where("not is_open")), spark, "repeats")
-    listed = repeats.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list(F.col("n") + (windows.length - 1)).alias("lengths"))
+    listed = repeats.groupBy(*_TEXT).agg(places).select(
+        *_TEXT, F.col("places.start").alias("starts"), F.transform("places.n", lambda n: n + (windows.length - 1)).alias("lengths"))
     some, none = split_by_ids(documents, repeats)
-    return some.join(listed, "doc_id", "left").unionByName(none, allowMissingColumns=True)
+    return some.select("doc_id", "text", mark).join(listed, _TEXT, "left").drop("mark").unionByName(none, allowMissingColumns=True)
 
 
 def covered(size: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

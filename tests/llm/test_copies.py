@@ -129,3 +129,17 @@ def test_frequent_anchors_and_a_full_sketch_change_nothing(documents, rows):
     small = {r.doc_id: r for r in windows.find_repeats(plain, compared, ranges=1, frequent=2).collect()}
     cover = lambda r: {x for s, n in zip(r.starts or [], r.lengths or []) for x in range(s, s + n)}
     assert {i: cover(r) for i, r in usual.items()} == {i: cover(r) for i, r in small.items()}
+
+
+def test_repeated_text_in_rows_with_one_id(spark):
+    text = lambda start, n: " ".join(f"word{i}" for i in range(start, start + n))
+    once, long, short = text(0, 60), f"{text(100, 60)} {text(0, 40)}", f"x {text(100, 30)}"
+    rows = [(1, once), (1, once), (2, long), (2, short), (2, long), (3, text(100, 30)), (None, once), (None, once)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    words = sorted(((r.doc_id, r.n_words, r.n_removed) for r in passages.remove_passages(docs).collect()), key=str)
+    assert words == sorted([(1, 60, 0)] * 2 + [(2, 100, 40)] * 2 + [(2, 31, 0), (3, 30, 30)] + [(None, 60, 0)] * 2, key=str)
+    # The short text has its passage two bytes later than the long one, so there it is a repeat.
+    removed = sorted(((r.doc_id, r.n_bytes, r.n_removed) for r in suffixes.remove_repeats(docs).collect()), key=str)
+    size = lambda t: len(t.encode())
+    assert removed == sorted([(1, size(once), 0)] * 2 + [(2, size(long), size(text(0, 40)))] * 2
+                             + [(2, size(short), size(short) - 2), (3, size(text(100, 30)), size(text(100, 30)))] + [(None, size(once), 0)] * 2, key=str)
