@@ -1,8 +1,9 @@
-"""Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
+"""Toxicity scores from the nearest labelled examples, by TF-IDF cosine over terms that lean toxic.
 
 The examples are a bounded, seeded sample of the labelled texts, each distinct text once. Terms
 are words and word stems that occur clearly more often in toxic examples; their weights use
-document frequencies over all documents. Each document's nearest examples are found exactly with
+document frequencies over all documents. Other words don't count, so a long text with one such
+term scores like that term alone. Each document's nearest examples are found exactly with
 an inverted index in blocks: a block's largest weight per term bounds the cosine of all its
 examples, and a block is opened only for documents whose bound reaches their current k-th best.
 The neighbours vote with their cosine as weight, which gives the score and its evidence.
