@@ -37,11 +37,23 @@ def _address(url: F.Column) -> F.Column:
     return F.when(host != "", F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(\.html?|/index\.html?|/)$", "")))
 
 
+def _resolved(link: F.Column) -> F.Column:
+    """A link as a full address, from the columns host and path of its page; null if it has no host."""
+    target = F.regexp_extract(link, r"^[^?#]*", 0)
+    folder = F.regexp_replace(F.when(F.col("path") == "", "/").otherwise(F.col("path")), r"[^/]*$", "")
+    whole = F.when(target == "", F.col("path")).when(F.startswith(target, F.lit("/")), target).otherwise(F.concat(folder, target))
+    plain = F.aggregate(F.split(whole, "/"), F.array().cast("array<string>"), lambda done, part: F.when(part == ".", done).when(
+        part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(part))))
+    return (F.when(link == "", None).when(F.regexp_like(link, F.lit(r"^[A-Za-z][A-Za-z0-9+.-]*:")), link)
+            .when(F.startswith(link, F.lit("//")), F.concat(F.lit("http:"), link))
+            .when(F.col("host") != "", F.concat(F.lit("http://"), "host", F.array_join(plain, "/"))))
+
+
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
     """page_id, url, host, path, rule (null if none fits) and verdict (allow or block) per page.
 
     ``html`` may be null; its canonical link and its refresh target link the page to another
-    address. A null or malformed url has an empty host and path, fits no rule and is allowed unless
+    address, which may be relative to the page's own. A null or malformed url has an empty host and path, fits no rule and is allowed unless
     its html links it to a blocked page. Repeated urls share their verdict. Rules of equal length
     count in the given order.
     """
@@ -60,7 +72,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> D
     refresh = tag(r"meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b", r"(?is)\burl\s*=\s*([^\"'\s>]+)")
     own = F.coalesce(_address(F.col("url")), F.concat(F.lit("page:"), F.col("page_id").cast("string")))
     judged = judged.withColumn("own", own)
-    edges = judged.select("own", F.explode(F.array(canonical, refresh)).alias("to")).select(F.col("own").alias("a"), _address(F.col("to")).alias("b"))
+    edges = judged.select("own", "host", "path", F.explode(F.array(canonical, refresh)).alias("to")).select(
+        F.col("own").alias("a"), _address(_resolved(F.col("to"))).alias("b"))
     groups = components(edges.where("b is not null and a != b"))
     judged = judged.drop("html").join(groups.withColumnRenamed("node", "own"), "own", "left").withColumn("group", F.coalesce("component", "own"))
     decisions = judged.where("decided is not null").groupBy("group").agg(F.min("decided").alias("spread"))

@@ -109,6 +109,14 @@ def test_url_rules_spread_over_redirects(spark):
     assert [(r.host, r.path, r.rule) for r in found[:1]] == [("a.net", "/es/1", "net/es/")] and (found[6].host, found[7].path) == ("", "")
 
 
+def test_url_rules_follow_relative_links(spark):
+    link = lambda to: f'<link rel="canonical" href="{to}">'
+    pages = [(1, "http://a.net/es/1", None), (2, "http://a.net/old/x", link("/es/1?y")), (3, "http://a.net/old/y/z", link("../.././es/1")), (4, "http://c.org", link("//a.net/es/1")),
+             (5, "http://a.net/z", '<meta http-equiv="refresh" content="0; url=es/1">'), (6, "http://a.net/es2", link("mailto:es/1")), (7, None, link("/es/1")), (8, "http://a.net/q", link("#es/1"))]
+    found = url_rules.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block"] * 5 + ["allow"] * 3
+
+
 def test_mixing(documents, rows, nothing):
     found = mixing.mix_sources(documents, block_words=4).collect()
     source = {i: s for i, _, _, s, _ in rows}
