@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.llm import contamination, exact_copies, licences, mixing, passages, suffixes, token_counts, toxicity, url_rules
+from loanmart.llm import contamination, exact_copies, licences, mixing, passages, phrases, quality, suffixes, token_counts, toxicity, url_rules
 from loanmart.llm import near_copies as near_copies_of
 
 TOKEN_LIMIT = 1024
@@ -84,3 +84,14 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without 100-byte strings that occur earlier."""
     return suffixes.remove_repeats(read(spark, sf_dir, "documents"), with_text=False)
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rule counts per document, and whether the fixed rules and the isolation forest keep it."""
+    return quality.judge_quality(read(spark, sf_dir, "documents"), learning_labels(read(spark, sf_dir, "labels"))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.find_phrases(read(spark, sf_dir, "documents"))
