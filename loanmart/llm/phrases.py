@@ -31,7 +31,7 @@ class PhraseTrie:
 
     FAN = 64
 
-    def __init__(self, most: int = 1_000_000, burst: int = 100_000):
+    def __init__(self, most: int = 500_000, burst: int = 100_000):
         self.most, self.burst, self.size = most, burst, 0
         #: (branch of the first word, branch of the second or -1) -> parts of a hash table, its size when last merged
         self.tables: dict[tuple[int, int], tuple[list[pa.Table], int]] = {}
@@ -49,12 +49,12 @@ class PhraseTrie:
 
     def _put(self, rows: pa.Table, first: np.ndarray, second: np.ndarray) -> None:
         order = np.lexsort((second, first))
-        rows, first, second = rows.take(pa.array(order)), first[order], second[order]
+        first, second = first[order], second[order]
         cuts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))) if len(first) else []
         for a, b in zip(cuts, [*cuts[1:], len(first)]):
             at = int(first[a]), int(second[a])
             parts, merged = self.tables.get(at, ([], 0))
-            parts.append(rows.slice(a, b - a))
+            parts.append(rows.take(pa.array(order[a:b])))  # a slice would keep all rows in memory
             self.tables[at] = parts, merged
             self.size += int(b - a)
             if sum(map(len, parts)) > 2 * merged + self.burst // 4:

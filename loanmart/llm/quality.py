@@ -116,17 +116,17 @@ class IsolationForest:
                     nodes += [(members[below], depth + 1), (members[~below], depth + 1)]
             return tuple(map(np.array, (split, value, left, path)))
 
-        return cls([tree() for _ in range(trees)], sample)
+        return cls([tree() for _ in range(trees if sample else 0)], sample)
 
     def anomaly(self, rows: np.ndarray) -> np.ndarray:
-        """0 to 1 per row; the shorter its mean path, the higher."""
+        """0 to 1 per row; the shorter its mean path, the higher. 1 without trees."""
         total, every = np.zeros(len(rows)), np.arange(len(rows))
         for split, value, left, path in self.trees:
             at = np.zeros(len(rows), np.int64)
             while (inner := split[at] >= 0).any():
                 at = np.where(inner, left[at] + (rows[every, split[at]] > value[at]), at)
             total += path[at]
-        return 2 ** (-total / len(self.trees) / max(float(_expected_path(self.sample)), 1e-9))
+        return 2 ** (-total / max(len(self.trees), 1) / max(float(_expected_path(self.sample)), 1e-9))
 
 
 def base_failed() -> Column:
