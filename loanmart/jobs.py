@@ -19,15 +19,19 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanmart import config
-from loanmart.plans import bronze_checks, contracts, interface, recon, satellites
+from loanmart.plans import bronze_checks, contracts, interface, loan_book, loan_history, recon, satellites, source_checks
 from loanmart.plans import history as hist
 from loanmart.sources import storage
-from loanmart.sources.bronze import load_current, read_bronze
+from loanmart.sources.bronze import load_current, path_exists, read_bronze
+from loanmart.sources.reports import append_report
 
 AS_OF = config.DEFAULT_AS_OF
 RUN_TS = config.DEFAULT_RUN_TS
+#: The tables for which the sources report how many rows they sent.
+COUNTED_TABLES = (*config.CORE_TABLES, "loan_disbursement", "los_facility", "los_product")
 
 
 class LazyInputs:
@@ -143,34 +147,47 @@ class Layer:
 
 # --- satellites ------------------------------------------------------------------
 
-def ar_bal(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+def _store(layer: Layer, name: str, warehouse_root: str | None) -> DataFrame:
+    """Overwrite a daily table for the layer's business date and return its stored rows. Without a
+    warehouse, the table goes to a new folder under the shared one."""
+    root = warehouse_root or storage.new_folder(layer.spark, "warehouse")
+    return recon.store_table(getattr(layer, name), layer.spark, root, name, layer.as_of)
+
+
+def ar_bal(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS,
+           warehouse_root: str | None = None) -> DataFrame:
     """Balance satellite (one row per LD/PD ledger line)."""
-    return Layer(spark, bronze_root, as_of, run_ts).ar_bal
+    return _store(Layer(spark, bronze_root, as_of, run_ts), "ar_bal", warehouse_root)
 
 
-def ar_rate_hist(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+def ar_rate_hist(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS,
+                 warehouse_root: str | None = None) -> DataFrame:
     """Rate satellite (live loans matched to the terms of their start date)."""
-    return Layer(spark, bronze_root, as_of, run_ts).ar_rate_hist
+    return _store(Layer(spark, bronze_root, as_of, run_ts), "ar_rate_hist", warehouse_root)
 
 
-def ar_dlq_smy(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+def ar_dlq_smy(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS,
+               warehouse_root: str | None = None) -> DataFrame:
     """Delinquency satellite (one row per past-due contract with open arrears)."""
-    return Layer(spark, bronze_root, as_of, run_ts).ar_dlq_smy
+    return _store(Layer(spark, bronze_root, as_of, run_ts), "ar_dlq_smy", warehouse_root)
 
 
-def ou(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+def ou(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS,
+       warehouse_root: str | None = None) -> DataFrame:
     """Branch satellite."""
-    return Layer(spark, bronze_root, as_of, run_ts).ou
+    return _store(Layer(spark, bronze_root, as_of, run_ts), "ou", warehouse_root)
 
 
-def exg_rate(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+def exg_rate(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS,
+             warehouse_root: str | None = None) -> DataFrame:
     """Exchange-rate satellite (latest rate per currency)."""
-    return Layer(spark, bronze_root, as_of, run_ts).exg_rate
+    return _store(Layer(spark, bronze_root, as_of, run_ts), "exg_rate", warehouse_root)
 
 
-def ast_ar_int_smy(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+def ast_ar_int_smy(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS,
+                   warehouse_root: str | None = None) -> DataFrame:
     """Interest satellite (one row per LD/PD ledger line)."""
-    return Layer(spark, bronze_root, as_of, run_ts).ast_ar_int_smy
+    return _store(Layer(spark, bronze_root, as_of, run_ts), "ast_ar_int_smy", warehouse_root)
 
 
 def repaid_interest(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF) -> DataFrame:
@@ -327,10 +344,12 @@ def bronze_schema_check(spark: SparkSession, bronze_root: str) -> DataFrame:
     return bronze_checks.bronze_schema_check(spark, bronze_root, config.CORE_TABLES)
 
 
-def bronze_blank_keys(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
-    """Missing or blank keys of the loan, contract-master and customer tables."""
+def bronze_blank_keys(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS,
+                      report_root: str | None = None, gate: bool = False) -> DataFrame:
+    """Missing or blank keys of the loan, contract-master and customer tables, as saved in the check reports."""
     names = [n for n, _ in bronze_checks.BLANK_KEY_TABLES]
-    return bronze_checks.bronze_blank_keys(_cur(spark, bronze_root, as_of, names), as_of, run_ts)
+    report = bronze_checks.bronze_blank_keys(_cur(spark, bronze_root, as_of, names), as_of, run_ts)
+    return append_report(report, spark, "bronze_blank_keys", as_of, report_root, gate)
 
 
 def bronze_duplicate_keys(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF) -> DataFrame:
@@ -360,19 +379,90 @@ def late_arrival_rows(spark: SparkSession, bronze_root: str) -> DataFrame:
 
 
 def satellite_layer_checks(
-    spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS
+    spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS,
+    report_root: str | None = None, gate: bool = False,
 ) -> DataFrame:
-    """Balance, interest, branch and exchange-rate satellites against bronze."""
+    """Balance, interest, branch and exchange-rate satellites against bronze, as saved in the check reports."""
     lay = Layer(spark, bronze_root, as_of, run_ts)
     c = lay.current
-    return bronze_checks.satellite_layer_checks(
+    report = bronze_checks.satellite_layer_checks(
         spark, c("crb_ledger"), c("company_branches"), c("fx_currency"), c("fx_currency_his"), lay.ar_bal,
         lay.ast_ar_int_smy, lay.ou, lay.exg_rate, as_of, run_ts,
     )
+    return append_report(report, spark, "satellite_layer_checks", as_of, report_root, gate)
+
+
+def source_count_check(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, counts_root: str | None = None,
+                       report_root: str | None = None, gate: bool = False) -> DataFrame:
+    """Rows that each source reports having sent against the rows in bronze, per table and batch.
+
+    Counts per load are kept under ``counts_root``: after the first run, only the loads of ``as_of`` are read."""
+    first = counts_root is None or not path_exists(spark, counts_root)
+    counts_root = counts_root or storage.new_folder(spark, "load_counts")
+    loads = source_checks.store_load_counts(_all(spark, bronze_root, COUNTED_TABLES), counts_root, None if first else as_of)
+    reported = spark.read.parquet(f"{bronze_root.rstrip('/')}/source_counts.parquet")
+    return append_report(source_checks.source_count_check(reported, loads), spark, "source_count_check", as_of, report_root, gate)
+
+
+def rate_row_check(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Rows per contract in the rate table against the rate changes in its source versions."""
+    lay = Layer(spark, bronze_root, as_of)
+    return source_checks.rate_row_check(lay.ar_rate_hist, contracts.rate_change_counts(lay.current("ld_loans_his")))
+
+
+def export_source_check(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS,
+                        report_root: str | None = None, gate: bool = False) -> DataFrame:
+    """Contracts of the three contract sources against those that reach the interface export."""
+    lay = Layer(spark, bronze_root, as_of, run_ts)
+    report = source_checks.export_source_check(lay.current("ld_loans"), lay.current("ld_loans_his"), lay.current("pd_dues"), lay.stored("intf_loan_ar"))
+    return append_report(report, spark, "export_source_check", as_of, report_root, gate)
+
+
+# --- loan book reports -------------------------------------------------------------------
+
+def branch_loan_book(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Contracts and balance per branch, and how much of it belongs to loans with open arrears."""
+    lay = Layer(spark, bronze_root, as_of)
+    return loan_book.branch_loan_book(lay.current("crb_ledger"), lay.current("company_branches"), lay.ar_dlq_smy)
+
+
+def entry_fx_check(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Foreign-currency entries valued at the exchange rate of their own booking day."""
+    lay = Layer(spark, bronze_root, as_of)
+    return loan_book.entry_fx_check(lay.current("stmt_entries"), lay.current("fx_currency"), lay.current("fx_currency_his"))
+
+
+def active_contracts(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, summary_root: str | None = None) -> DataFrame:
+    """About how many contracts had account movements in the last 1, 7 and 30 days, for each business day.
+
+    Summaries per batch are kept under ``summary_root``: after the first run, only the entries of ``as_of`` are read."""
+    first = summary_root is None or not path_exists(spark, summary_root)
+    summary_root = summary_root or storage.new_folder(spark, "activity")
+    entries = load_current(spark, bronze_root, "stmt_entries", as_of)
+    return loan_book.active_contracts(loan_book.store_activity(entries, summary_root, None if first else as_of), as_of)
+
+
+def customer_peak_exposure(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """The largest amount that each customer's live loans reach at one time, and when."""
+    return loan_book.customer_peak_exposure(load_current(spark, bronze_root, "ld_loans", as_of))
 
 
 # --- history ---------------------------------------------------------------------------
 
+def loan_history_all_days(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, history_root: str | None = None) -> DataFrame:
+    """Full history of live loans, each state with its validity, brought up to ``as_of``.
+
+    The history stored under ``history_root`` is extended by the batches since its last day. Without one, it is built
+    in a new folder: up to the batch before the last, then extended by the last."""
+    loans = load_current(spark, bronze_root, "ld_loans", as_of)
+    if history_root is None:
+        history_root = storage.new_folder(spark, "loan_history")
+        days = [r[0] for r in loans.select("ETL_BATCH_ID").distinct().orderBy("ETL_BATCH_ID").collect()]
+        for day in days[-2:-1]:
+            loan_history.extend_history(loans.where(F.col("ETL_BATCH_ID") <= day), history_root, _dt.date.fromisoformat(day))
+    return loan_history.extend_history(loans, history_root, as_of)
+
+
 def ou_scd1_merge(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, previous: _dt.date | None = None,
                   run_ts: _dt.datetime = RUN_TS) -> DataFrame:
     """Branch table kept current by key from the previous business day to ``as_of``."""
@@ -463,26 +553,30 @@ def layer_totals_check(spark: SparkSession, bronze_root: str, as_of: _dt.date =
     )
 
 
-def recon_audit_suite(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
-    """The twelve-check audit report over bronze, silver and gold for one business date."""
+def recon_audit_suite(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS,
+                      report_root: str | None = None, gate: bool = False) -> DataFrame:
+    """The twelve-check audit report over bronze, silver and gold for one business date, as saved in the check reports.
+
+    It builds the tables that it checks; ``audit_stored`` reads those of a warehouse instead."""
     lay = Layer(spark, bronze_root, as_of, run_ts)
     c = lay.current
-    return recon.audit_suite(
+    report = recon.audit_suite(
         spark, c("ld_loans"), c("contract_master"), c("cif_customers"), lay.stored("loan_ar"), lay.loan_ar_prfl,
         lay.intf_loan_ar, lay.dim_loan_ar, as_of, run_ts,
     )
+    return append_report(report, spark, "recon_audit_suite", as_of, report_root, gate)
 
 
 def refresh_all(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS,
-                warehouse_root: str | None = None) -> DataFrame:
+                warehouse_root: str | None = None, gate: bool = False) -> DataFrame:
     """Build and store all ten silver and gold tables for ``as_of``, then the audit report.
 
     Without ``warehouse_root`` the tables go to a new folder under the
-    session's shared folder. Returns the stored audit report; call
-    ``loanmart.operators.audit.audit_gate`` on it to fail on FAIL rows.
+    session's shared folder. Returns the stored audit report; with ``gate``, fails
+    after storing it if any row is FAIL.
     """
     root = warehouse_root or storage.new_folder(spark, "warehouse")
-    return recon.refresh_all(spark, bronze_root, root, as_of, run_ts)
+    return recon.refresh_all(spark, bronze_root, root, as_of, run_ts, gate)
 
 
 def audit_stored(spark: SparkSession, bronze_root: str, warehouse_root: str, as_of: _dt.date = AS_OF,

@@ -204,7 +204,7 @@ def contract_check(spark: SparkSession, df: DataFrame, table: str, contract: lis
 SILVER_TABLES = ("ar_bal", "ar_rate_hist", "ar_dlq_smy", "ou", "exg_rate", "ast_ar_int_smy", "loan_ar", "loan_ar_prfl")
 
 
-def _store(df: DataFrame, spark: SparkSession, root: str, name: str, as_of: _dt.date) -> DataFrame:
+def store_table(df: DataFrame, spark: SparkSession, root: str, name: str, as_of: _dt.date) -> DataFrame:
     """Overwrite the table's partition for the business date and read the stored rows back."""
     path = f"{root.rstrip('/')}/{name}"
     storage.overwrite_date(df, path, as_of)
@@ -215,7 +215,7 @@ def save_report(
     report: DataFrame, spark: SparkSession, warehouse_root: str, name: str, as_of: _dt.date, gate: bool = True
 ) -> DataFrame:
     """Store any audit report as table ``name`` for its date; with ``gate``, then fail on FAIL rows."""
-    saved = _store(report, spark, warehouse_root, name, as_of)
+    saved = store_table(report, spark, warehouse_root, name, as_of)
     if gate:
         audit.audit_gate(saved, f"{name} {as_of}")
     return saved
@@ -259,13 +259,13 @@ def refresh_all(
     from loanmart.jobs import Layer
 
     lay = Layer(spark, bronze_root, as_of, run_ts)
-    stored = {name: _store(getattr(lay, name), spark, warehouse_root, name, as_of) for name in SILVER_TABLES}
+    stored = {name: store_table(getattr(lay, name), spark, warehouse_root, name, as_of) for name in SILVER_TABLES}
     days = satellites.days_past_due(stored["ar_dlq_smy"], as_of)
     totals = satellites.interest_totals(stored["ast_ar_int_smy"])
     intf = interface.intf_loan_ar(
         stored["loan_ar"], stored["ar_bal"], stored["loan_ar_prfl"], stored["ar_rate_hist"], days, totals, as_of, run_ts,
     )
-    _store(intf, spark, warehouse_root, "intf_loan_ar", as_of)
+    store_table(intf, spark, warehouse_root, "intf_loan_ar", as_of)
     dim = contracts.dim_loan_ar(stored["loan_ar"], stored["loan_ar_prfl"], as_of, run_ts)
-    _store(dim, spark, warehouse_root, "dim_loan_ar", as_of)
+    store_table(dim, spark, warehouse_root, "dim_loan_ar", as_of)
     return audit_stored(spark, bronze_root, warehouse_root, as_of, run_ts, gate)

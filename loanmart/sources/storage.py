@@ -64,6 +64,15 @@ def read_date(spark: SparkSession, path: str, day, like: DataFrame | None = None
     return spark.read.parquet(folder)
 
 
+def overwrite_batches(df: DataFrame, path: str, day=None) -> None:
+    """Keep a small table with a folder per ``ETL_BATCH_ID``. With ``day``, ``df`` holds rows of that batch
+    only and replaces its folder; other batches stay."""
+    if day is None:
+        df.repartition(1, "ETL_BATCH_ID").write.mode("overwrite").partitionBy("ETL_BATCH_ID").parquet(path)
+    else:
+        df.drop("ETL_BATCH_ID").coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/ETL_BATCH_ID={day.isoformat()}")
+
+
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
