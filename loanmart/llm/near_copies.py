@@ -10,7 +10,8 @@ Documents with equal sets are one class and enter as one. Within a band, documen
 with one hub each, not in all pairs: links join documents into components, and only bands that
 still hold several components are looked at again. When few pairs are left, all of them are
 compared. Else texts that have too little in common with all others leave, more central hubs and
-one chosen at random in each band are tried, and of what is left the pairs that share one of their rarest shingles are compared.
+one chosen at random in each band are tried, and of what is left only pairs whose differences from
+their hub allow a link are compared.
 """
 
 from __future__ import annotations
@@ -106,48 +107,64 @@ def _partner_sizes(sets: DataFrame, threshold: float) -> DataFrame:
             .where(F.col("largest") + 1e-6 >= threshold * F.col("size")).select("id", "largest"))
 
 
-def _rare_pairs(rows: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of different components that share one of their rarest shingles.
+def _set_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Parts of batches of pairs (two ids, two texts), with the shingles of both sides: row in the top bits."""
+    for whole in batches:
+        for a in range(0, whole.num_rows, 256):
+            batch = whole.slice(a, 256)
+            yield batch, [np.concatenate([shingle_sets(data, offsets) + (np.uint64(row) << _HASH_BITS) for row, data, offsets in arrays.text_slices(batch.column(c))]) for c in (2, 3)]
 
-    Two sets of sizes s and p with an intersection of at least c share one of the first s - c + 1
-    shingles of the one and p - c + 1 of the other, in any common order; here the rarest come first.
-    c follows from the threshold and the smallest set in the text's bands. ``rows`` (id, size,
-    largest, smallest, component) may repeat an id; no pair has a set above the other's ``largest``.
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row (id, hub, shingle) for each shingle that only one text of a pair has."""
+    for batch, sets in _set_pairs(batches):
+        keys = np.setxor1d(*sets, assume_unique=True)
+        rows = pa.array((keys >> _HASH_BITS).astype(np.int64))
+        hashes = (keys & ((np.uint64(1) << _HASH_BITS) - np.uint64(1))).view(np.int64)
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(hashes)], ["id", "hub", "shingle"])
+
+
+def _pairs_by_difference(rows: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of different components that can be linked, by what sets them apart from their bands' hubs.
+
+    Sets of sizes s and p are linked if they differ in at most r (s + p) shingles, r = (1 - t) / (1 + t). Let a text's slack
+    be r times its size less its number of differences from the hub. If the slacks of two texts add up to 0 or more, they are
+    linked, and both are linked to the text with the most slack too: one pair each will do. Any other linked pair shares at
+    least half of what is lacking as common differences, so it shares one of its rarest. Copies of one text mostly differ
+    from it in places of their own, so few pairs do.
     """
-    overlap = F.ceil((F.col("size") + F.greatest(F.min("smallest"), threshold * F.col("size"))) * threshold / (1 + threshold) - 1e-6)
-    sets = rows.groupBy("id", "size", "largest", "component").agg((F.col("size") - overlap + 1).alias("first"))
-    shingles = stage(texts.join(sets.select("id"), "id").select("id", "text").mapInArrow(_shingles, "id long, shingle long"), texts.sparkSession, "shingles")
-    counts = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    own = Window.partitionBy("id")
-    # Shingles of one text only come first of all; they take their places but find nothing.
-    rare = (shingles.join(counts, "shingle").join(sets, "id")
-            .withColumn("place", F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "shingle")))
-            .where("place <= first").select("id", "size", "largest", "component", "shingle"))
-    rare = stage(rare, texts.sparkSession, "rare_shingles")
-    held = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max_by("component", F.xxhash64("id")).alias("main")).where("low < high")
-    # One text of each pair is outside the main component (that of any text), so a large group isn't paired with itself.
-    pairs = rare.join(held.select("shingle", "main"), "shingle").where("component != main").alias("l").join(rare.alias("r"), F.expr(
-        "l.shingle = r.shingle and l.component != r.component and (r.component = l.main or l.id < r.id)"
-        " and l.largest >= r.size and r.largest >= l.size"))
-    return pairs.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
+    spark, ratio = texts.sparkSession, (1 - threshold) / (1 + threshold)
+    members = stage(rows.select("id", "component", "size", F.col("hub.id").alias("hub")).distinct(), spark, "members")
+    both = members.where("id != hub").join(texts.withColumnRenamed("text", "text_a"), "id").join(texts.select(F.col("id").alias("hub"), F.col("text").alias("text_b")), "hub")
+    differences = stage(both.select("id", "hub", "text_a", "text_b").mapInArrow(_differences, "id long, hub long, shingle long"), spark, "differences")
+    counted = members.join(differences.groupBy("id", "hub").agg(F.count("*").alias("n")), ["id", "hub"], "left").na.fill(0, ["n"])
+    counted = stage(counted.withColumn("slack", F.col("size") * ratio - F.col("n") + 1e-6), spark, "slacks")
+    most = counted.groupBy("hub").agg(F.max_by(F.struct("id", "component", "slack"), F.struct("slack", "id")).alias("best"))
+    sure = counted.join(most, "hub").where("component != best.component and slack + best.slack >= 0").select(F.col("id").alias("a"), F.col("best.id").alias("b"))
+
+    common = differences.groupBy("hub", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    own = Window.partitionBy("id", "hub")
+    # Differences of one text only come first of all; they take their places but find nothing.
+    placed = stage(differences.join(common, ["hub", "shingle"]).join(counted, ["id", "hub"]).withColumn(
+        "left_after", F.count("*").over(own) - F.row_number().over(own.orderBy("holders", "shingle")) + 1), spark, "placed")
+    lacking = "ceil(-(l.slack + r.slack) / 2)"
+    shared = placed.alias("l").join(placed.alias("r"), F.expr(
+        f"l.hub = r.hub and l.shingle = r.shingle and l.id < r.id and l.component != r.component and l.slack + r.slack < 0"
+        f" and l.left_after >= {lacking} and r.left_after >= {lacking} and least(l.size, r.size) + 1e-6 >= {threshold} * greatest(l.size, r.size)"))
+    pairs = shared.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).unionByName(sure)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _overlaps(threshold: float):
     """Keeps the pairs (a, b, text_a, text_b) whose shingle sets are similar enough."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for a in range(0, whole.num_rows, 256):
-                batch = whole.slice(a, 256)
-                sets = []
-                for column in (2, 3):
-                    parts = [shingle_sets(data, offsets) + (np.uint64(row) << _HASH_BITS) for row, data, offsets in arrays.text_slices(batch.column(column))]
-                    sets.append(np.concatenate(parts))
-                count = lambda keys: np.bincount((keys >> _HASH_BITS).astype(np.int64), minlength=batch.num_rows)
-                common = count(np.intersect1d(*sets, assume_unique=True))
-                union = count(sets[0]) + count(sets[1]) - common
-                keep = (common * 100 >= round(threshold * 100) * union) & (union > 0)
-                yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep)) for c in batch.columns[:2]], ["a", "b"])
+        for batch, sets in _set_pairs(batches):
+            count = lambda keys: np.bincount((keys >> _HASH_BITS).astype(np.int64), minlength=batch.num_rows)
+            common = count(np.intersect1d(*sets, assume_unique=True))
+            union = count(sets[0]) + count(sets[1]) - common
+            keep = (common * 100 >= round(threshold * 100) * union) & (union > 0)
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep)) for c in batch.columns[:2]], ["a", "b"])
 
     return check
 
@@ -219,7 +236,7 @@ def group_near_copies(documents: DataFrame, threshold: float = 0.75) -> DataFram
             pairs = now.alias("l").join(now.alias("r"), F.expr("l.band = r.band and l.id < r.id and l.component != r.component" + possible))
             pairs = pairs.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
         elif turn == 2:
-            pairs = _rare_pairs(now, texts, threshold)
+            pairs = _pairs_by_difference(now, texts, threshold)
         elif turn == 1:
             # Each band also has a hub of its own choice, so a text meets a different member in each.
             pairs = (now.select(F.col("id").alias("a"), "component", F.explode(F.array("hub", "other")).alias("hub"))

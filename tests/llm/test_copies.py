@@ -82,6 +82,30 @@ def test_near_copies_around_the_threshold(spark, monkeypatch):
     assert _found(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == expected
 
 
+def test_two_groups_just_below_the_threshold(spark, monkeypatch):
+    """Copies of two similar texts: nearly all pairs across the groups miss the threshold, few are compared."""
+    monkeypatch.setattr(near_copies, "FEW_PAIRS", 0)
+    compared, by_difference = [], near_copies._pairs_by_difference
+
+    def counted(*args):
+        pairs = by_difference(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_copies, "_pairs_by_difference", counted)
+    rnd = random.Random(12)
+    words = [f"w{i}" for i in range(200)]
+    other = words[:172] + [f"v{i}" for i in range(28)]
+    texts = {}
+    for i in range(160):
+        copy = list(words if i % 4 else other)
+        for at in rnd.sample(range(170), rnd.randint(0, 3)):
+            copy[at] = f"e{rnd.randrange(10 ** 6)}"
+        texts[i] = " ".join(copy)
+    assert _found(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == _near_groups(texts)
+    assert sum(compared) < 40 * 120 / 4
+
+
 def test_components_of_chain_and_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 200)] + [(7, 7), (5, 4), (None, 3)]
     found = components.components(spark.createDataFrame(edges, "a long, b long")).collect()
