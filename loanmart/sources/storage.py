@@ -11,6 +11,7 @@ when it is unset.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,9 +78,39 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+#: Folders that ``stage`` made in this process and that were not discarded since, innermost collection last.
+_staged: list[list[str]] = [[]]
+
+
 def stage(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back: cuts the lineage and makes the
     result survive lost executors."""
     path = new_folder(spark, purpose)
+    _staged[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def stage_result(build: Callable[[], DataFrame], spark: SparkSession, purpose: str) -> DataFrame:
+    """Stage what ``build`` returns, then delete all that was staged to get there."""
+    _staged.append([])
+    try:
+        path = new_folder(spark, purpose)
+        build().write.parquet(path)
+    finally:
+        for folder in _staged.pop():
+            _delete(spark, folder)
+    _staged[-1].append(path)
+    return spark.read.parquet(path)
+
+
+def discard(df: DataFrame, spark: SparkSession) -> None:
+    """Delete the folder that ``stage`` made for ``df`` in this process. Nothing may read it afterwards."""
+    for folder in [f for f in _staged[-1] if any(f in file for file in df.inputFiles()[:1])]:
+        _staged[-1].remove(folder)
+        _delete(spark, folder)
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
