@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.llm import arrays
+from loanmart.sources.storage import stage
 
 #: Words: letters and digits in any script, A-Z in lower case.
 _words = dict(in_word=arrays.LETTERS, lower=True)
@@ -146,8 +147,8 @@ def _scan(documents: DataFrame, index: dict) -> DataFrame:
                     arrays.list_column(np.array(index["ids"], np.int64)[pairs[:, 1]], np.bincount(pairs[:, 0], minlength=n)),
                 ], ["doc_id", "n_words", "starts", "ends", "item_ids"])
 
-    kinds = "doc_id long, n_words long, starts array<long>, ends array<long>, item_ids array<long>"
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, kinds)
+    kinds = f"doc_id {dict(documents.dtypes)['doc_id']}, n_words long, starts array<long>, ends array<long>, item_ids array<long>"
+    return documents.mapInArrow(scan, kinds)
 
 
 def find_passages(documents: DataFrame, items: DataFrame, window: int = 10, block_bytes: int = 64_000_000) -> DataFrame:
@@ -157,11 +158,16 @@ def find_passages(documents: DataFrame, items: DataFrame, window: int = 10, bloc
     positions), n_hit and item_ids (distinct, unordered), one row per document. A word is a run of
     letters and digits, A-Z in lower case. An item with fewer words than ``window`` is one
     window. Null texts have no words; items without words or without an id match nothing;
-    repeated items count once; extra columns are ignored. ``doc_id`` must be unique.
+    repeated items count once; extra columns are ignored. Each row is judged by itself, whatever its id.
+    Items of more than ``block_bytes`` are looked up block by block.
     """
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // block_bytes + 1
+    documents = documents.select(F.col("doc_id").cast("long"), "text")
+    if blocks > 1:  # what several blocks find in a row is put together by its number
+        numbered = stage(documents.withColumn("row", F.monotonically_increasing_id()), documents.sparkSession, "numbered")
+        documents = numbered.select(F.struct("row", "doc_id").alias("doc_id"), "text")
     parts = []
     for k in range(blocks):
         own = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k)
@@ -174,7 +180,7 @@ def find_passages(documents: DataFrame, items: DataFrame, window: int = 10, bloc
         for part in parts[1:]:
             found = found.unionByName(part)
         merged = [F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends", "item_ids")]
-        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *merged)
+        found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *merged).withColumn("doc_id", F.col("doc_id.doc_id"))
     joined = """aggregate(array_sort(arrays_zip(starts, ends)), cast(array() as array<struct<start: bigint, end: bigint>>),
         (a, x) -> if(size(a) > 0 and x.starts <= a[size(a) - 1].end,
             concat(slice(a, 1, size(a) - 1), array(named_struct('start', a[size(a) - 1].start, 'end', greatest(a[size(a) - 1].end, x.ends)))),

@@ -47,7 +47,7 @@ class _Vectors(dict):
         return Counter(t for word in WORD.findall((text or "").lower()) if (found := self[word]) for t in found)
 
 
-def _select_terms(examples: DataFrame, at_least: float, most: int) -> list[str]:
+def _select_terms(examples: DataFrame, at_least: float) -> list[str]:
     """Terms with a toxic share clearly above the clean one (two-proportion z-score)."""
     totals = dict(examples.groupBy("toxic").count().collect())
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
@@ -71,7 +71,7 @@ def _select_terms(examples: DataFrame, at_least: float, most: int) -> list[str]:
         .groupBy("term").agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("a"),
                              F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("b"))
         .where((pooled < 1) & (share[0] > 4 * share[1])).withColumn("score", score).where(F.col("score") >= at_least)
-        .orderBy(F.desc("score"), "term").limit(most).select("term").collect())]
+        .orderBy(F.desc("score"), "term").select("term").collect())]
 
 
 def _frequencies(documents: DataFrame, vocabulary: dict[str, int]) -> tuple[int, np.ndarray]:
@@ -90,11 +90,18 @@ def _frequencies(documents: DataFrame, vocabulary: dict[str, int]) -> tuple[int,
 
 
 class BlockIndex:
-    """Unit vectors of examples in blocks, with the largest weight of each term per block."""
+    """Unit vectors of examples in blocks, with the largest weight of each term per block.
+
+    Equal vectors are one entry, with their number and the toxic share among them, so which of them came
+    first makes no difference. Entries are ordered by their vectors alone."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, block: int = 64):
-        order = np.lexsort((ids, vectors.argmax(axis=1))) if len(ids) else np.zeros(0, np.int64)
-        self.ids, self.labels = ids[order], labels[order]
+        vectors, entry, sizes = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
+        smallest = np.full(len(sizes), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, entry.ravel(), ids)
+        order = np.argsort(vectors.argmax(axis=1), kind="stable") if len(ids) else np.zeros(0, np.int64)
+        self.ids, self.sizes = smallest[order], sizes[order]
+        self.labels = (np.bincount(entry.ravel(), weights=labels, minlength=len(sizes)) / np.maximum(sizes, 1))[order]
         self.blocks = []
         for a in range(0, len(order), block):
             part = vectors[order[a : a + block]]
@@ -120,6 +127,15 @@ class BlockIndex:
             best[rows], where[rows] = np.take_along_axis(cosine, top, 1), np.take_along_axis(at, top, 1)
         return where, best
 
+    def votes(self, where: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Toxic and all votes of the nearest examples. There are as many as columns; the examples behind an
+        entry that would pass this number share what is left."""
+        if not len(self.ids):
+            return np.zeros(len(where)), np.zeros(len(where))
+        sizes = np.where(where >= 0, self.sizes[where], 0)
+        weights = cosines * np.clip(where.shape[1] - np.cumsum(sizes, axis=1) + sizes, 0, sizes)
+        return (weights * self.labels[where]).sum(axis=1), weights.sum(axis=1)
+
 
 def _weigh(counts: list[Counter], rarity: np.ndarray) -> np.ndarray:
     """Unit TF-IDF vectors."""
@@ -131,7 +147,7 @@ def _weigh(counts: list[Counter], rarity: np.ndarray) -> np.ndarray:
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 8000, k: int = 15,
-                   min_z: float = 7.0, max_terms: int = 2000, prior_weight: float = 1.0) -> DataFrame:
+                   min_z: float = 7.0, prior_weight: float = 1.0) -> DataFrame:
     """All columns of ``documents`` with toxicity (0 to 1), neighbours and cosines.
 
     ``labels`` (doc_id, toxic 0 or 1) names the rows to learn from; rows with other values or
@@ -144,7 +160,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
               .orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id", "toxic").limit(max_examples))
     examples = (documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
                 .groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.round(F.avg("toxic")).cast("int").alias("toxic")))
-    vocabulary = {t: i for i, t in enumerate(_select_terms(examples, min_z, max_terms))}
+    vocabulary = {t: i for i, t in enumerate(_select_terms(examples, min_z))}
     total, holders = _frequencies(documents, vocabulary) if vocabulary else (0, np.zeros(0))
     rarity = np.log((1 + total) / (1 + holders)) + 1
 
@@ -172,8 +188,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
             for a in range(0, len(rows), 1000):
                 part = rows[a : a + 1000]
                 at, cosine = index.nearest(_weigh([found[i] for i in part], rarity), k)
-                votes = (cosine * np.where(at >= 0, index.labels[at], 0)).sum(axis=1) if len(index.ids) else np.zeros(len(part))
-                out.loc[part, "toxicity"] = (votes + prior_weight * prior) / (cosine.sum(axis=1) + prior_weight)
+                toxic, votes = index.votes(at, cosine)
+                out.loc[part, "toxicity"] = (toxic + prior_weight * prior) / (votes + prior_weight)
                 for i, ids, near in zip(part, at, cosine):
                     out.at[i, "neighbours"], out.at[i, "cosines"] = index.ids[ids[ids >= 0]].tolist(), near[ids >= 0].tolist()
             yield out

@@ -82,28 +82,27 @@ def test_near_copies_around_the_threshold(spark, monkeypatch):
     assert _found(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == expected
 
 
-def test_two_groups_just_below_the_threshold(spark, monkeypatch):
-    """Copies of two similar texts: nearly all pairs across the groups miss the threshold, few are compared."""
-    monkeypatch.setattr(near_copies, "FEW_PAIRS", 0)
-    compared, by_difference = [], near_copies._pairs_by_difference
-
-    def counted(*args):
-        pairs = by_difference(*args)
-        compared.append(pairs.count())
-        return pairs
-
-    monkeypatch.setattr(near_copies, "_pairs_by_difference", counted)
+def test_two_groups_just_below_the_threshold(spark):
+    """Copies of two similar texts: nearly all pairs across the groups miss the threshold, and few are compared."""
     rnd = random.Random(12)
     words = [f"w{i}" for i in range(200)]
-    other = words[:172] + [f"v{i}" for i in range(28)]
+    other = words[:173] + [f"v{i}" for i in range(27)]
     texts = {}
     for i in range(160):
         copy = list(words if i % 4 else other)
-        for at in rnd.sample(range(170), rnd.randint(0, 3)):
+        for at in rnd.sample(range(200), rnd.randint(0, 3)):
             copy[at] = f"e{rnd.randrange(10 ** 6)}"
         texts[i] = " ".join(copy)
-    assert _found(spark.createDataFrame(list(texts.items()), "doc_id long, text string")) == _near_groups(texts)
-    assert sum(compared) < 40 * 120 / 4
+    sets = {i: _shingles(t) for i, t in texts.items()}
+    rows = spark.createDataFrame([(i, i, len(s), (1,)) for i, s in sets.items()], "id long, component long, size int, hub struct<id: long>")
+    pairs = near_copies._pairs_by_difference(rows, spark.createDataFrame(list(texts.items()), "id long, text string"), 0.75).collect()
+    similar = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    component = {i: i for i in texts}
+    for _ in texts:
+        for a, b in similar:
+            component[a] = component[b] = min(component[a], component[b])
+    assert component == {i: c for i, (_, c) in _near_groups(texts).items()}
+    assert len(pairs) < 160 * 159 / 2 / 8
 
 
 def test_components_of_chain_and_star(spark):

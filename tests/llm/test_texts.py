@@ -167,3 +167,44 @@ def test_pipeline_with_repeated_rows_and_missing_ids(spark, tmp_path):
     assert sorted(((r.doc_id, r.text) for r in found), key=str) == sorted(
         [(1, text(0)), (None, text(100)), (7, text(200) + " more"), (9, text(300)), (5, text(400))], key=str)
     assert sum(r["size"] for r in found) == found[0].source_size
+
+
+def test_pipeline_with_clashing_columns(spark, tmp_path):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(i, f"{i} " * 30, "a", -1.0, "s", 7, 8, 9) for i in range(5)],
+                                 "doc_id long, text string, source string, toxicity double, size string, row_id int, row int, rest int")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "w1 w2 w3")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = docs
+    for _, step in corpus_pipeline.STAGES:
+        kept = step(spark, kept, str(tmp_path))
+    # The mix's own size replaces the column of that name; all others stay as they were.
+    assert kept.columns == ["doc_id", "text", "source", "toxicity", "row_id", "row", "rest", "size", "source_size", "target", "taken"]
+    assert {(r.toxicity, r.row_id, r.row, r.rest, r["size"]) for r in kept.collect()} == {(-1.0, 7, 8, 9, 30)} and kept.count() == 5
+
+
+def test_toxicity_does_not_depend_on_ids(spark):
+    """Forty equal examples, half of them toxic, share the votes however they are numbered."""
+    texts = ["Nasty one"] * 40 + [f"Nasty and horrid {i}" for i in range(60)] + [f"word{i} plain" for i in range(200)] + ["nasty one"] * 3
+    toxic = [i % 2 for i in range(40)] + [1] * 60 + [0] * 200
+
+    def scores(ids: list[int]) -> list[float]:
+        # Different spacing keeps equal examples apart; their terms are the same.
+        docs = spark.createDataFrame([(i, t + " " * k) for k, (i, t) in enumerate(zip(ids, texts))], "doc_id long, text string")
+        found = toxicity.score_toxicity(docs, spark.createDataFrame(list(zip(ids, toxic)), "doc_id long, toxic int"), min_z=3.0)
+        by_id = {r.doc_id: r.toxicity for r in found.collect()}
+        return [round(by_id[i], 6) for i in ids]
+
+    halves = [i for i in range(40) if i % 2] + [i for i in range(40) if i % 2 == 0]
+    other = [halves.index(i) for i in range(40)] + list(range(40, len(texts)))
+    first = scores(list(range(len(texts))))
+    assert first == scores(other) == scores(list(range(len(texts)))[::-1]) and 0.3 < first[-1] < 0.7
+
+
+def test_benchmark_blocks_and_repeated_ids(spark):
+    text = lambda a: " ".join(f"w{i}" for i in range(a, a + 25))
+    docs = spark.createDataFrame([(1, text(0)), (1, text(100)), (None, text(100)), (None, text(200)), (2, f"{text(0)} {text(100)}"), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, text(0)), (8, text(100)), (9, text(5))], "item_id long, text string")
+    found = lambda size: sorted(((r.doc_id, r.n_words, r.n_hit, tuple(sorted(r.item_ids))) for r in contamination.find_passages(docs, items, block_bytes=size).collect()), key=str)
+    assert found(30) == found(64_000_000) and len(found(30)) == 6
