@@ -9,71 +9,30 @@ it back, so a lost executor never repeats an earlier step.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loanmart.llm import contamination, exact_copies, mixing, near_copies, toxicity
+from loanmart.llm import stages
 from loanmart.llm.queries import learning_labels, read
 from loanmart.sources.storage import stage
 
 
-#: Column that tells rows apart while a stage runs.
-ROW = "row_id"
-
-
-def _numbered(docs: DataFrame, spark: SparkSession) -> DataFrame:
-    """``docs`` with a stored unique number per row: ids may be missing or repeated."""
-    return stage(docs.withColumn(ROW, F.monotonically_increasing_id()), spark, "rows")
-
-
-def _by_row(rows: DataFrame) -> DataFrame:
-    """The rows with their number in place of their id, as the operators need unique ids."""
-    return rows.withColumn("doc_id", F.col(ROW)).drop(ROW)
-
-
-def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``rows`` without the rejected row numbers (column doc_id), and without their own."""
-    return rows.join(rejected.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*[c for c in rows.columns if c != ROW])
-
-
-def _surplus(rows: DataFrame, groups: DataFrame, best: F.Column) -> DataFrame:
-    """All row numbers of ``groups`` (doc_id, group) but the ``best`` of each group."""
-    several = groups.join(rows.select(F.col(ROW).alias("doc_id"), F.col("doc_id").alias("id")), "doc_id")
-    return groups.join(several.groupBy("group").agg(best.alias("doc_id")).select("doc_id"), "doc_id", "left_anti")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below one half."""
-    scored = toxicity.score_toxicity(docs, learning_labels(read(spark, sf_dir, "labels")))
-    return scored.where("toxicity < 0.5").select(*docs.columns)
+    return stages.without_toxic(spark, docs, learning_labels(read(spark, sf_dir, "labels")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts: the one with the largest id."""
-    rows = _numbered(docs, spark)
-    groups = exact_copies.find_copies(_by_row(rows)).where("group_size > 1").select("doc_id", F.col("keep_id").alias("group"))
-    return _without(rows, _surplus(rows, stage(groups, spark, "groups"), F.max(F.struct("id", "doc_id"))["doc_id"]))
+    return stages.without_copies(spark, docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id; a missing id is the largest."""
-    rows = _numbered(docs, spark)
-    groups = near_copies.group_near_copies(_by_row(rows)).select("doc_id", F.col("component_id").alias("group"))
-    return _without(rows, _surplus(rows, stage(groups, spark, "groups"), F.min(F.struct(F.isnull("id"), "id", "doc_id"))["doc_id"]))
+    return stages.without_near_copies(spark, docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    rows = _numbered(docs, spark)
-    return _without(rows, contamination.find_passages(_by_row(rows), read(spark, sf_dir, "benchmark")).where("n_hit > 0"))
+    return stages.without_benchmark(spark, docs, read(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with their size in words, their source's size and target, and the words that
-    the mix takes of each."""
-    rows = _numbered(docs, spark)
-    # Without an id, the text decides on a row's place, so reruns agree.
-    placed = rows.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
-    return rows.join(mixing.mix_sources(placed, row=ROW).drop("doc_id"), ROW).drop(ROW)
+    return stages.with_mix(spark, docs)
 
 
 STAGES = [
