@@ -115,13 +115,22 @@ def _set_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
             yield batch, [np.concatenate([shingle_sets(data, offsets) + (np.uint64(row) << _HASH_BITS) for row, data, offsets in arrays.text_slices(batch.column(c))]) for c in (2, 3)]
 
 
-def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row (id, hub, shingle) for each shingle that only one text of a pair has."""
-    for batch, sets in _set_pairs(batches):
-        keys = np.setxor1d(*sets, assume_unique=True)
-        rows = pa.array((keys >> _HASH_BITS).astype(np.int64))
-        hashes = (keys & ((np.uint64(1) << _HASH_BITS) - np.uint64(1))).view(np.int64)
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(hashes)], ["id", "hub", "shingle"])
+def _differences(ratio: float):
+    """Reads pairs (id, hub, text, text of the hub, component, size). Gives a row for each shingle that only one of
+    them has, and one without a shingle; all carry the text's slack: ``ratio`` of its size less its differences."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, sets in _set_pairs(batches):
+            keys = np.setxor1d(*sets, assume_unique=True)
+            row = (keys >> _HASH_BITS).astype(np.int64)
+            slack = batch.column(5).to_numpy() * ratio - np.bincount(row, minlength=batch.num_rows) + 1e-6
+            row = np.append(row, np.arange(batch.num_rows))
+            hashes = pa.array((keys & ((np.uint64(1) << _HASH_BITS) - np.uint64(1))).view(np.int64))
+            own = [batch.column(c).take(pa.array(row)) for c in (0, 1, 4, 5)]
+            yield pa.RecordBatch.from_arrays([*own, pa.array(slack[row]), pa.concat_arrays([hashes, pa.nulls(batch.num_rows, pa.int64())])],
+                                             ["id", "hub", "component", "size", "slack", "shingle"])
+
+    return compare
 
 
 def _pairs_by_difference(rows: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -134,18 +143,18 @@ def _pairs_by_difference(rows: DataFrame, texts: DataFrame, threshold: float) ->
     from it in places of their own, so few pairs do.
     """
     spark, ratio = texts.sparkSession, (1 - threshold) / (1 + threshold)
-    members = stage(rows.select("id", "component", "size", F.col("hub.id").alias("hub")).distinct(), spark, "members")
-    both = members.where("id != hub").join(texts.withColumnRenamed("text", "text_a"), "id").join(texts.select(F.col("id").alias("hub"), F.col("text").alias("text_b")), "hub")
-    differences = stage(both.select("id", "hub", "text_a", "text_b").mapInArrow(_differences, "id long, hub long, shingle long"), spark, "differences")
-    counted = members.join(differences.groupBy("id", "hub").agg(F.count("*").alias("n")), ["id", "hub"], "left").na.fill(0, ["n"])
-    counted = stage(counted.withColumn("slack", F.col("size") * ratio - F.col("n") + 1e-6), spark, "slacks")
-    most = counted.groupBy("hub").agg(F.max_by(F.struct("id", "component", "slack"), F.struct("slack", "id")).alias("best"))
-    sure = counted.join(most, "hub").where("component != best.component and slack + best.slack >= 0").select(F.col("id").alias("a"), F.col("best.id").alias("b"))
-
-    common = differences.groupBy("hub", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    members = stage(rows.select("id", F.col("hub.id").alias("hub"), "component", F.col("size").cast("long").alias("size")).distinct(), spark, "members")
+    both = members.join(texts.withColumnRenamed("text", "text_a"), "id").join(texts.select(F.col("id").alias("hub"), F.col("text").alias("text_b")), "hub")
+    found = both.select("id", "hub", "text_a", "text_b", "component", "size").mapInArrow(_differences(ratio), "id long, hub long, component long, size long, slack double, shingle long")
+    found = stage(found, spark, "differences")
+    slacks, differences = found.where("shingle is null"), found.where("shingle is not null")
+    most = slacks.groupBy("hub").agg(F.max_by(F.struct("id", "component", "slack"), F.struct("slack", "id")).alias("best"))
+    sure = slacks.join(most, "hub").where("component != best.component and slack + best.slack >= 0").select(F.col("id").alias("a"), F.col("best.id").alias("b"))
+
+    # Differences within one component come first of all; they take their places but find nothing.
+    common = differences.groupBy("hub", "shingle").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     own = Window.partitionBy("id", "hub")
-    # Differences of one text only come first of all; they take their places but find nothing.
-    placed = stage(differences.join(common, ["hub", "shingle"]).join(counted, ["id", "hub"]).withColumn(
+    placed = stage(differences.join(common.drop("low", "high"), ["hub", "shingle"]).withColumn(
         "left_after", F.count("*").over(own) - F.row_number().over(own.orderBy("holders", "shingle")) + 1), spark, "placed")
     lacking = "ceil(-(l.slack + r.slack) / 2)"
     shared = placed.alias("l").join(placed.alias("r"), F.expr(

@@ -31,7 +31,7 @@ class PhraseTrie:
 
     FAN = 64
 
-    def __init__(self, most: int = 500_000, burst: int = 100_000):
+    def __init__(self, most: int = 250_000, burst: int = 100_000):
         self.most, self.burst, self.size = most, burst, 0
         #: (branch of the first word, branch of the second or -1) -> parts of a hash table, its size when last merged
         self.tables: dict[tuple[int, int], tuple[list[pa.Table], int]] = {}

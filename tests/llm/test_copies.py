@@ -94,15 +94,12 @@ def test_two_groups_just_below_the_threshold(spark):
             copy[at] = f"e{rnd.randrange(10 ** 6)}"
         texts[i] = " ".join(copy)
     sets = {i: _shingles(t) for i, t in texts.items()}
-    rows = spark.createDataFrame([(i, i, len(s), (1,)) for i, s in sets.items()], "id long, component long, size int, hub struct<id: long>")
+    start = {i: int(i % 4 > 0) for i in texts}  # each group hangs together already
+    rows = spark.createDataFrame([(i, start[i], len(s), (1,)) for i, s in sets.items()], "id long, component long, size int, hub struct<id: long>")
     pairs = near_copies._pairs_by_difference(rows, spark.createDataFrame(list(texts.items()), "id long, text string"), 0.75).collect()
     similar = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
-    component = {i: i for i in texts}
-    for _ in texts:
-        for a, b in similar:
-            component[a] = component[b] = min(component[a], component[b])
-    assert component == {i: c for i, (_, c) in _near_groups(texts).items()}
-    assert len(pairs) < 160 * 159 / 2 / 8
+    linked = any(100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) for a in sets for b in sets if start[a] < start[b])
+    assert linked == bool(similar) and len(pairs) < 40 * 120 / 8
 
 
 def test_components_of_chain_and_star(spark):
