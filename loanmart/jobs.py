@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart import config
-from loanmart.plans import bronze_checks, contracts, interface, loan_book, loan_history, recon, satellites, source_checks
+from loanmart.plans import bronze_checks, contracts, credit_risk, interface, loan_book, loan_history, quarantine, recon, satellites, source_checks
 from loanmart.plans import history as hist
 from loanmart.sources import storage
 from loanmart.sources.bronze import load_current, path_exists, read_bronze
@@ -447,6 +447,32 @@ def customer_peak_exposure(spark: SparkSession, bronze_root: str, as_of: _dt.dat
     return loan_book.customer_peak_exposure(load_current(spark, bronze_root, "ld_loans", as_of))
 
 
+# --- credit risk -------------------------------------------------------------------------
+
+def loan_debt_groups(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Every contract in a debt group by days overdue, raised to the worst group of its customer."""
+    lay = Layer(spark, bronze_root, as_of)
+    return credit_risk.loan_debt_groups(lay.current("crb_ledger"), lay.ar_dlq_smy, as_of)
+
+
+def connected_borrowers(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Customers connected through shared credit facilities, with each group's total balance."""
+    c = Layer(spark, bronze_root, as_of).current
+    return credit_risk.connected_borrowers(c("ld_loans"), c("loan_disbursement"), c("crb_ledger"))
+
+
+def restructured_loans(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Restructured live loans with their number of restructurings, interest relief and balance."""
+    c = Layer(spark, bronze_root, as_of).current
+    return credit_risk.restructured_loans(c("ld_loans"), c("los_terms"), c("crb_ledger"))
+
+
+def unreadable_values(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, quarantine_root: str | None = None) -> DataFrame:
+    """Source values that typed tables would turn into NULL. Their rows are kept under ``quarantine_root``."""
+    root = quarantine_root or storage.new_folder(spark, "quarantine")
+    return quarantine.unreadable_values(_cur(spark, bronze_root, as_of, quarantine.TABLES), root, as_of)
+
+
 # --- history ---------------------------------------------------------------------------
 
 def loan_history_all_days(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, history_root: str | None = None) -> DataFrame:
