@@ -6,7 +6,8 @@ import random
 from collections import defaultdict
 from hashlib import sha256
 
-from loanmart.llm import components, exact_copies, near_copies, passages, suffixes, windows
+from loanmart.llm import exact_copies, near_copies, passages, suffixes, windows
+from loanmart.operators import components
 
 
 def test_exact_copies(documents, rows, nothing):
