@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from functools import cached_property
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,12 +62,14 @@ class Layer:
         self.spark, self.root, self.as_of, self.run_ts = spark, bronze_root, as_of, run_ts
         self._cur: dict[str, DataFrame] = {}
         self._stored: dict[str, DataFrame] = {}
+        self._storing = RLock()
 
     def stored(self, name: str) -> DataFrame:
-        """Silver table ``name`` written once to the shared folder and read back."""
-        if name not in self._stored:
-            self._stored[name] = storage.stage(getattr(self, name), self.spark, name)
-        return self._stored[name]
+        """Silver table ``name`` written once to the shared folder and read back, also when several threads need it."""
+        with self._storing:
+            if name not in self._stored:
+                self._stored[name] = storage.stage(getattr(self, name), self.spark, name)
+            return self._stored[name]
 
     def current(self, name: str) -> DataFrame:
         if name not in self._cur:
@@ -318,6 +321,14 @@ def intf_from_balances(spark: SparkSession, bronze_root: str, as_of: _dt.date =
     )
 
 
+def intf_with_repeats(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
+    """Interface export with the number of rows that each line stands for when every match of every lookup counts."""
+    lay = Layer(spark, bronze_root, as_of, run_ts)
+    st = lay.stored
+    return interface.intf_with_repeats(st("loan_ar"), lay.ar_bal, lay.loan_ar_prfl, lay.ar_rate_hist, st("ar_dlq_smy"), lay.interest_totals,
+                                       lay.exg_rate, lay.ou, as_of, run_ts)
+
+
 def duplicate_ar_ids(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Contract ids that occur more than once in the contract master or profile."""
     lay = Layer(spark, bronze_root, as_of)
@@ -561,6 +572,11 @@ def rate_hist_scd2(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_O
                                 _previous(as_of, previous), as_of, spark, "rate_hist", stored)
 
 
+def rate_overlap_periods(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, stored: DataFrame | None = None) -> DataFrame:
+    """Periods in which a contract has several rates at once, in the rate history of ``rate_hist_scd2``."""
+    return hist.overlap_periods(rate_hist_scd2(spark, bronze_root, as_of, stored=stored), ["AR_CODE"])
+
+
 def loan_ar_schema_check(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
     """Contract master and loan dimension against their declared columns, types and non-null flags."""
     lay = Layer(spark, bronze_root, as_of, run_ts)

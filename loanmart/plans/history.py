@@ -143,6 +143,22 @@ def validity_overlaps(history: DataFrame, keys: Sequence[str], eff: str = EFF, e
     return versions.join(other, cond & first & overlap, "inner").select(*keys, eff, exp, "OTHER_EFF_DT", "OTHER_EXP_DT")
 
 
+def overlap_periods(history: DataFrame, keys: Sequence[str], eff: str = EFF, exp: str = EXP) -> DataFrame:
+    """The periods in which a key has more than one valid version, and how many at most (MAX_VERSIONS).
+
+    Unlike ``validity_overlaps`` this makes no pairs, so it holds for badly damaged histories. Starts and ends are
+    summed per day and swept in order: a key has at most one row per calendar day, and any number of equal
+    intervals gives one period. Intervals without a day don't count.
+    """
+    change = lambda day, n: F.struct(F.col(day).alias("DAY"), F.lit(n).alias("N"))
+    events = history.where(F.col(eff) < F.col(exp)).select(*keys, F.explode(F.array(change(eff, 1), change(exp, -1))).alias("E"))
+    own = Window.partitionBy(*keys).orderBy("DAY")
+    levels = events.groupBy(*keys, "E.DAY").agg(F.sum("E.N").alias("N")).withColumn("DEPTH", F.sum("N").over(own)).withColumn("UNTIL", F.lead("DAY").over(own))
+    deep = levels.where("DEPTH > 1").withColumn("BEGINS", F.coalesce(F.lag("UNTIL").over(own) != F.col("DAY"), F.lit(True)).cast("int"))
+    periods = deep.withColumn("PERIOD", F.sum("BEGINS").over(own)).groupBy(*keys, "PERIOD")
+    return periods.agg(F.min("DAY").alias("OVERLAP_FROM"), F.max("UNTIL").alias("OVERLAP_TO"), F.max("DEPTH").alias("MAX_VERSIONS")).drop("PERIOD")
+
+
 # --- branches ------------------------------------------------------------------------
 
 def branch_scd1(

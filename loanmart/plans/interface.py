@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from loanmart import config
 from loanmart.functions import columns as C
-from loanmart.operators.relational import join_bridge, or_bridge
+from loanmart.operators.relational import join_bridge, left_lookup, or_bridge
+from loanmart.plans import satellites
 
 AS_OF = config.DEFAULT_AS_OF
 RUN_TS = config.DEFAULT_RUN_TS
@@ -33,9 +34,9 @@ def _bridge(contracts: DataFrame, sat: DataFrame, right_id: str, right_code: str
     return or_bridge(contracts, sat, [("AR_ID", right_id), ("AR_CODE", right_code)], prefix)
 
 
-def _project(df: DataFrame, as_of: _dt.date, run_ts: _dt.datetime) -> DataFrame:
+def _project(df: DataFrame, as_of: _dt.date, run_ts: _dt.datetime, *more: str) -> DataFrame:
     """Map the joined row (b_ contract, a_ balance, c_ profile, d_ rate, e1_ days, k_ interest)
-    to the interface columns."""
+    to the interface columns, and keep the columns ``more``."""
     zero_s = F.lit("0")
     null_s = C.typed_null("string")
     day = C.date_lit(as_of)
@@ -93,6 +94,7 @@ def _project(df: DataFrame, as_of: _dt.date, run_ts: _dt.datetime) -> DataFrame:
         zero_s.alias("ODUE_PE_AMT"),
         zero_s.alias("ODUE_PS_AMT"),
         C.ts_lit(run_ts).alias("SYS_UDT_DT"),
+        *more,
     )
 
 
@@ -169,3 +171,44 @@ def intf_from_balances(
         found = _prefixed(table, prefix, cols).distinct()
         df = df.join(found, df["a_AR_ID"] == found[prefix + key], how)
     return _project(df, as_of, run_ts)
+
+
+def _counted(df: DataFrame, columns: list[str], name: str) -> DataFrame:
+    return df.groupBy(*columns).agg(F.count("*").cast("decimal(38,0)").alias(name))
+
+
+def _counted_bridge(b: DataFrame, lookup: DataFrame, columns: list[str], prefix: str) -> DataFrame:
+    """The distinct values of ``columns`` that each contract key matches by id or code, and how many rows hold them."""
+    matches = _bridge(b, _counted(lookup, [*KEYS, *columns], "N"), *KEYS, prefix)
+    return matches.groupBy(*[prefix + c for c in ("K_AR_ID", "K_AR_CODE", *columns)]).agg(F.sum(prefix + "N").alias(prefix + "N"))
+
+
+def intf_with_repeats(
+    contracts: DataFrame, balances: DataFrame, profiles: DataFrame, rates: DataFrame, overdue: DataFrame, interest: DataFrame,
+    exchange_rates: DataFrame, branches: DataFrame, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS,
+) -> DataFrame:
+    """Interface export with the number of rows (N_ROWS) that each line stands for when every match of every lookup counts.
+
+    A plain join by id or code repeats a contract once per matching balance, profile, rate and delinquency row, exchange
+    rate and branch. Here equal matches are counted first and only their number is carried on, so N_ROWS adds up to the
+    rows of that join, while its repeats are never made. ``overdue`` is the delinquency table.
+    """
+    b = _counted(contracts.select(*KEYS, *[F.col(c).alias("b_" + c) for c in CONTRACT_COLS]), [*KEYS, *["b_" + c for c in CONTRACT_COLS]], "b_N")
+    own = lambda columns: [c for c in columns if c not in KEYS]
+    days = satellites.days_past_due(overdue, as_of).select(*DPD_COLS, F.col("ORIG_AR_ID").alias("ORIG_AR_ID2"))
+    totals = interest.select(*INT_COLS, F.col("ORIG_AR_ID").alias("ORIG_AR_ID2"))
+    df = b
+    for bridge, prefix in (
+        (_bridge(b, days, "ORIG_AR_ID", "ORIG_AR_ID2", "e1_"), "e1_"), (_bridge(b, totals, "ORIG_AR_ID", "ORIG_AR_ID2", "k_"), "k_"),
+        (_counted_bridge(b, overdue, [], "e_"), "e_"), (_counted_bridge(b, rates, own(RATE_COLS), "d_"), "d_"),
+        (_counted_bridge(b, balances, own(BAL_COLS), "a_"), "a_"),
+    ):
+        df = join_bridge(df, bridge, KEYS, prefix)
+    df = left_lookup(df, _counted(_prefixed(profiles, "c_", PRFL_COLS), ["c_" + c for c in PRFL_COLS], "c_N"), [("AR_ID", "c_AR_ID")])
+    df = left_lookup(df, _counted(_prefixed(exchange_rates, "f_", ["FRST_CCY_CODE"]), ["f_FRST_CCY_CODE"], "f_N"), [("b_CCY_CODE", "f_FRST_CCY_CODE")], spread_by=KEYS)
+    df = df.withColumn("OU", F.coalesce("a_OU_CODE", "c_OU_CODE"))
+    df = left_lookup(df, _counted(_prefixed(branches, "i_", ["OU_CODE"]), ["i_OU_CODE"], "i_N"), [("OU", "i_OU_CODE")], spread_by=KEYS)
+    repeats = F.col("b_N")
+    for prefix in ("a_", "c_", "d_", "e_", "f_", "i_"):
+        repeats = (repeats * F.coalesce(F.col(prefix + "N"), F.lit(1))).cast("decimal(38,0)")
+    return _project(df.withColumn("N_ROWS", repeats), as_of, run_ts, "N_ROWS")

@@ -254,18 +254,18 @@ def refresh_all(
 
     Each table is written once and read back, so downstream tables start from
     stored files (short lineage, and lost executors only recompute from the
-    last stored table).
+    last stored table). Tables that don't need each other are written at the same time.
+    When one fails, the others are stored, and the run ends without an audit.
     """
     from loanmart.jobs import Layer
 
     lay = Layer(spark, bronze_root, as_of, run_ts)
-    stored = {name: store_table(getattr(lay, name), spark, warehouse_root, name, as_of) for name in SILVER_TABLES}
-    days = satellites.days_past_due(stored["ar_dlq_smy"], as_of)
-    totals = satellites.interest_totals(stored["ast_ar_int_smy"])
-    intf = interface.intf_loan_ar(
-        stored["loan_ar"], stored["ar_bal"], stored["loan_ar_prfl"], stored["ar_rate_hist"], days, totals, as_of, run_ts,
+    tables = {name: ((), lambda name=name: getattr(lay, name)) for name in SILVER_TABLES}
+    tables["intf_loan_ar"] = (
+        ("loan_ar", "ar_bal", "loan_ar_prfl", "ar_rate_hist", "ar_dlq_smy", "ast_ar_int_smy"),
+        lambda loan, balances, profiles, rates, overdue, ast: interface.intf_loan_ar(
+            loan, balances, profiles, rates, satellites.days_past_due(overdue, as_of), satellites.interest_totals(ast), as_of, run_ts),
     )
-    store_table(intf, spark, warehouse_root, "intf_loan_ar", as_of)
-    dim = contracts.dim_loan_ar(stored["loan_ar"], stored["loan_ar_prfl"], as_of, run_ts)
-    store_table(dim, spark, warehouse_root, "dim_loan_ar", as_of)
+    tables["dim_loan_ar"] = (("loan_ar", "loan_ar_prfl"), lambda loan, profiles: contracts.dim_loan_ar(loan, profiles, as_of, run_ts))
+    storage.store_together(spark, tables, lambda df, name: store_table(df, spark, warehouse_root, name, as_of))
     return audit_stored(spark, bronze_root, warehouse_root, as_of, run_ts, gate)

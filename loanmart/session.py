@@ -1,7 +1,7 @@
 """Session settings the jobs are designed for.
 
 ``recommended_conf`` lists the settings that matter for correctness (UTC
-session time zone, dynamic partition overwrite) and for scale (adaptive
+session time zone, dynamic partition overwrite) and for scale (fair scheduling of tables written at the same time, adaptive
 execution with skew-join splitting and partition coalescing, scan and shuffle
 partition sizes). Apply them with ``SparkSession.builder.config(map=...)`` or in
 the cluster's defaults.
@@ -23,6 +23,7 @@ def recommended_conf(shuffle_partitions: int = 2000, max_partition_mb: int = 256
     mb = f"{max_partition_mb}m"
     return {
         "spark.sql.session.timeZone": "UTC",
+        "spark.scheduler.mode": "FAIR",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

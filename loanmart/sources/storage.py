@@ -11,8 +11,10 @@ when it is unset.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -114,3 +116,36 @@ def discard(df: DataFrame, spark: SparkSession) -> None:
 def _delete(spark: SparkSession, folder: str) -> None:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+class TableNotStored(Exception):
+    """A table that could not be stored, or that is built on one."""
+
+
+def store_together(
+    spark: SparkSession, tables: Mapping[str, tuple[Sequence[str], Callable[..., DataFrame]]], store: Callable[[DataFrame, str], DataFrame]
+) -> dict[str, DataFrame]:
+    """Build and store several tables at the same time and return them as stored.
+
+    ``tables`` gives each table the tables that it is built on, which come before it, and a function that takes those
+    as stored. Each is written from a thread and scheduler pool of its own; with ``spark.scheduler.mode=FAIR`` small
+    tables don't wait for large ones. A table that fails stops only those built on it; once the others are stored, all
+    failures are raised together.
+    """
+    running: dict[str, Future] = {}
+
+    def run(name: str, needs: Sequence[str], build: Callable[..., DataFrame]) -> DataFrame:
+        missing = [n for n in needs if running[n].exception()]
+        if missing:
+            raise TableNotStored(f"{name} needs {', '.join(missing)}")
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
+        return store(build(*[running[n].result() for n in needs]), name)
+
+    # One thread per table: those that wait for others never keep them from running.
+    with ThreadPoolExecutor(len(tables)) as threads:
+        for name, (needs, build) in tables.items():
+            running[name] = threads.submit(inheritable_thread_target(spark)(run), name, needs, build)
+    failed = {name: table.exception() for name, table in running.items() if table.exception()}
+    if failed:
+        raise ExceptionGroup(f"not stored: {', '.join(failed)}", list(failed.values()))
+    return {name: table.result() for name, table in running.items()}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,3 +72,21 @@ def test_type2_merge_refuses_repeated_keys_and_past_days(spark):
         history.scd2_merge(stored, rows(("a", "2"), ("a", "3")), ["k"], ["v"], DAY2).collect()
     with pytest.raises(Exception, match="from after"):
         history.scd2_merge(stored, rows(("a", "1")), ["k"], ["v"], DAY1 - dt.timedelta(days=1)).collect()
+
+
+def test_overlap_periods_of_damaged_histories(spark):
+    """Made-up versions: 100,000 equal ones of one key, and random ones against a count per day."""
+    rnd = random.Random(2)
+    day = lambda n: DAY1 + dt.timedelta(n)
+    rows = [(rnd.choice(["a", "b", "c", None]), a := rnd.randrange(60), a + rnd.randrange(-1, 6)) for _ in range(60)]
+    expected = []
+    for key in {k for k, *_ in rows}:
+        depth = [sum(k == key and a <= n < b for k, a, b in rows) for n in range(70)]
+        for deep, run in groupby(range(70), key=lambda n: depth[n] > 1):
+            if deep:
+                run = list(run)
+                expected.append((key, day(run[0]), day(run[-1] + 1), max(depth[n] for n in run)))
+    some = spark.createDataFrame([(k, day(a), day(b)) for k, a, b in rows], "K string, SYS_EFF_DT date, SYS_EXP_DT date")
+    equal = spark.range(100_000).select(F.lit("hot"), F.lit(DAY1), F.lit(OPEN))
+    found = history.overlap_periods(some.union(equal), ["K"]).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted([*expected, ("hot", DAY1, OPEN, 100_000)], key=repr)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,3 +45,23 @@ def test_rerun_replaces_the_date(spark, data_dir):
     with pytest.raises(AuditFailed):
         jobs.audit_stored(spark, folder, wh, day2)
     assert dimension_status()[missing] == "FAIL"
+
+
+def test_a_failed_table_stops_only_those_built_on_it(spark):
+    root = tempfile.mkdtemp(prefix="together-")
+    running = Barrier(2, timeout=60)
+
+    def store(df, name):
+        if name in ("a", "b"):  # both must be under way at the same time
+            running.wait()
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    number = lambda n: lambda: spark.range(n)
+    broken = lambda: spark.range(1).select(F.raise_error(F.lit("made-up failure")))
+    tables = {"a": ((), number(2)), "b": ((), number(3)), "bad": ((), broken), "c": (("a", "b"), lambda a, b: a.union(b)),
+              "d": (("c", "bad"), lambda c, bad: c), "e": (("d",), lambda d: d)}
+    with pytest.raises(ExceptionGroup, match="not stored: bad, d, e"):
+        storage.store_together(spark, tables, store)
+    assert set(os.listdir(root)) - {"bad"} == {"a", "b", "c"}
+    assert spark.read.parquet(f"{root}/c").count() == 5
