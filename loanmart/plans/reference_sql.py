@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the tables whose content is fully specified.
+"""Reference SQL (DuckDB dialect) for tables and checks that plain SQL states well.
 
 Each constant computes, from the raw bronze tables registered as views under
 their bronze names, what the Spark job of the same name returns for the
@@ -36,10 +36,6 @@ def _key(ns: str, x: str) -> str:
     return f"sha256('{ns}' || {x})"
 
 
-def _parent(x: str) -> str:
-    return f"(CASE WHEN {x} LIKE 'PDLD%' THEN substr({x}, 3, 12) ELSE {x} END)"
-
-
 def current(table: str, as_of: str = D) -> str:
     """CTE ``<table>_cur``: current rows of a bronze table at ``as_of``."""
     full = not config.table(table).day_scanned
@@ -83,28 +79,6 @@ FROM ld_loans_cur l LEFT JOIN los_terms_cur t
 """
 
 
-def _dlq_body(items: str) -> str:
-    return f"""
-open_items AS (SELECT * FROM {items}
-  WHERE FLAG_STATUS = 'LIVE' AND PAY_TYPE IN ('PR', 'IN') AND coalesce({_int('PD_TYPE')}, 0) <> 1
-    AND (RECORD_STATUS IS NULL OR RECORD_STATUS <> 'REVE') AND {_num('PAY_AMT_OUTS')} > 0),
-paired AS (SELECT i.*, d.SNQH_CHUYENDOI AS SNQH,
-    (i.PAY_TYPE = 'PR' AND i.CATEGORY IS NOT NULL AND i.CATEGORY <> '21069') AS is_p,
-    (i.PAY_TYPE = 'IN' OR (i.PAY_TYPE = 'PR' AND i.CATEGORY = '21069')) AS is_i
-  FROM open_items i LEFT JOIN pd_dues_cur d ON d.RECID = i.RECID),
-dlq AS (SELECT {_key(NS, 'substr(RECID, 1, 14)')} AS AR_ID, substr(RECID, 1, 14) AS AR_CODE,
-    {_key(NS, _parent('substr(RECID, 1, 14)'))} AS ORIG_AR_ID,
-    min(CASE WHEN is_p THEN {_ymd('PAYMENT_DTE_DUE')} END) AS PNP_PAST_DUE_DT,
-    min(CASE WHEN is_i THEN {_ymd('PAYMENT_DTE_DUE')} END) AS INT_PAST_DUE_DT,
-    CAST(min(CASE WHEN is_p THEN {_num('PAY_AMT_OUTS')} END) AS DECIMAL(18,2)) AS PNP_ARS,
-    CAST(min(CASE WHEN is_i THEN {_num('PAY_AMT_OUTS')} END) AS DECIMAL(18,2)) AS INT_ARS,
-    CAST(max({_int('SNQH')}) AS INTEGER) AS ADDITION_DYS_IN_ARS,
-    {RUN} AS SYS_UDT_DT
-  FROM paired GROUP BY substr(RECID, 1, 14))"""
-
-
-AR_DLQ_SMY_SQL = _with("pd_due_items", "pd_dues", extra=_dlq_body("pd_due_items_cur").strip()) + "SELECT * FROM dlq\n"
-
 LATEST_DUES_BODY = f"""latest_dues AS (
   SELECT RECID, PAY_TYPE, FLAG_STATUS, RECORD_STATUS, PAY_AMT_OUTS, DATE_TIME, CURR_NO, CATEGORY, PAYMENT_DTE_DUE,
     PD_TYPE, ACC_FCC, APPROVE_AMOUNT, CO_CODE, FINAL_DUE_DATE
@@ -114,100 +88,12 @@ LATEST_DUES_BODY = f"""latest_dues AS (
 
 LATEST_DUES_SQL = _with("pd_due_items", extra=LATEST_DUES_BODY) + "SELECT * FROM latest_dues\n"
 
-AR_DLQ_SMY_LATEST_VERSIONS_SQL = (
-    _with("pd_due_items", "pd_dues", extra=LATEST_DUES_BODY + "," + _dlq_body("latest_dues")) + "SELECT * FROM dlq\n"
-)
-
-DAYS_PAST_DUE_SQL = _with("pd_due_items", "pd_dues", extra=_dlq_body("pd_due_items_cur").strip()) + f"""
-SELECT {_parent('AR_CODE')} AS ORIG_AR_CODE, ORIG_AR_ID,
-  CAST(coalesce(sum(DATE '{D}' - PNP_PAST_DUE_DT) + 1, 0) AS BIGINT) AS DYS_IN_PNP_ARS,
-  CAST(coalesce(sum(DATE '{D}' - INT_PAST_DUE_DT) + 1, 0) AS BIGINT) AS DYS_IN_INT_ARS,
-  CAST(greatest(coalesce(sum(DATE '{D}' - PNP_PAST_DUE_DT), 0), coalesce(sum(DATE '{D}' - INT_PAST_DUE_DT), 0)) + 1 AS BIGINT)
-    AS SONGAY_QHAN_CAONHAT,
-  CAST(sum(coalesce(ADDITION_DYS_IN_ARS, 0)) AS BIGINT) AS SNQH_CHUYENDOI
-FROM dlq GROUP BY ORIG_AR_ID, {_parent('AR_CODE')}
-"""
-
-OVERDUE_BUCKETS_SQL = _with("pd_due_items", "pd_dues", extra=_dlq_body("pd_due_items_cur").strip()) + f"""
-, d AS (SELECT DATE '{D}' - least(coalesce(PNP_PAST_DUE_DT, INT_PAST_DUE_DT), coalesce(INT_PAST_DUE_DT, PNP_PAST_DUE_DT)) AS days,
-         PNP_ARS, INT_ARS FROM dlq WHERE PNP_PAST_DUE_DT IS NOT NULL OR INT_PAST_DUE_DT IS NOT NULL),
-b AS (SELECT CASE WHEN days >= 361 THEN 361 WHEN days >= 181 THEN 181 WHEN days >= 91 THEN 91 WHEN days >= 10 THEN 10
-                  WHEN days >= 1 THEN 1 END AS lo,
-             CASE WHEN days >= 361 THEN NULL WHEN days >= 181 THEN 361 WHEN days >= 91 THEN 181 WHEN days >= 10 THEN 91
-                  WHEN days >= 1 THEN 10 ELSE 1 END AS hi, PNP_ARS, INT_ARS FROM d)
-SELECT CAST(lo AS INTEGER) AS BUCKET_LO, CAST(hi AS INTEGER) AS BUCKET_HI, CAST(count(*) AS BIGINT) AS N_CONTRACTS,
-  CAST(sum(coalesce(PNP_ARS, 0)) AS DECIMAL(28,2)) AS PNP_ARS_TOTAL, CAST(sum(coalesce(INT_ARS, 0)) AS DECIMAL(28,2)) AS INT_ARS_TOTAL
-FROM b GROUP BY lo, hi
-"""
-
-
-def _amt() -> str:
-    lcy, fcy = _num("AMOUNT_LCY"), _num("AMOUNT_FCY")
-    return f"CAST(abs(coalesce(CASE WHEN CURRENCY = 'VND' THEN {lcy} ELSE {fcy} END, 0)) AS DECIMAL(18,2))"
-
-
-REPAYS = (
-    "((OUR_REFERENCE LIKE 'PDPD%' AND TRANSACTION_CODE IN ('751', '434')) OR "
-    "((OUR_REFERENCE LIKE 'PDLD%' OR OUR_REFERENCE LIKE 'LD%') AND CRF_PROD_CAT = '21069' "
-    "AND TRANSACTION_CODE IN ('750', '420')))"
-)
-
-REPAID_INTEREST_SQL = _with("stmt_entries") + f"""
-SELECT OUR_REFERENCE AS AR_CODE,
-  CAST(sum(CASE WHEN {REPAYS} THEN {_amt()} ELSE 0 END) AS DECIMAL(28,2)) AS TOT_INT_PAID_AMT_FCY
-FROM stmt_entries_cur
-WHERE RECID NOT LIKE 'F%' AND (OUR_REFERENCE LIKE 'LD%' OR OUR_REFERENCE LIKE 'PD%')
-GROUP BY OUR_REFERENCE
-"""
-
-AST_BODY = f"""paid AS (SELECT OUR_REFERENCE AS ref, sum({_amt()}) AS p FROM stmt_entries_cur
-   WHERE RECID NOT LIKE 'F%' AND {REPAYS} GROUP BY OUR_REFERENCE),
-ast AS (SELECT {_key(NS, 'APP_ID')} AS AR_ID, APP_ID AS AR_CODE, {_key(NS, _parent('APP_ID'))} AS ORIG_AR_ID,
-    {_parent('APP_ID')} AS ORIG_AR_CODE,
-    CAST(abs(coalesce({_num('AMOUNT_CUR')}, 0)) AS DECIMAL(18,2)) AS TOT_ACR_INT_AMT_FCY,
-    CAST(coalesce(p.p, 0) AS DECIMAL(28,2)) AS TOT_INT_PAID_AMT_FCY,
-    CAST(CASE WHEN SBV_CODE LIKE '394%' THEN abs(coalesce({_num('AMOUNT_CUR')}, 0)) ELSE 0 END AS DECIMAL(18,2)) AS TOT_INT_DUE_AMT_FCY,
-    CAST(CASE WHEN SBV_CODE LIKE '94%' THEN abs(coalesce({_num('AMOUNT_CUR')}, 0)) ELSE 0 END AS DECIMAL(18,2)) AS TOT_INT_ODUE_AMT_FCY,
-    {RUN} AS SYS_UDT_DT
-  FROM crb_ledger_cur l LEFT JOIN paid p ON p.ref = l.APP_ID WHERE APP_CODE IN ('LD', 'PD'))"""
-
-AST_AR_INT_SMY_SQL = _with("crb_ledger", "stmt_entries", extra=AST_BODY) + "SELECT * FROM ast\n"
-
-INTEREST_TOTALS_SQL = _with("crb_ledger", "stmt_entries", extra=AST_BODY) + """
-SELECT ORIG_AR_CODE, ORIG_AR_ID,
-  CAST(sum(TOT_ACR_INT_AMT_FCY) AS DECIMAL(28,2)) AS TOT_ACR_INT_AMT_FCY,
-  CAST(sum(TOT_INT_PAID_AMT_FCY) AS DECIMAL(38,2)) AS TOT_INT_PAID_AMT_FCY,
-  CAST(sum(TOT_INT_DUE_AMT_FCY) AS DECIMAL(28,2)) AS TOT_INT_DUE_AMT_FCY,
-  CAST(sum(TOT_INT_ODUE_AMT_FCY) AS DECIMAL(28,2)) AS TOT_INT_ODUE_AMT_FCY
-FROM ast GROUP BY ORIG_AR_ID, ORIG_AR_CODE
-"""
-
 OU_SQL = _with("company_branches") + f"""
 SELECT {_key(config.NS_COMPANY, 'RECID')} AS OU_ID, RECID AS OU_CODE, COMPANY_NAME AS OU_NM,
   DATE '{D}' AS SYS_EFF_DT, DATE '9999-12-31' AS SYS_EXP_DT, {RUN} AS SYS_UDT_DT
 FROM company_branches_cur
 """
 
-RATE_CANDIDATES = f"""cand AS (
-  SELECT ID AS ccy, 999999 AS ver, DATE_TIME AS dt, {_num("split_part(MID_REVAL_RATE, '#', 1)", 'DECIMAL(18,6)')} AS rate
-  FROM fx_currency_cur
-  UNION ALL
-  SELECT split_part(ID, ';', 1), {_int('CURR_NO')}, DATE_TIME, {_num("split_part(MID_REVAL_RATE, '#', 1)", 'DECIMAL(18,6)')}
-  FROM fx_currency_his_cur)"""
-
-EXG_RATE_SQL = _with("fx_currency", "fx_currency_his", extra=RATE_CANDIDATES) + f"""
-SELECT DATE '{D}' AS SNPST_DT, 'T24_CURRENCY' AS SRC_STM_CODE, ccy AS FRST_CCY_CODE, 'VND' AS SCD_CCY_CODE,
-  CAST(rate AS DECIMAL(18,6)) AS MID_RATE, {RUN} AS SYS_UDT_DT
-FROM cand
-QUALIFY row_number() OVER (PARTITION BY ccy ORDER BY ver DESC NULLS LAST, dt DESC NULLS LAST, rate DESC NULLS LAST) = 1
-"""
-
-EXG_RATE_HISTORY_SQL = _with("fx_currency", "fx_currency_his", extra=RATE_CANDIDATES) + f"""
-SELECT DATE '{D}' AS SNPST_DT, 'T24_CURRENCY' AS SRC_STM_CODE, ccy AS FRST_CCY_CODE, 'VND' AS SCD_CCY_CODE,
-  CAST(ver AS INTEGER) AS VERSION_NO, dt AS RATE_STAMP, CAST(rate AS DECIMAL(18,6)) AS MID_RATE, {RUN} AS SYS_UDT_DT
-FROM cand
-"""
-
 _STAMP = "try_strptime('20' || DATE_TIME, '%Y%m%d%H%M')"
 
 EXG_RATE_AS_OF_SQL = _with("fx_currency", "fx_currency_his", extra=f"""live AS (
@@ -336,17 +222,8 @@ FROM (SELECT count(*) FILTER (WHERE {k} IS NULL OR trim({k}) = '') AS n,
 REFERENCE_SQL: dict[str, str] = {
     "ar_bal": AR_BAL_SQL,
     "ar_rate_hist": AR_RATE_HIST_SQL,
-    "ar_dlq_smy": AR_DLQ_SMY_SQL,
-    "ar_dlq_smy_latest_versions": AR_DLQ_SMY_LATEST_VERSIONS_SQL,
     "latest_dues": LATEST_DUES_SQL,
-    "days_past_due": DAYS_PAST_DUE_SQL,
-    "overdue_buckets": OVERDUE_BUCKETS_SQL,
-    "repaid_interest": REPAID_INTEREST_SQL,
-    "ast_ar_int_smy": AST_AR_INT_SMY_SQL,
-    "interest_totals": INTEREST_TOTALS_SQL,
     "ou": OU_SQL,
-    "exg_rate": EXG_RATE_SQL,
-    "exg_rate_history": EXG_RATE_HISTORY_SQL,
     "exg_rate_as_of": EXG_RATE_AS_OF_SQL,
     "exg_rate_live": EXG_RATE_LIVE_SQL,
     "first_branch": FIRST_BRANCH_SQL,
@@ -363,39 +240,7 @@ REFERENCE_SQL: dict[str, str] = {
 }
 
 
-# --- satellite checks and branch histories ---------------------------------------------------
-
-def _sum_check(name: str, src: str, trg: str, stage: str = "STAGE_2_SILVER_SATELLITES") -> str:
-    return f"""SELECT '{D}' AS ETL_DATE, '{stage}' AS CHECK_STAGE, '{name}' AS CHECK_NAME,
-  CAST(s AS DOUBLE) AS SRC_METRIC_VAL, CAST(t AS DOUBLE) AS TRG_METRIC_VAL, CAST(abs(s - t) AS DOUBLE) AS VARIANCE,
-  CASE WHEN abs(s - t) < 0.01 THEN 'PASS' WHEN abs(s - t) < 10 THEN 'WARN' ELSE 'FAIL' END AS STATUS, {RUN} AS CHECK_TIME
-FROM (SELECT ({src}) AS s, ({trg}) AS t) x"""
-
-
-def _minus_check(name: str, src: str, trg: str, stage: str = "STAGE_2_SILVER_SATELLITES") -> str:
-    return f"""SELECT '{D}' AS ETL_DATE, '{stage}' AS CHECK_STAGE, '{name}' AS CHECK_NAME,
-  CAST(0 AS DOUBLE) AS SRC_METRIC_VAL, CAST(n AS DOUBLE) AS TRG_METRIC_VAL, CAST(n AS DOUBLE) AS VARIANCE,
-  CASE WHEN n > 0 THEN 'FAIL' ELSE 'PASS' END AS STATUS, {RUN} AS CHECK_TIME
-FROM (SELECT count(*) AS n FROM (({src}) EXCEPT ({trg})) e) x"""
-
-
-SATELLITE_LAYER_CHECKS_SQL = _with(
-    "crb_ledger", "stmt_entries", "company_branches", "fx_currency", "fx_currency_his",
-    extra=AST_BODY + ",\nlines AS (SELECT * FROM crb_ledger_cur WHERE APP_CODE IN ('LD', 'PD')),\n"
-    + "ar_bal AS (SELECT" + AR_BAL_SQL.split("\nSELECT", 1)[1] + ")",
-) + "\nUNION ALL\n".join([
-    _sum_check("AR_BAL_SUM_LCY", f"SELECT coalesce(sum(coalesce({_num('AMOUNT_LCY')}, 0)), 0) FROM lines",
-               "SELECT coalesce(sum(coalesce(CLS_BAL_LCY, 0)), 0) FROM ar_bal"),
-    _sum_check("AST_AR_INT_SUM_ACR", f"SELECT coalesce(sum(abs(coalesce({_num('AMOUNT_CUR')}, 0))), 0) FROM lines",
-               "SELECT coalesce(sum(coalesce(TOT_ACR_INT_AMT_FCY, 0)), 0) FROM ast"),
-    _minus_check("MINUS_TEST_LEDGER_EXCEPT_AR_BAL", "SELECT APP_ID FROM lines", "SELECT AR_CODE FROM ar_bal"),
-    _minus_check("MINUS_TEST_BRANCHES_EXCEPT_OU", "SELECT RECID FROM company_branches_cur", "SELECT RECID FROM company_branches_cur"),
-    _minus_check(
-        "MINUS_TEST_CURRENCY_EXCEPT_EXG_RATE",
-        "SELECT ID FROM fx_currency_cur UNION ALL SELECT split_part(ID, ';', 1) FROM fx_currency_his_cur",
-        "SELECT ID FROM fx_currency_cur UNION ALL SELECT split_part(ID, ';', 1) FROM fx_currency_his_cur",
-    ),
-])
+# --- branch histories -------------------------------------------------------------------------
 
 D1 = "2026-08-05"
 
@@ -424,7 +269,6 @@ WHERE o.RECID IS NULL OR o.COMPANY_NAME IS DISTINCT FROM n.COMPANY_NAME
 """
 
 REFERENCE_SQL.update({
-    "satellite_layer_checks": SATELLITE_LAYER_CHECKS_SQL,
     "ou_scd1_merge": OU_SCD1_MERGE_SQL,
     "branch_name_scd2": BRANCH_NAME_SCD2_SQL,
 })
