@@ -28,6 +28,7 @@ from loanmart.plans import history as hist
 from loanmart.sources import storage
 from loanmart.sources.bronze import load_current, path_exists, read_bronze
 from loanmart.sources.reports import append_report
+from loanmart.sources.views import save_keyed_table
 
 AS_OF = config.DEFAULT_AS_OF
 RUN_TS = config.DEFAULT_RUN_TS
@@ -321,6 +322,19 @@ def intf_from_balances(spark: SparkSession, bronze_root: str, as_of: _dt.date =
     )
 
 
+def intf_from_keyed_tables(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS,
+                           prefix: str = "loan_keyed_") -> DataFrame:
+    """``intf_from_balances`` over catalog tables kept in buckets by contract id, so that its joins need no shuffle.
+
+    The tables, named with ``prefix``, are stored first and serve any further join by contract."""
+    lay = Layer(spark, bronze_root, as_of, run_ts)
+    keyed = lambda table, name, key="AR_ID": save_keyed_table(table, prefix + name, key)
+    return interface.intf_from_balances(
+        keyed(lay.loan_ar, "loan_ar"), keyed(lay.ar_bal, "ar_bal"), keyed(lay.loan_ar_prfl, "loan_ar_prfl"), keyed(lay.ar_rate_hist, "ar_rate_hist"),
+        keyed(lay.days_past_due, "days_past_due", "ORIG_AR_ID"), keyed(lay.interest_totals, "interest_totals", "ORIG_AR_ID"), as_of, run_ts,
+    )
+
+
 def intf_with_repeats(spark: SparkSession, bronze_root: str, as_of: _dt.date = AS_OF, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
     """Interface export with the number of rows that each line stands for when every match of every lookup counts."""
     lay = Layer(spark, bronze_root, as_of, run_ts)

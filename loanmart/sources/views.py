@@ -87,6 +87,16 @@ def create_bronze_tables(spark: SparkSession, bronze_root: str, names: Iterable[
     return created
 
 
-def save_as_table(df: DataFrame, table_name: str) -> None:
-    """Create or replace a catalog table from a query result."""
-    df.write.mode("overwrite").saveAsTable(table_name)
+def save_keyed_table(df: DataFrame, table_name: str, key: str, buckets: int | None = None) -> DataFrame:
+    """Store ``df`` as a catalog table in buckets by ``key``, sorted within each, and return it as stored.
+
+    Tables with the same number of buckets join on their keys without a shuffle or a sort; by default it is the number
+    of shuffle partitions. The files go to a new folder, so whoever still reads the former table can finish. A bucket is
+    read by one task: a key that holds a large share of all rows is better joined without buckets.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Rows are dealt out first, so each bucket is one file.
+    writer = df.repartition(n, key).write.mode("overwrite").format("parquet").bucketBy(n, key).sortBy(key)
+    writer.option("path", storage.new_folder(spark, table_name.replace(".", "_"))).saveAsTable(table_name)
+    return spark.table(table_name)

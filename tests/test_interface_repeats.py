@@ -1,14 +1,17 @@
-"""The interface export's repeat counts against plain OR joins. All rows are made up for the test."""
+"""The interface export's repeat counts against plain OR joins over made-up rows, and its joins over tables in buckets."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from loanmart import jobs
 from loanmart.plans import interface, satellites
+from tests.conftest import rows_of
 
 DAY = dt.date(2026, 8, 6)
 
@@ -48,3 +51,18 @@ def test_counts_equal_the_rows_of_plain_joins(spark):
     for r in lines:
         found[tuple(r)[:-1]] += int(r.N_ROWS)
     assert found == expected and len(lines) < expected.total() / 3
+
+
+def test_tables_in_buckets_join_without_a_shuffle(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    expected = rows_of(jobs.intf_from_balances(spark, folder).collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for _ in range(2):  # a rerun replaces the tables
+            export = jobs.intf_from_keyed_tables(spark, folder, prefix="bucket_test_")
+        plan = export._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert rows_of(export.collect()) == expected and expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
