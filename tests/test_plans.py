@@ -15,7 +15,8 @@ from loanmart.plans.contracts import DIM_COLUMNS, dim_loan_ar
 BUILDERS = [
     "ar_bal", "ar_rate_hist", "ar_dlq_smy", "ou", "exg_rate", "ast_ar_int_smy", "loan_ar", "loan_ar_prfl",
     "intf_loan_ar", "dim_loan_ar", "intf_from_balances", "recon_audit_suite", "rate_change_counts",
-    "validity_overlap_check", "bronze_duplicate_keys", "late_arrival_rows",
+    "validity_overlap_check", "bronze_duplicate_keys", "late_arrival_rows", "loan_debt_groups", "connected_borrowers",
+    "restructured_loans", "unreadable_values", "intf_with_repeats", "rate_overlap_periods",
 ]
 FORBIDDEN = ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
@@ -32,7 +33,7 @@ def test_plan_has_no_slow_operators(spark, data_dir, name):
 
 
 def test_filters_and_pruning_reach_the_scan(spark, data_dir):
-    plan = _plan(jobs.ar_bal(spark, os.path.join(data_dir, "sf0.001")))
+    plan = _plan(jobs.Layer(spark, os.path.join(data_dir, "sf0.001")).ar_bal)  # as built, before it is stored
     assert "PushedFilters: [IsNotNull(ETL_BATCH_ID), LessThanOrEqual(ETL_BATCH_ID,2026-08-06), In(APP_CODE, [LD,PD])" in plan
     assert "ReadSchema: struct<APP_ID:string,APP_CODE:string" in plan
     assert "VAL_DATE" not in plan.split("ReadSchema")[1].split("\n")[0]
