@@ -24,7 +24,7 @@ from loanmart import config
 from loanmart.functions import columns as C
 from loanmart.functions import rules
 from loanmart.operators.ordered import with_previous
-from loanmart.operators.relational import keep_max, left_join_many, left_lookup, or_left_join, top_by
+from loanmart.operators.relational import growing, keep_max, left_join_many, left_lookup, or_left_join, top_by
 from loanmart.sources.bronze import load_current
 
 AS_OF = config.DEFAULT_AS_OF
@@ -103,7 +103,7 @@ def history_only(loans_his: DataFrame, loans: DataFrame) -> DataFrame:
     """History rows whose contract (RECID before ';') is not a live loan; all versions kept."""
     his = loans_his.withColumn("_CODE", C.strip_version("RECID"))
     live = live_codes(loans)
-    return his.join(live, his["_CODE"] == live["_LIVE_CODE"], "left_anti")
+    return his.join(growing(live), his["_CODE"] == live["_LIVE_CODE"], "left_anti")
 
 
 def history_only_contracts(loans_his: DataFrame, loans: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def past_due_only(dues: DataFrame, loans: DataFrame) -> DataFrame:
     """Past-due headers whose 14-character prefix is not a live loan id."""
     d = dues.withColumn("_P14", C.prefix("RECID", 14))
     live = live_codes(loans)
-    return d.join(live, d["_P14"] == live["_LIVE_CODE"], "left_anti")
+    return d.join(growing(live), d["_P14"] == live["_LIVE_CODE"], "left_anti")
 
 
 def closed_contracts(loans_his: DataFrame, loans: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def closed_contracts(loans_his: DataFrame, loans: DataFrame) -> DataFrame:
     latest = keep_max(his.where(F.col("VERSION_NO").isNotNull()), ["AR_CODE"], F.col("VERSION_NO"))
     latest = latest.where(F.col("RECORD_STATUS").isNull() | (F.col("RECORD_STATUS") != F.lit(config.REVERSED)))
     live = live_codes(loans)
-    return latest.join(live, latest["AR_CODE"] == live["_LIVE_CODE"], "left_anti").select(
+    return latest.join(growing(live), latest["AR_CODE"] == live["_LIVE_CODE"], "left_anti").select(
         "AR_CODE", F.col("VERSION_NO").cast("int"), "RECID", "RECORD_STATUS", "STATUS", "CUSTOMER_ID", "CO_CODE",
         "CURRENCY", "AMOUNT", "FIN_MAT_DATE",
     )
@@ -216,7 +216,7 @@ def _product_lookup(inp: ContractInputs) -> DataFrame:
     )
     fac = inp.facilities.select(F.col("ID").alias("_FAC_ID"), F.col("PRODUCT_ID").alias("_PRD"))
     prd = inp.products.select(F.col("ID").alias("_PRD_ID"), F.col("PRODUCT_CODE").alias("_PRODUCT_CODE"))
-    chain = d.join(fac, d["_FAC"] == fac["_FAC_ID"], "left").join(prd, F.col("_PRD") == prd["_PRD_ID"], "left")
+    chain = d.join(growing(fac), d["_FAC"] == fac["_FAC_ID"], "left").join(prd, F.col("_PRD") == prd["_PRD_ID"], "left")
     return chain.select("_DS_REF", "_DS_DATE", "_PRODUCT_CODE")
 
 
@@ -232,7 +232,7 @@ def loan_ar(
     """
     base = contract_base(inp) if base is None else base
     frst = first_branch(inp.loans).select(F.col("AR_CODE").alias("_FB_CODE"), "FRST_OU_CODE")
-    base = base.join(frst, (base["_BR"] == F.lit(LIVE)) & (base["_CODE"] == frst["_FB_CODE"]), "left").drop("_FB_CODE")
+    base = base.join(growing(frst), (base["_BR"] == F.lit(LIVE)) & (base["_CODE"] == frst["_FB_CODE"]), "left").drop("_FB_CODE")
     base = base.withColumn(
         "FRST_OU_CODE", F.when(F.col("_BR") == F.lit(LIVE), F.col("FRST_OU_CODE")).otherwise(F.col("CO_CODE"))
     )
@@ -385,7 +385,7 @@ def loan_ar_prfl(
     )
     df = left_lookup(df, promo, [("ACC_FCC", "_E_REF")], spread_by=["_SRC_ID"]).drop("_E_REF")
     sav = inp.savings.select(F.col("LD_ID").alias("_F_REF"), F.col("MB_LD_TYPE").alias("_SAVING"))
-    df = df.join(sav, df["_CODE"] == sav["_F_REF"], "left").drop("_F_REF")
+    df = df.join(growing(sav), df["_CODE"] == sav["_F_REF"], "left").drop("_F_REF")
     rt = inp.restructurings.select(
         F.col("CONTRACT_REF_NO").alias("_G_REF"), F.col("CO_CAU_NO").alias("DBT_RSTC_TP_CODE"), F.col("NGAY_HET_COVID19").alias("_COVID")
     )
@@ -395,7 +395,7 @@ def loan_ar_prfl(
         .select(F.col("TRANS_REF").alias("_H_REF"), F.col("SBV_CODE").alias("_GL"))
         .distinct()
     )
-    df = df.join(mv, df["_CODE"] == mv["_H_REF"], "left").drop("_H_REF")
+    df = df.join(growing(mv), df["_CODE"] == mv["_H_REF"], "left").drop("_H_REF")
     df = _join_customers(df, inp.customers)
 
     p1, p2 = rules.promotion_codes(F.col("_PROMO"), F.col("_PROMO2"), F.col("_SEGMENT"), F.col("_SAVING"))
@@ -477,7 +477,7 @@ def _dim_join(contracts: DataFrame, profiles: DataFrame, extra: list[str]) -> Da
     """Every contract row with each distinct combination of its id's profile columns used here, so
     n versions of a contract with the same profile give n rows, not n * n."""
     b = profiles.select(F.col("AR_ID").alias("_B_ID"), F.col("AR_LCS_TP_CODE").alias("_B_LCS"), *extra).distinct()
-    return contracts.select(*DIM_COLUMNS).join(b, F.col("AR_ID") == F.col("_B_ID"), "left")
+    return contracts.select(*DIM_COLUMNS).join(growing(b), F.col("AR_ID") == F.col("_B_ID"), "left")
 
 
 def dim_loan_ar(

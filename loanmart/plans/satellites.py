@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from loanmart import config
 from loanmart.functions import columns as C
 from loanmart.functions import rules
-from loanmart.operators.relational import keep_max, top_by
+from loanmart.operators.relational import growing, keep_max, top_by
 
 AS_OF = config.DEFAULT_AS_OF
 RUN_TS = config.DEFAULT_RUN_TS
@@ -81,7 +81,7 @@ def ar_rate_hist(
         "RECID", "INT_RATE_TYPE", "INT_VALUE_DATE", "INTEREST_RATE", "INTEREST_SPREAD", "PE_RATE", "PS_RATE",
         start_date().alias("_START"),
     )
-    joined = l.join(t, (F.col("RECID") == F.col("_T_REF")) & (F.col("_START") == F.col("_T_DATE")), "left")
+    joined = l.join(growing(t), (F.col("RECID") == F.col("_T_REF")) & (F.col("_START") == F.col("_T_DATE")), "left")
     return joined.select(
         C.loan_key("RECID").alias("AR_ID"),
         F.col("RECID").alias("AR_CODE"),
@@ -101,7 +101,7 @@ def ar_rate_all_terms(loans: DataFrame, terms: DataFrame) -> DataFrame:
     and a 32-bit hash key."""
     t = terms.select(F.col("CONTRACT_REF_NO").alias("_T_REF"), F.col("BIEN_DO_THAY_DOI_LS_THEO_HDTD").alias("_T_MARGIN"))
     l = loans.select("RECID", "INT_RATE_TYPE", "INT_VALUE_DATE", "INTEREST_RATE", "INTEREST_SPREAD", "PE_RATE", "PS_RATE")
-    joined = l.join(t, F.col("RECID") == F.col("_T_REF"), "left")
+    joined = l.join(growing(t), F.col("RECID") == F.col("_T_REF"), "left")
     return joined.select(
         C.int_hash_key(config.NS_LOAN, "RECID").alias("AR_ID"),
         F.col("RECID").alias("AR_CODE"),
@@ -136,7 +136,7 @@ def latest_dues(due_items: DataFrame) -> DataFrame:
         & (rows["DATE_TIME"] == maxima["_MAX_DT"])
         & (C.to_int(rows["CURR_NO"]) == maxima["_MAX_CN"])
     )
-    return rows.join(maxima, cond, "left_semi").select(*cols)
+    return rows.join(growing(maxima), cond, "left_semi").select(*cols)
 
 
 def ar_dlq_smy(due_items: DataFrame, dues: DataFrame, run_ts: _dt.datetime = RUN_TS) -> DataFrame:
@@ -162,7 +162,7 @@ def ar_dlq_smy(due_items: DataFrame, dues: DataFrame, run_ts: _dt.datetime = RUN
         F.min(F.when(F.col("_INT"), F.col("_AMT"))).alias("_INT_AMT"),
     )
     carried = dues.groupBy("RECID").agg(F.max(C.to_int("SNQH_CHUYENDOI")).alias("_SNQH"))
-    joined = per_id.join(carried, "RECID", "left").withColumn("AR_CODE", C.prefix("RECID", 14))
+    joined = per_id.join(growing(carried), "RECID", "left").withColumn("AR_CODE", C.prefix("RECID", 14))
     per_code = joined.groupBy("AR_CODE").agg(
         F.min("_PNP_DT").alias("PNP_PAST_DUE_DT"),
         F.min("_INT_DT").alias("INT_PAST_DUE_DT"),
@@ -386,7 +386,7 @@ def ast_ar_int_smy(ledger: DataFrame, entries: DataFrame, run_ts: _dt.datetime =
     lines = ledger_loan_lines(ledger).select(
         "APP_ID", "SBV_CODE", F.abs(F.coalesce(C.to_decimal("AMOUNT_CUR"), F.lit(0).cast(C.MONEY))).cast(C.MONEY).alias("_A")
     )
-    joined = lines.join(paid, F.col("APP_ID") == F.col("_REF"), "left")
+    joined = lines.join(growing(paid), F.col("APP_ID") == F.col("_REF"), "left")
     acr, due, overdue = rules.ledger_interest_classes(F.col("_A"), F.col("SBV_CODE"))
     orig = C.parent_contract("APP_ID")
     return joined.select(

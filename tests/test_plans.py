@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanmart import jobs
-from loanmart.operators.relational import left_lookup
+from loanmart.operators.relational import left_join_many, left_lookup
 from loanmart.plans.contracts import DIM_COLUMNS, dim_loan_ar
 
 BUILDERS = [
@@ -39,6 +39,19 @@ def test_filters_and_pruning_reach_the_scan(spark, data_dir):
     assert "VAL_DATE" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_growing_tables_are_not_broadcast(spark):
+    """However small a table seems from its files, the driver never gathers it."""
+    ids = lambda name: spark.range(100).select(F.col("id").cast("string").alias(name))
+    contracts = spark.range(100).select(*[F.col("id").cast("string").alias(c) for c in DIM_COLUMNS])
+    profiles = spark.range(100).select(*[F.col("id").cast("string").alias(c) for c in ("AR_ID", "AR_LCS_TP_CODE", "PROM_PRGM", "PROM_PRGM_2")])
+    joins = [
+        left_lookup(ids("a"), ids("b"), [("a", "b")]), left_join_many(ids("a"), ids("b"), "a", "b"), dim_loan_ar(contracts, profiles),
+    ]
+    for joined in joins:
+        assert "SortMergeJoin" in _plan(joined) and "Broadcast" not in _plan(joined)
+        assert joined.count() == 100
+
+
 def test_null_keys_are_spread_over_tasks(spark):
     left = spark.range(8000).select("id", F.when(F.col("id") % 4 == 0, F.col("id").cast("string")).alias("k"))
     right = spark.createDataFrame([("0", 1), ("4", 2), (None, 3)], "r string, v int")
