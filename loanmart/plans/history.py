@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loanmart import config
 from loanmart.functions import columns as C
 from loanmart.operators.ordered import with_previous
+from loanmart.operators.relational import growing
 from loanmart.plans import satellites
 from loanmart.sources import storage
 from loanmart.sources.bronze import load_current
@@ -46,13 +47,13 @@ def scd1_merge(
     starts = current.groupBy(*keys).agg(F.min(EFF).alias("_FIRST_EFF"))
     starts = starts.select(*[F.col(k).alias("_S_" + k) for k in keys], "_FIRST_EFF")
     snap = snapshot.select(*attrs)
-    kept = snap.join(starts, _key_cond(snap, starts, keys, "_S_"), "left").select(
+    kept = snap.join(growing(starts), _key_cond(snap, starts, keys, "_S_"), "left").select(
         *attrs,
         F.coalesce(F.col("_FIRST_EFF"), C.date_lit(as_of)).alias(EFF),
         C.date_lit(config.OPEN_END_DATE).alias(EXP),
     )
     snap_keys = snap.select(*[F.col(k).alias("_N_" + k) for k in keys]).distinct()
-    gone = current.join(snap_keys, _key_cond(current, snap_keys, keys, "_N_"), "left_anti").select(
+    gone = current.join(growing(snap_keys), _key_cond(current, snap_keys, keys, "_N_"), "left_anti").select(
         *attrs,
         F.col(EFF),
         F.least(F.col(EXP), C.date_lit(as_of)).alias(EXP),
@@ -89,7 +90,7 @@ def scd2_merge(
     repeated = F.raise_error(F.concat(F.lit("the snapshot holds different rows of one key: "), F.to_json("_ROW")))
     snap = one.select(*[F.col("_ROW")[c].alias("_N_" + c) for c in cols],
                       F.when(F.col("_ROW") == F.col("_OTHER"), True).otherwise(repeated).alias("_IN_S"))
-    j = opened.join(snap, _key_cond(opened, snap, keys, "_N_"), "full")
+    j = opened.join(growing(snap), _key_cond(opened, snap, keys, "_N_"), "full")
     same = F.lit(True)
     for c in tracked:
         same = same & F.col(c).eqNullSafe(F.col("_N_" + c))

@@ -3,6 +3,7 @@ and filters and column pruning reach the Parquet scans."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanmart import jobs
 from loanmart.operators.relational import left_join_many, left_lookup
+from loanmart.plans import history
 from loanmart.plans.contracts import DIM_COLUMNS, dim_loan_ar
 
 BUILDERS = [
@@ -52,6 +54,17 @@ def test_growing_tables_are_not_broadcast(spark):
         assert joined.count() == 100
 
 
+def _ids(spark, *names):
+    return spark.range(100).select(*[F.col("id").cast("string").alias(c) for c in names])
+
+
+def test_merging_a_day_broadcasts_no_table(spark):
+    day = dt.date(2026, 8, 6)
+    stored = history.open_history(_ids(spark, "K", "V"), dt.date(2026, 8, 5))
+    for merged in (history.scd1_merge(stored, _ids(spark, "K", "V"), ["K"], day, jobs.RUN_TS), history.scd2_merge(stored, _ids(spark, "K", "V"), ["K"], ["V"], day)):
+        assert "Broadcast" not in _plan(merged) and merged.count() == 100
+
+
 def test_null_keys_are_spread_over_tasks(spark):
     left = spark.range(8000).select("id", F.when(F.col("id") % 4 == 0, F.col("id").cast("string")).alias("k"))
     right = spark.createDataFrame([("0", 1), ("4", 2), (None, 3)], "r string, v int")
