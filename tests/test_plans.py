@@ -65,6 +65,11 @@ def test_merging_a_day_broadcasts_no_table(spark):
         assert "Broadcast" not in _plan(merged) and merged.count() == 100
 
 
+def test_schema_check_builds_the_contract_master_once(spark, data_dir):
+    # Only the contract master reads this table: it is stored before the dimension is built on it.
+    assert "contract_master.parquet" not in _plan(jobs.loan_ar_schema_check(spark, os.path.join(data_dir, "sf0.001")))
+
+
 def test_null_keys_are_spread_over_tasks(spark):
     left = spark.range(8000).select("id", F.when(F.col("id") % 4 == 0, F.col("id").cast("string")).alias("k"))
     right = spark.createDataFrame([("0", 1), ("4", 2), (None, 3)], "r string, v int")
