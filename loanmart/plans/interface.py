@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from loanmart import config
 from loanmart.functions import columns as C
-from loanmart.operators.relational import join_bridge, left_lookup, or_bridge
+from loanmart.operators.relational import growing, join_bridge, left_lookup, or_bridge
 from loanmart.plans import satellites
 
 AS_OF = config.DEFAULT_AS_OF
@@ -145,7 +145,7 @@ def intf_loan_ar(
     for bridge, prefix in ((dpd, "e1_"), (intr, "k_"), (rate, "d_"), (bal, "a_")):
         df = join_bridge(df, bridge, KEYS, prefix)
     c = _prefixed(profiles, "c_", PRFL_COLS).distinct()
-    return _project(df.join(c, df["AR_ID"] == c["c_AR_ID"], "left"), as_of, run_ts)
+    return _project(df.join(growing(c), df["AR_ID"] == c["c_AR_ID"], "left"), as_of, run_ts)
 
 
 def intf_from_balances(
@@ -169,7 +169,7 @@ def intf_from_balances(
         (profiles, "c_", PRFL_COLS, "AR_ID", "inner"),
     ):
         found = _prefixed(table, prefix, cols).distinct()
-        df = df.join(found, df["a_AR_ID"] == found[prefix + key], how)
+        df = df.join(growing(found), df["a_AR_ID"] == found[prefix + key], how)
     return _project(df, as_of, run_ts)
 
 

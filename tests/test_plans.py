@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanmart import jobs
-from loanmart.operators.relational import left_join_many, left_lookup
-from loanmart.plans import history
+from loanmart.operators.relational import join_bridge, left_join_many, left_lookup, or_bridge
+from loanmart.plans import history, interface
 from loanmart.plans.contracts import DIM_COLUMNS, dim_loan_ar
 
 BUILDERS = [
@@ -70,6 +70,15 @@ def test_schema_check_builds_the_contract_master_once(spark, data_dir):
     assert "contract_master.parquet" not in _plan(jobs.loan_ar_schema_check(spark, os.path.join(data_dir, "sf0.001")))
 
 
+def test_keys_of_the_export_are_not_broadcast(spark):
+    bridge = or_bridge(_ids(spark, "A", "B"), _ids(spark, "C", "D"), [("A", "C"), ("B", "D")], "x_")
+    joined = join_bridge(_ids(spark, "A", "B"), bridge, ["A", "B"], "x_")
+    export = interface.intf_from_balances(*[_ids(spark, *columns) for columns in (
+        interface.CONTRACT_COLS, interface.BAL_COLS, interface.PRFL_COLS, interface.RATE_COLS, interface.DPD_COLS, interface.INT_COLS)])
+    for df in (joined, export):
+        assert "Broadcast" not in _plan(df)
+
+
 def test_null_keys_are_spread_over_tasks(spark):
     left = spark.range(8000).select("id", F.when(F.col("id") % 4 == 0, F.col("id").cast("string")).alias("k"))
     right = spark.createDataFrame([("0", 1), ("4", 2), (None, 3)], "r string, v int")
