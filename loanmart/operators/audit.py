@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanmart.functions import columns as C
+from loanmart.operators.relational import growing
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("ETL_DATE", T.StringType(), True),
@@ -120,8 +121,8 @@ def check_missing_keys(
     if src is None or trg is None:
         return missing_table(spark, etl_date, stage, name, run_ts)
     sk = src.select(C.col(src_key).alias("_KEY"))
-    tk = trg.select(C.col(trg_key).alias("_KEY"))
-    m = sk.subtract(tk).agg(F.count(F.lit(1)).alias("_N"))
+    tk = trg.select(C.col(trg_key).alias("_TRG_KEY"))
+    m = sk.distinct().join(growing(tk), F.col("_KEY").eqNullSafe(F.col("_TRG_KEY")), "left_anti").agg(F.count(F.lit(1)).alias("_N"))
     n = F.col("_N")
     return _row(m, etl_date, stage, name, F.lit(0), n, n, F.when(n == 0, F.lit(PASS)).otherwise(F.lit(FAIL)), run_ts)
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanmart import jobs
+from loanmart.operators import audit
 from loanmart.operators.relational import join_bridge, left_join_many, left_lookup, or_bridge
 from loanmart.plans import history, interface
 from loanmart.plans.contracts import DIM_COLUMNS, dim_loan_ar
@@ -79,6 +80,14 @@ def test_keys_of_the_export_are_not_broadcast(spark):
         assert "Broadcast" not in _plan(df)
 
 
+def test_missing_keys_are_found_without_a_broadcast(spark):
+    """NULL is a key like any other, and a repeated key is missing once."""
+    source = _ids(spark, "K").union(spark.createDataFrame([("x",), ("x",), (None,)], "K string"))
+    for target, missing in ((_ids(spark, "K"), 2), (_ids(spark, "K").union(spark.createDataFrame([(None,)], "K string")), 1)):
+        check = audit.check_missing_keys(spark, source, target, "K", "K", "2026-08-06", "STAGE", jobs.RUN_TS)
+        assert "Broadcast" not in _plan(check) and check.first().VARIANCE == missing
+
+
 def test_null_keys_are_spread_over_tasks(spark):
     left = spark.range(8000).select("id", F.when(F.col("id") % 4 == 0, F.col("id").cast("string")).alias("k"))
     right = spark.createDataFrame([("0", 1), ("4", 2), (None, 3)], "r string, v int")
