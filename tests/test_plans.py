@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanmart import jobs
 from loanmart.operators import audit
 from loanmart.operators.relational import join_bridge, left_join_many, left_lookup, or_bridge
-from loanmart.plans import history, interface
+from loanmart.plans import bronze_checks, history, interface
 from loanmart.plans.contracts import DIM_COLUMNS, dim_loan_ar
 
 BUILDERS = [
@@ -88,6 +88,15 @@ def test_missing_keys_are_found_without_a_broadcast(spark):
         assert "Broadcast" not in _plan(check) and check.first().VARIANCE == missing
 
 
+def test_duplicate_keys_keep_a_digest_of_each_row(spark):
+    """Rows of one key that differ only in NULL and empty text, or by a microsecond, are distinct."""
+    loaded = dt.datetime(2026, 8, 6, 2, 0)
+    made_up = [("1", None, loaded), ("1", "", loaded), ("1", "", loaded), ("1", "", loaded + dt.timedelta(microseconds=1)), ("2", "", loaded)]
+    found = bronze_checks.bronze_duplicate_keys({"ld_loans": spark.createDataFrame(made_up, "RECID string, AMOUNT string, BRZ_LOAD_DT timestamp")})
+    assert [tuple(r) for r in found.collect()] == [("ld_loans", "1", 4, 3)]
+    assert not [line for line in _plan(found).splitlines() if "HashAggregate(keys" in line and "AMOUNT#" in line.split("functions")[0]]
+
+
 def test_null_keys_are_spread_over_tasks(spark):
     left = spark.range(8000).select("id", F.when(F.col("id") % 4 == 0, F.col("id").cast("string")).alias("k"))
     right = spark.createDataFrame([("0", 1), ("4", 2), (None, 3)], "r string, v int")
