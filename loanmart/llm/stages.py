@@ -1,6 +1,6 @@
 """Filters that take whole documents and return those that stay, built from the corpus operators.
 
-Rows may lack an id or share one, so each filter numbers them first and drops by number. Extra columns
+Rows may lack an id or share one, so filters that compare documents number them first and drop by number. Extra columns
 travel in a struct, whatever they are called. What a filter stores on its way is deleted as soon as it isn't
 needed; its numbered copy of the documents, which the result reads, goes when the next filter has its own.
 """
@@ -86,8 +86,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, benchmark: DataFrame
 def with_mix(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """All documents, with their size in words, their source's size and target, and the words that the mix takes
     of each. These four columns replace any of the same name."""
-    rows = number_rows(docs, spark)
     # Without an id, the text decides on a row's place, so reruns agree.
-    placed = rows.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "text", "source", "row")
-    mixed = stage_result(lambda: mixing.mix_sources(placed, row="row").drop("doc_id"), spark, "mix")
-    return _unpacked(rows.join(mixed, "row"), docs, "size", "source_size", "target", "taken")
+    placed = _packed(docs).withColumnRenamed("doc_id", "id").withColumn("doc_id", F.coalesce("id", F.xxhash64("text"))).withColumn("row", F.monotonically_increasing_id())
+    mixed = mixing.mix_sources(placed, keep=("id", "text", "source", "rest"), row="row").drop("doc_id").withColumnRenamed("id", "doc_id")
+    return _unpacked(mixed, docs, "size", "source_size", "target", "taken")

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import random
 import textwrap
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from loanmart.llm import contamination, licences, mixing, token_counts, toxicity, url_rules
+from loanmart.llm import contamination, licences, mixing, stages, token_counts, toxicity, url_rules
+from loanmart.sources import storage
 from tests.llm.conftest import SCHEMA
 
 
@@ -139,6 +141,18 @@ def test_mixing(documents, rows, nothing):
     assert mixing.mix_sources(nothing).isEmpty()
 
 
+def test_mix_stores_no_copy_of_the_texts(spark, tmp_path):
+    """Made-up texts of random digits, which hardly compress."""
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *[F.sha2(F.concat("id", F.lit(f"-{i}")), 256) for i in range(20)]).alias("text"), F.lit("a").alias("source"))
+    docs.write.parquet(f"{tmp_path}/documents")
+    size = lambda folder: sum(f.stat().st_size for f in Path(folder).rglob("*.parquet"))
+    shared = storage.shared_root(spark).removeprefix("file:")
+    before = size(shared)
+    mixed = stages.with_mix(spark, spark.read.parquet(f"{tmp_path}/documents"))
+    assert size(shared) - before < size(f"{tmp_path}/documents") / 4
+    assert mixed.select("doc_id", "text").exceptAll(docs.select("doc_id", "text")).isEmpty() and mixed.count() == 2000
+
+
 def test_pipeline_stages(spark, documents, nothing, tmp_path):
     import corpus_pipeline
 
