@@ -63,12 +63,16 @@ def _two_sided(src: DataFrame, trg: DataFrame, src_val: Column, trg_val: Column)
 
 def check_row_count(
     spark: SparkSession, src: DataFrame | None, trg: DataFrame | None, etl_date: str, stage: str, name: str,
-    run_ts: _dt.datetime,
+    run_ts: _dt.datetime, weight: str | None = None,
 ) -> DataFrame:
-    """PASS when both tables have the same number of rows; a missing table fails."""
+    """PASS when both tables have the same number of rows; a missing table fails.
+
+    With ``weight``, each row stands for that many rows.
+    """
     if src is None or trg is None:
         return missing_table(spark, etl_date, stage, name, run_ts)
-    m = _two_sided(src, trg, F.lit(1), F.lit(1))
+    one = F.col(weight) if weight else F.lit(1)
+    m = _two_sided(src, trg, one, one)
     s, t = F.coalesce(F.col("_S"), F.lit(0)), F.coalesce(F.col("_T"), F.lit(0))
     var = F.abs(s - t)
     return _row(m, etl_date, stage, name, s, t, var, F.when(var == 0, F.lit(PASS)).otherwise(F.lit(FAIL)), run_ts)
@@ -120,9 +124,10 @@ def check_missing_keys(
         name = f"MINUS_TEST_{str(src_key).upper()}_EXCEPT_{str(trg_key).upper()}"
     if src is None or trg is None:
         return missing_table(spark, etl_date, stage, name, run_ts)
-    sk = src.select(C.col(src_key).alias("_KEY"))
-    tk = trg.select(C.col(trg_key).alias("_TRG_KEY"))
-    m = sk.distinct().join(growing(tk), F.col("_KEY").eqNullSafe(F.col("_TRG_KEY")), "left_anti").agg(F.count(F.lit(1)).alias("_N"))
+    # NULL has a column of its own, so that the join finds the keys dealt out as distinct() left them.
+    keys = lambda df, key: df.select(F.coalesce(C.col(key), F.lit("")).alias("_KEY"), C.col(key).isNull().alias("_NONE"))
+    missing = keys(src, src_key).distinct().join(growing(keys(trg, trg_key)), ["_KEY", "_NONE"], "left_anti")
+    m = missing.agg(F.count(F.lit(1)).alias("_N"))
     n = F.col("_N")
     return _row(m, etl_date, stage, name, F.lit(0), n, n, F.when(n == 0, F.lit(PASS)).otherwise(F.lit(FAIL)), run_ts)
 

@@ -44,47 +44,50 @@ def audit_suite(
     d = as_of.isoformat()
 
     # Rows per key value of each silver and gold table, written once (one job for all four) and
-    # read back: every check of those tables reads this summary instead of the table.
+    # read back: every check of those tables reads this summary, or its totals, instead of the table.
     sources = {"loan_ar": (loan_ar, "AR_ID"), "loan_ar_prfl": (loan_ar_prfl, "AR_ID"), "intf": (intf, "AR_CODE"),
                "dim": (dim, "AR_CODE")}
     parts = [
         audit.key_summary(df, key).select(F.lit(tag).alias("_T"), F.col(key).alias("_K"), "N_ROWS")
         for tag, (df, key) in sources.items() if df is not None
     ]
-    summary = None
+    summary = totals = None
     if parts:
         stacked = parts[0]
         for p in parts[1:]:
             stacked = stacked.unionByName(p)
         summary = storage.stage(stacked, spark, "audit_keys")
+        # Two rows per table at most: its blank keys (as NULL) and its others.
+        kind = F.when(~C.is_blank("_K"), F.lit("filled")).alias("_K")
+        totals = storage.stage(
+            summary.groupBy("_T", kind).agg(F.count("*").alias("N_KEYS"), F.sum("N_ROWS").alias("N_ROWS")), spark, "audit_totals"
+        )
 
-    def keys(tag: str) -> DataFrame | None:
+    def of(tag: str, table: DataFrame | None) -> DataFrame | None:
         df, key = sources[tag]
-        if df is None or summary is None:
+        if df is None or table is None:
             return None
-        return summary.where(F.col("_T") == F.lit(tag)).select(F.col("_K").alias(key), "N_ROWS")
+        return table.where(F.col("_T") == F.lit(tag)).drop("_T").withColumnRenamed("_K", key)
 
-    ar, prfl, intf_k, dim_k = keys("loan_ar"), keys("loan_ar_prfl"), keys("intf"), keys("dim")
+    ar, prfl, intf_k, dim_k = [of(tag, summary) for tag in sources]
+    ar_n, prfl_n, intf_n, dim_n = [of(tag, totals) for tag in sources]
 
-    def distinct(per_key: DataFrame | None, c: str) -> DataFrame | None:
-        return None if per_key is None else per_key.select(c)
-
-    w = "N_ROWS"
+    w, n = "N_ROWS", "N_KEYS"
     checks = [
         audit.check_blank_keys(spark, loans, "RECID", d, "STAGE_1_BRONZE", run_ts),
         audit.check_blank_keys(spark, master, "CONTRACT_REF_NO", d, "STAGE_1_BRONZE", run_ts),
         audit.check_blank_keys(spark, customers, "RECID", d, "STAGE_1_BRONZE", run_ts),
-        audit.check_blank_keys(spark, ar, "AR_ID", d, "STAGE_2_SILVER_LOAN_AR", run_ts, weight=w),
-        audit.check_blank_keys(spark, prfl, "AR_ID", d, "STAGE_2_SILVER_LOAN_AR_PRFL", run_ts, weight=w),
-        audit.check_row_count(spark, distinct(ar, "AR_ID"), distinct(prfl, "AR_ID"), d,
-                              "STAGE_2_SILVER_TEMP2", "LOAN_AR_VS_PRFL_DISTINCT_AR_ID", run_ts),
+        audit.check_blank_keys(spark, ar_n, "AR_ID", d, "STAGE_2_SILVER_LOAN_AR", run_ts, weight=w),
+        audit.check_blank_keys(spark, prfl_n, "AR_ID", d, "STAGE_2_SILVER_LOAN_AR_PRFL", run_ts, weight=w),
+        audit.check_row_count(spark, ar_n, prfl_n, d,
+                              "STAGE_2_SILVER_TEMP2", "LOAN_AR_VS_PRFL_DISTINCT_AR_ID", run_ts, weight=n),
         audit.check_missing_keys(spark, ar, prfl, "AR_ID", "AR_ID", d, "STAGE_2_SILVER_TEMP2", run_ts),
-        audit.check_row_count(spark, distinct(ar, "AR_ID"), distinct(intf_k, "AR_CODE"), d,
-                              "STAGE_3_SILVER_INTF", "LOAN_AR_VS_INTF_LOAN_AR_UNIQUE_CONTRACTS", run_ts),
-        audit.check_blank_keys(spark, intf_k, "AR_CODE", d, "STAGE_3_SILVER_INTF", run_ts, weight=w),
-        audit.check_row_count(spark, distinct(intf_k, "AR_CODE"), distinct(dim_k, "AR_CODE"), d,
-                              "STAGE_4_GOLD_DIM", "INTF_VS_GOLD_ROW_COUNT", run_ts),
-        audit.check_blank_keys(spark, dim_k, "AR_CODE", d, "STAGE_4_GOLD_DIM", run_ts, weight=w),
+        audit.check_row_count(spark, ar_n, intf_n, d,
+                              "STAGE_3_SILVER_INTF", "LOAN_AR_VS_INTF_LOAN_AR_UNIQUE_CONTRACTS", run_ts, weight=n),
+        audit.check_blank_keys(spark, intf_n, "AR_CODE", d, "STAGE_3_SILVER_INTF", run_ts, weight=w),
+        audit.check_row_count(spark, intf_n, dim_n, d,
+                              "STAGE_4_GOLD_DIM", "INTF_VS_GOLD_ROW_COUNT", run_ts, weight=n),
+        audit.check_blank_keys(spark, dim_n, "AR_CODE", d, "STAGE_4_GOLD_DIM", run_ts, weight=w),
         audit.check_missing_keys(spark, intf_k, dim_k, "AR_CODE", "AR_CODE", d, "STAGE_4_GOLD_DIM", run_ts),
     ]
     return audit.audit_report(spark, checks)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from loanmart import jobs
 from loanmart.operators import audit
 from loanmart.operators.relational import join_bridge, left_join_many, left_lookup, or_bridge
-from loanmart.plans import bronze_checks, history, interface
+from loanmart.plans import bronze_checks, history, interface, recon
 from loanmart.plans.contracts import DIM_COLUMNS, dim_loan_ar
+from tests.conftest import rows_of
 
 BUILDERS = [
     "ar_bal", "ar_rate_hist", "ar_dlq_smy", "ou", "exg_rate", "ast_ar_int_smy", "loan_ar", "loan_ar_prfl",
@@ -80,6 +82,39 @@ def test_keys_of_the_export_are_not_broadcast(spark):
         assert "Broadcast" not in _plan(df)
 
 
+def test_matches_by_either_key_read_each_table_once(spark):
+    """Made-up keys with repeats, NULLs, and rows that match by one key, by the other, by both or not at all."""
+    left = spark.createDataFrame([("a", "1"), ("a", "1"), ("a", "2"), ("b", None), (None, "2"), (None, None), ("1", "a")], "A string, B string")
+    right = spark.createDataFrame([("a", "1"), ("a", "2"), ("a", "2"), (None, "2"), ("b", None), (None, None), ("c", "3")], "C string, D string")
+    bridge = or_bridge(left, right, [("A", "C"), ("B", "D")], "x_")
+    joined = join_bridge(left, bridge, ["A", "B"], "x_").select("A", "B", F.col("x_C").alias("C"), F.col("x_D").alias("D"))
+    plain = left.join(right, (left.A == right.C) | (left.B == right.D), "left")
+    assert rows_of(joined.collect()) == rows_of(plain.collect())
+    assert _plan(bridge).count("SortMergeJoin") == 1
+
+
+def test_past_due_rows_are_made_once(spark, data_dir):
+    # The contract master and the profile both read them as stored.
+    layer = jobs.Layer(spark, os.path.join(data_dir, "sf0.001"))
+    for table in (layer.loan_ar, layer.loan_ar_prfl):
+        assert "pd_due_items.parquet" not in _plan(table)
+
+
+def test_audit_reads_the_keys_for_missing_keys_only(spark):
+    """NULL and blank keys, made up for the test, count with all their rows."""
+    ids = spark.createDataFrame([("1",), ("1",), (None,), (None,), (" ",), ("",)], "AR_ID string")
+    codes = ids.withColumnRenamed("AR_ID", "AR_CODE")
+    report = recon.audit_suite(spark, None, None, None, ids, ids.where("AR_ID = '1'"), codes, codes.where("false"))
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # whole paths
+    try:
+        assert len(re.findall(r"FileScan parquet .*/audit_keys/", _plan(report))) == 4
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+    assert [(r.SRC_METRIC_VAL, r.TRG_METRIC_VAL) for r in report.collect()[3:]] == [
+        (0, 4), (0, 0), (4, 1), (0, 3), (4, 4), (0, 4), (4, 0), (0, 0), (0, 4)]
+
+
 def test_missing_keys_are_found_without_a_broadcast(spark):
     """NULL is a key like any other, and a repeated key is missing once."""
     source = _ids(spark, "K").union(spark.createDataFrame([("x",), ("x",), (None,)], "K string"))
