@@ -132,6 +132,16 @@ def test_duplicate_keys_keep_a_digest_of_each_row(spark):
     assert not [line for line in _plan(found).splitlines() if "HashAggregate(keys" in line and "AMOUNT#" in line.split("functions")[0]]
 
 
+def test_load_counts_keep_a_digest_of_each_row(spark):
+    """Made-up loads: NULL and empty text differ, in keys as in other columns, and copies count once."""
+    first, second = dt.datetime(2026, 8, 6, 2, 0), dt.datetime(2026, 8, 6, 3, 0)
+    made_up = [("1", None, first), ("1", "", first), ("1", "", first), (None, "", first), (None, "", first), ("", "", first), ("1", "", second)]
+    loans = spark.createDataFrame(made_up, "RECID string, AMOUNT string, BRZ_LOAD_DT timestamp").withColumn("ETL_BATCH_ID", F.lit("2026-08-06"))
+    counts = bronze_checks.load_counts(loans, "ld_loans")
+    assert not [line for line in _plan(counts).splitlines() if "HashAggregate(keys" in line and "AMOUNT#" in line.split("functions")[0]]
+    assert sorted(tuple(r)[2:] for r in counts.collect()) == [(first, 6, 4, 3), (second, 1, 1, 1)]
+
+
 def test_null_keys_are_spread_over_tasks(spark):
     left = spark.range(8000).select("id", F.when(F.col("id") % 4 == 0, F.col("id").cast("string")).alias("k"))
     right = spark.createDataFrame([("0", 1), ("4", 2), (None, 3)], "r string, v int")
