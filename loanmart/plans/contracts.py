@@ -25,6 +25,7 @@ from loanmart.functions import columns as C
 from loanmart.functions import rules
 from loanmart.operators.ordered import with_previous
 from loanmart.operators.relational import growing, keep_max, left_join_many, left_lookup, or_left_join, top_by
+from loanmart.sources import storage
 from loanmart.sources.bronze import load_current
 
 AS_OF = config.DEFAULT_AS_OF
@@ -165,7 +166,10 @@ def rate_change_counts(loans_his: DataFrame) -> DataFrame:
 # --- contract master (loan_ar) -------------------------------------------------
 
 def contract_base(inp: ContractInputs) -> DataFrame:
-    """Live rows and history-only rows stacked, with branch-specific columns already set."""
+    """Live rows and history-only rows stacked, with branch-specific columns already set.
+
+    ``_ROW`` numbers the rows. The numbers hold only in a stored copy of the table: each computation gives others.
+    """
     null_s = C.typed_null("string")
     live = inp.loans.select(
         F.lit(LIVE).alias("_BR"),
@@ -186,7 +190,8 @@ def contract_base(inp: ContractInputs) -> DataFrame:
         "ORIG_VAL_DATE", "USE_OF_LOAN_CHA", "USE_OF_LOAN", "VALUE_DATE", "CO_CODE", null_s.alias("PRODUCTGR_CODE"),
         "INT_LIQ_ACCT", "PRIN_LIQ_ACCT", F.col("RECORD_STATUS").alias("STATUS"),
     )
-    return live.unionByName(his).withColumn("_START", F.coalesce(F.col("ORIG_VAL_DATE"), F.col("VALUE_DATE")))
+    stacked = live.unionByName(his).withColumn("_START", F.coalesce(F.col("ORIG_VAL_DATE"), F.col("VALUE_DATE")))
+    return stacked.withColumn("_ROW", F.monotonically_increasing_id())
 
 
 def _terms_lookup(terms: DataFrame, cols: list[str]) -> DataFrame:
@@ -227,21 +232,23 @@ def loan_ar(
     """Contract master: live loans, history-only versions and past-due contracts, 31 columns.
 
     ``base`` (``contract_base``) and ``past_due`` (``past_due_rows``) may be
-    passed in when they are shared with the profile builder, for example as
-    stored tables.
+    passed in when they are shared with the profile builder; ``base`` must be a
+    stored table.
+
+    Each lookup shuffles the contracts by another key. Only row numbers and keys
+    take part in that; the other columns are joined once, at the end.
     """
-    base = contract_base(inp) if base is None else base
-    frst = first_branch(inp.loans).select(F.col("AR_CODE").alias("_FB_CODE"), "FRST_OU_CODE")
-    base = base.join(growing(frst), (base["_BR"] == F.lit(LIVE)) & (base["_CODE"] == frst["_FB_CODE"]), "left").drop("_FB_CODE")
-    base = base.withColumn(
-        "FRST_OU_CODE", F.when(F.col("_BR") == F.lit(LIVE), F.col("FRST_OU_CODE")).otherwise(F.col("CO_CODE"))
-    )
-    enriched = _join_customers(base, inp.customers)
-    enriched = _join_terms(enriched, inp.terms, ["MDVAY_SP", "SAN_PHAM_CHO_VAY_KHCN", "SAN_PHAM_CHO_VAY_KHDN"])
+    base = storage.stage(contract_base(inp), inp.loans.sparkSession, "contract_base") if base is None else base
+    keys = base.select("_ROW", "_BR", "_CODE", "_SRC_ID", "_START", "CUSTOMER_ID", "ACC_FCC")
+    frst = first_branch(inp.loans).select(F.col("AR_CODE").alias("_FB_CODE"), F.col("FRST_OU_CODE").alias("_FIRST_BRANCH"))
+    found = keys.join(growing(frst), (keys["_BR"] == F.lit(LIVE)) & (keys["_CODE"] == frst["_FB_CODE"]), "left").drop("_FB_CODE")
+    found = _join_customers(found, inp.customers)
+    found = _join_terms(found, inp.terms, ["MDVAY_SP", "SAN_PHAM_CHO_VAY_KHCN", "SAN_PHAM_CHO_VAY_KHDN"])
     prod = _product_lookup(inp)
-    enriched = left_lookup(enriched, prod, [("_CODE", "_DS_REF"), ("_START", "_DS_DATE")], spread_by=["_SRC_ID"])
+    found = left_lookup(found, prod, [("_CODE", "_DS_REF"), ("_START", "_DS_DATE")], spread_by=["_SRC_ID"])
     master = inp.master.select(F.col("CONTRACT_REF_NO").alias("_M_REF"), F.col("BOOKING_DATE").alias("_M_BOOKED"))
-    enriched = left_lookup(enriched, master, [("ACC_FCC", "_M_REF")], spread_by=["_SRC_ID"])
+    found = left_lookup(found, master, [("ACC_FCC", "_M_REF")], spread_by=["_SRC_ID"])
+    enriched = base.join(growing(found.drop(*keys.columns[1:])), "_ROW")
 
     fallback = F.when(F.col("_BR") == F.lit(LIVE), F.coalesce(F.col("_PRODUCT_CODE"), F.col("PRODUCTGR_CODE"))).otherwise(
         F.col("_PRODUCT_CODE")
@@ -276,7 +283,7 @@ def loan_ar(
         F.coalesce(F.col("TD_MDVAY_SP"), F.col("USE_OF_LOAN")).alias("AR_PPS_TP_CODE"),
         C.compact_date("VALUE_DATE").alias("EFF_DT"),
         C.compact_date("_M_BOOKED").alias("FCC_VAL_DT"),
-        F.col("FRST_OU_CODE"),
+        F.when(is_live, F.col("_FIRST_BRANCH")).otherwise(F.col("CO_CODE")).alias("FRST_OU_CODE"),
         pd_code.alias("PD_CODE"),
         F.when(is_live, F.lit(config.SRC_LOANS)).otherwise(F.lit(config.SRC_LOANS_HIS)).alias("SRC_STM_CODE"),
     )
@@ -364,7 +371,7 @@ def loan_ar_prfl(
         "_BR", "_CODE", "_SRC_ID", "_START", "ACC_FCC", "FCC_LIMIT", "CUSTOMER_ID", "INT_LIQ_ACCT", "PRIN_LIQ_ACCT",
         "STATUS", "CO_CODE", "AUTHORISER", "INPUTTER", "MB_RM_BANCHEO",
     )
-    df = _channel_attrs(base, inp.channel_attrs)
+    df = _join_customers(_channel_attrs(base, inp.channel_attrs), inp.customers)  # before the terms, which add many columns
     attrs = inp.contract_attrs
     restr = attrs.where(F.col("FIELD_NAME") == F.lit(config.ATTR_RESTRUCTURINGS)).select(
         F.col("CONTRACT_REF_NO").alias("_C_REF"), F.col("FIELD_VAL").alias("_RESTR_VAL")
@@ -396,7 +403,6 @@ def loan_ar_prfl(
         .distinct()
     )
     df = df.join(growing(mv), df["_CODE"] == mv["_H_REF"], "left").drop("_H_REF")
-    df = _join_customers(df, inp.customers)
 
     p1, p2 = rules.promotion_codes(F.col("_PROMO"), F.col("_PROMO2"), F.col("_SEGMENT"), F.col("_SAVING"))
     stacked = df.select(

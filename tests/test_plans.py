@@ -100,6 +100,12 @@ def test_past_due_rows_are_made_once(spark, data_dir):
         assert "pd_due_items.parquet" not in _plan(table)
 
 
+def test_lookups_of_the_contract_master_shuffle_keys_only(spark, data_dir):
+    plan = _plan(jobs.Layer(spark, os.path.join(data_dir, "sf0.001")).loan_ar).splitlines()
+    dealt = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(_LKEY" in line]
+    assert len(dealt) == 4 and not [line for line in dealt if "APPROVE_AMOUNT" in line]
+
+
 def test_audit_reads_the_keys_for_missing_keys_only(spark):
     """NULL and blank keys, made up for the test, count with all their rows."""
     ids = spark.createDataFrame([("1",), ("1",), (None,), (None,), (" ",), ("",)], "AR_ID string")
